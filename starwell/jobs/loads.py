@@ -9,18 +9,15 @@ tables) is the constant named after it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwell.functions.measures import list_price as list_price_expr
-from starwell.jobs.common import FIRST_VERSION, LATEST_VERSION, fresh_warehouse, fully_loaded
+from starwell.jobs.common import LATEST_VERSION, fresh_warehouse, fully_loaded
 from starwell.jobs.sqltext import SUMMARY_OF_WAREHOUSE, with_version
 from starwell.operators import cleaning, dimensions
 from starwell.operators.keys import KeyCheck, require_unique
 from starwell.plans import loads as plan
 from starwell.plans import transform as tf
-from starwell.schemas import (
-    CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES, PRODUCTS,
-)
+from starwell.schemas import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES
 from starwell.sources import bundle as src
 from starwell.sources import snapshots
 
@@ -248,11 +245,3 @@ STAR_JOIN_SQL = with_version(V, """
 SELECT c.calendar_date, f.*, p.category, p.subcategory, p.unit_cost, p.margin_pct
 FROM fact_sales f JOIN calendar_days c ON f.date_key = c.date_key JOIN dim_product p ON f.product_id = p.product_id
 """)
-
-
-__all__ = [
-    "read_sources", "transform_sources", "sales_measures", "cost_lookup", "normalize_dates", "date_key_lookup",
-    "drop_incomplete", "conform_columns", "list_price", "calendar_dimension", "dim_customer_load",
-    "dim_product_load", "fact_sales_load", "fact_expenses_load", "full_load", "warehouse_scan",
-    "fact_calendar_join", "star_join", "PRODUCTS", "FIRST_VERSION", "F",
-]

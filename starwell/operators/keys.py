@@ -35,13 +35,15 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def require_unique(checks: Sequence[KeyCheck], examples: int = 5) -> dict[str, int]:
+def require_unique(checks: Sequence[KeyCheck], examples: int = 5, extra: Sequence[DataFrame] = ()):
     """Run all checks in one job; raise ``DuplicateKeyError`` naming each failing dataset.
 
-    Returns the row count of each checked dataset, which callers use to size joins.
+    Returns the row count of each checked dataset, which callers use to size joins. ``extra``
+    single-row frames of (label, mark) ride along in the same job; when given, the result is the
+    pair (counts, {label: mark}).
     """
     if not checks:
-        return {}
+        return ({}, {}) if extra else {}
     stats = None
     for chk in checks:
         per_key = chk.df.groupBy(chk.key).agg(F.count(F.lit(1)).alias("n"))
@@ -51,7 +53,11 @@ def require_unique(checks: Sequence[KeyCheck], examples: int = 5) -> dict[str, i
             F.count_if(F.col("n") > 1).alias("duplicated"),
         )
         stats = one if stats is None else stats.unionByName(one)
-    rows = {r["label"]: (r["rows"], r["duplicated"]) for r in stats.collect()}
+    for e in extra:
+        stats = stats.unionByName(e, allowMissingColumns=True)
+    collected = stats.collect()
+    rows = {r["label"]: (r["rows"], r["duplicated"]) for r in collected if r["rows"] is not None}
+    marks = {r["label"]: r["mark"] for r in collected if extra and r["rows"] is None}
     failures = []
     for chk in checks:
         n_rows, n_dup = rows[chk.label]
@@ -62,4 +68,5 @@ def require_unique(checks: Sequence[KeyCheck], examples: int = 5) -> dict[str, i
             failures.append(f"{chk.label}: {n_dup} repeated {chk.key} value(s), e.g. {sample}")
     if failures:
         raise DuplicateKeyError("; ".join(failures))
-    return {label: v[0] for label, v in rows.items()}
+    counts = {label: v[0] for label, v in rows.items()}
+    return (counts, marks) if extra else counts

@@ -127,8 +127,11 @@ def export_warehouse(wh: Warehouse, calendar: DataFrame, destination: str, fmt:
     p = PRODUCTS.to_sheet()
     total = "decimal(38,10)"
     metrics = {
+        # Quantity (10 digits) times a price held in 27 digits stays within 38 digits, so the
+        # product keeps all 10 decimals instead of being rounded to fit.
         SALES.sheet: {"rows": F.count(F.lit(1)),
-                      "value": F.sum(F.col(n["quantity"]) * F.col(n["unit_price"])).cast(total)},
+                      "value": F.sum(F.col(n["quantity"]).cast("decimal(10,0)")
+                                     * F.col(n["unit_price"]).cast("decimal(27,10)")).cast(total)},
         CUSTOMERS.sheet: {"rows": F.count(F.lit(1))},
         PRODUCTS.sheet: {"rows": F.count(F.lit(1)), "value": F.sum(F.col(p["unit_cost"])).cast(total)},
         EXPENSES.sheet: {"rows": F.count(F.lit(1)), "value": F.sum(F.col(e["amount"])).cast(total)},

@@ -19,6 +19,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from decimal import Decimal
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +136,28 @@ def _add(a: Decimal | None, b: Decimal | None) -> Decimal | None:
     return a + b
 
 
+def run_together(tasks: dict[str, Callable[[], TableResult]]) -> dict[str, TableResult]:
+    """Run independent table writes as concurrent Spark jobs from driver threads.
+
+    Each write records its own progress, so a failure of one leaves the others finished; the first
+    failure is raised once all have ended.
+    """
+    if len(tasks) <= 1:
+        return {k: fn() for k, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+    out, errors = {}, []
+    for k, fut in futures.items():
+        exc = fut.exception()
+        if exc is not None:
+            errors.append(exc)
+        else:
+            out[k] = fut.result()
+    if errors:
+        raise errors[0]
+    return out
+
+
 # -- checks and marks -------------------------------------------------------------------------
 
 def load_checks(bundle: SourceBundle, calendar: DataFrame, full: bool) -> list[KeyCheck]:
@@ -145,20 +170,24 @@ def load_checks(bundle: SourceBundle, calendar: DataFrame, full: bool) -> list[K
     return checks
 
 
-def fact_marks(wh: Warehouse, calendar: DataFrame, before_load: int | None = None) -> dict[str, dt.date | None]:
-    """Both facts' marks: the latest calendar date among rows with a calendar key, in one job.
-
-    With ``before_load`` only loads numbered below it count, so the marks a load starts from can be
-    read again, unchanged, when the load is repeated after a stop.
-    """
+def mark_frames(wh: Warehouse, calendar: DataFrame, before_load: int | None = None) -> list[DataFrame]:
+    """One single-row frame (label, mark) per fact: the latest calendar date among its rows with a
+    calendar key. With ``before_load`` only loads numbered below it count, so the marks a load
+    starts from are read again, unchanged, when the load is repeated after a stop."""
     parts = []
     for table, label in FACT_NAMES.items():
         fact = wh.read_loads(table)
         if before_load is not None:
             fact = fact.where(F.col(LOAD_ID) < before_load)
-        parts.append(high_water_mark(fact, calendar).select(F.lit(label).alias("fact"), "mark"))
+        parts.append(high_water_mark(fact, calendar).select(F.lit(label).alias("label"), "mark"))
+    return parts
+
+
+def fact_marks(wh: Warehouse, calendar: DataFrame, before_load: int | None = None) -> dict[str, dt.date | None]:
+    """Both facts' marks, in one job."""
+    parts = mark_frames(wh, calendar, before_load)
     rows = parts[0].unionByName(parts[1]).collect()
-    return {r["fact"]: r["mark"] for r in rows}
+    return {r["label"]: r["mark"] for r in rows}
 
 
 def next_load_id(wh: Warehouse) -> int:
@@ -243,14 +272,17 @@ def full_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, load_id:
     generation = uuid.uuid4().hex
     sale_day = "sale_day" if normalize else "sale_date"
     exp_day = "expense_day" if normalize else "expense_date"
-    return {
-        DIM_CUSTOMER: load_dimension(wh, DIM_CUSTOMER, t.customers, load_id, generation, on_write),
-        DIM_PRODUCT: load_dimension(wh, DIM_PRODUCT, t.products, load_id, generation, on_write),
-        FACT_SALES: load_facts(wh, FACT_SALES, t.sales, calendar, counts["calendar"], sale_day, load_id,
-                               generation, on_write),
-        FACT_EXPENSES: load_facts(wh, FACT_EXPENSES, t.expenses, calendar, counts["calendar"], exp_day,
-                                  load_id, generation, on_write),
-    }
+    results = run_together({
+        DIM_CUSTOMER: lambda: load_dimension(wh, DIM_CUSTOMER, t.customers, load_id, generation, on_write),
+        DIM_PRODUCT: lambda: load_dimension(wh, DIM_PRODUCT, t.products, load_id, generation, on_write),
+    })
+    results.update(run_together({
+        FACT_SALES: lambda: load_facts(wh, FACT_SALES, t.sales, calendar, counts["calendar"], sale_day, load_id,
+                                       generation, on_write),
+        FACT_EXPENSES: lambda: load_facts(wh, FACT_EXPENSES, t.expenses, calendar, counts["calendar"], exp_day,
+                                          load_id, generation, on_write),
+    }))
+    return {t_: results[t_] for t_ in WAREHOUSE_TABLES}
 
 
 def _as_date(v) -> dt.date | None:
@@ -302,78 +334,100 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
     if all(t in done for t in WAREHOUSE_TABLES):
         return {t: done[t] for t in WAREHOUSE_TABLES}
 
-    counts = require_unique(load_checks(bundle, calendar, full=False))
-    marks = fact_marks(wh, calendar, before_load=load_id)
+    counts, marks = require_unique(load_checks(bundle, calendar, full=False),
+                                   extra=mark_frames(wh, calendar, before_load=load_id))
     if previous is None:
-        previous = table_totals(wh, before_load=load_id)
+        previous = previous_results(wh, load_id, generation) or table_totals(wh, before_load=load_id)
     t = transform_sources(bundle, counts["products"], check=False)
-    results: dict[str, TableResult] = {}
-
-    for name, clean, spec in ((DIM_CUSTOMER, t.customers, CUSTOMERS), (DIM_PRODUCT, t.products, PRODUCTS)):
-        if name in done:
-            results[name] = done[name]
-            continue
-        results[name] = _upsert_dimension(wh, name, clean, spec.names, order_by, load_id, generation)
-        wh.mark_done(load_id, name, results[name].to_json())
-        if on_write:
-            on_write(load_id, name)
-
-    for name, clean, day, cols, label in (
-        (FACT_SALES, t.sales, "sale_day", FACT_SALES_COLUMNS, "sales"),
-        (FACT_EXPENSES, t.expenses, "expense_day", FACT_EXPENSES_COLUMNS, "expenses"),
-    ):
-        if name in done:
-            results[name] = done[name]
-            continue
-        mark = marks[label]
-        prev = previous.get(name) or TableResult(name, 0)
-        delta = newer_than(clean, day, mark)
-        res = TableResult(name, prev.row_count, prev.revenue, prev.cost, prev.profit, prev.amount,
-                          added_rows=0, mark_before=mark, mark_after=mark, new_rows=0, written=False,
-                          generation=generation)
-        if not delta.isEmpty():
-            keyed = date_key_lookup(delta, calendar, day, counts["calendar"])
-            metrics = _sales_metrics(day) if name == FACT_SALES else _expense_metrics(day)
-            out, obs = Warehouse._observed(keyed, metrics)
-            m = _append_observed(wh, name, out.select(*cols), obs, load_id)
-            res.row_count = prev.row_count + m["rows"]
-            res.added_rows = res.new_rows = m["rows"]
-            res.written = True
-            res.mark_after = _later(mark, _as_date(m.get("last_day")))
-            if name == FACT_SALES:
-                res.revenue = _add(prev.revenue, m["revenue"])
-                res.cost = _add(prev.cost, m["cost"])
-                res.profit = _add(prev.profit, m["profit"])
-            else:
-                res.amount = _add(prev.amount, m["amount"])
-        results[name] = res
-        wh.mark_done(load_id, name, res.to_json())
-        if on_write:
-            on_write(load_id, name)
-    return results
+    results: dict[str, TableResult] = {k: v for k, v in done.items() if k in WAREHOUSE_TABLES}
+
+    def dimension_task(name, clean, spec):
+        def run():
+            res = _upsert_dimension(wh, name, clean, spec.names, order_by, load_id, generation)
+            wh.mark_done(load_id, name, res.to_json())
+            if on_write:
+                on_write(load_id, name)
+            return res
+        return run
+
+    def fact_task(name, clean, day, cols, label):
+        def run():
+            mark = marks[label]
+            prev = previous.get(name) or TableResult(name, 0)
+            res = TableResult(name, prev.row_count, prev.revenue, prev.cost, prev.profit, prev.amount,
+                              added_rows=0, mark_before=mark, mark_after=mark, new_rows=0, written=False,
+                              generation=generation)
+            keyed = date_key_lookup(newer_than(clean, day, mark), calendar, day, counts["calendar"])
+            # The new rows are probed for emptiness and then written; keeping them cached makes that
+            # one pass over the source. A lost cache block is recomputed from the unchanged source.
+            keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if not keyed.isEmpty():
+                    metrics = _sales_metrics(day) if name == FACT_SALES else _expense_metrics(day)
+                    out, obs = Warehouse._observed(keyed, metrics)
+                    m = _append_observed(wh, name, out.select(*cols), obs, load_id)
+                    res.row_count = prev.row_count + m["rows"]
+                    res.added_rows = res.new_rows = m["rows"]
+                    res.written = True
+                    res.mark_after = _later(mark, _as_date(m.get("last_day")))
+                    if name == FACT_SALES:
+                        res.revenue = _add(prev.revenue, m["revenue"])
+                        res.cost = _add(prev.cost, m["cost"])
+                        res.profit = _add(prev.profit, m["profit"])
+                    else:
+                        res.amount = _add(prev.amount, m["amount"])
+            finally:
+                keyed.unpersist()
+            wh.mark_done(load_id, name, res.to_json())
+            if on_write:
+                on_write(load_id, name)
+            return res
+        return run
+
+    results.update(run_together({
+        name: dimension_task(name, clean, spec)
+        for name, clean, spec in ((DIM_CUSTOMER, t.customers, CUSTOMERS), (DIM_PRODUCT, t.products, PRODUCTS))
+        if name not in done
+    }))
+    results.update(run_together({
+        name: fact_task(name, clean, day, cols, label)
+        for name, clean, day, cols, label in (
+            (FACT_SALES, t.sales, "sale_day", FACT_SALES_COLUMNS, "sales"),
+            (FACT_EXPENSES, t.expenses, "expense_day", FACT_EXPENSES_COLUMNS, "expenses"),
+        )
+        if name not in done
+    }))
+    return {t_: results[t_] for t_ in WAREHOUSE_TABLES}
 
 
 def _upsert_dimension(wh: Warehouse, name: str, clean: DataFrame, columns: Sequence[str], order_by: str | None,
                       load_id: int, generation: str) -> TableResult:
-    """Stage the upsert (with each row's change) once, then rewrite the dimension from the stage."""
+    """Upsert the dimension as it was before this load and write the result as this load's snapshot.
+
+    Reading only older snapshots makes a repeat after a stop compute exactly the same rows.
+    """
     key = DIM_KEYS[name]
-    token = f"load={load_id}-{generation or 'standalone'}"
-    staged_path = f"{wh.root}/_staging/{name}/{token}"
-    if wh.exists(f"{staged_path}/_SUCCESS"):
-        staged = wh.spark.read.parquet(staged_path)
-        m = staged.agg(*[c.alias(k) for k, c in _dim_metrics().items()]).first().asDict()
-    else:
-        latest = _latest_rows(clean, key, columns, order_by)
-        result = upsert(wh.read(name), latest, key, columns)
-        staged_path, m = wh.stage(name, result, token=token, metrics=_dim_metrics())
-        staged = wh.spark.read.parquet(staged_path)
-    wh.replace(name, staged.select(*columns), stage=False)
-    wh._remove_own(staged_path)
+    latest = _latest_rows(clean, key, columns, order_by)
+    result = upsert(wh.read(name, before_load=load_id), latest, key, columns)
+    out, obs = Warehouse._observed(result, _dim_metrics())
+    wh.append(name, out.select(*columns), load_id)
+    m = obs.get
     changes = {k: m[k] for k in (INSERTED, UPDATED, UNCHANGED, KEPT_ABSENT)}
     return TableResult(name, m["rows"], added_rows=m[INSERTED], new_rows=m[INSERTED] + m[UPDATED],
                        changes=changes, generation=generation)
 
 
+def previous_results(wh: Warehouse, load_id: int, generation: str = "") -> dict[str, TableResult] | None:
+    """The recorded results of the latest finished load before ``load_id``, if any (no scan)."""
+    for earlier in range(load_id - 1, 0, -1):
+        done = {k: TableResult.from_json(v) for k, v in wh.done(earlier).items()}
+        if all(t in done for t in WAREHOUSE_TABLES):
+            if generation and any(done[t].generation != generation for t in WAREHOUSE_TABLES):
+                return None
+            return {t: done[t] for t in WAREHOUSE_TABLES}
+    return None
+
+
 # -- replay of workbook versions --------------------------------------------------------------
 
 def replay(spark: SparkSession, wh: Warehouse, tables_dir: str, versions: Sequence[int] | None = None,

@@ -14,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     Staged tables, run logs and scratch exports live below it, so that a lost executor or a
     restarted driver finds them again. There is deliberately no fallback to a local temp folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the driver and all executors"

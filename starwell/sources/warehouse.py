@@ -2,15 +2,18 @@
 
 Layout below the warehouse root::
 
-    dim_customer/, dim_product/          one Parquet folder each, rewritten whole
+    dim_customer/load_id=<n>/, dim_product/load_id=<n>/
+                                         dimensions: one complete snapshot per load that rewrote
+                                         them; readers see the newest one
     fact_sales/load_id=<n>/, fact_expenses/load_id=<n>/
-                                         facts, one partition per load that appended rows
-    _staging/<table>/<token>/            staged rewrites, removed once copied
+                                         facts: one partition per load that appended rows
+    _staging/<table>/<token>/            staged rewrites of other tables, removed once copied
     _progress/load=<n>/<table>.json      one mark per finished table write of load n
 
-Appending the rows of load n overwrites exactly partition ``load_id=n`` (dynamic partition
-overwrite), so repeating an append after a stop never adds its rows twice. A rewrite whose input
-reads the table itself is staged first, because Spark removes the old files before it reads them.
+Load n writes exactly partition ``load_id=n`` (dynamic partition overwrite) and reads only older
+partitions, so repeating a load's write after a stop neither adds its rows twice nor reads its own
+output. A full load replaces the whole table. A rewrite of any other table whose input reads the
+table itself is staged first, because Spark removes the old files before it reads them.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starwell.schemas import FACTS, TABLE_COLUMNS, TABLE_SCHEMAS
+from starwell.schemas import DIMENSIONS, FACTS, TABLE_COLUMNS, TABLE_SCHEMAS
 
 LOAD_ID = "load_id"
 
@@ -61,17 +64,39 @@ class Warehouse:
             self._made.remove(path)
 
     # -- reading -------------------------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """The table's rows exactly as written, declared columns only; empty if never written."""
-        cols = TABLE_COLUMNS.get(name)
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                if name in TABLE_SCHEMAS:
-                    return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
-            raise
-        return df.select(*cols) if cols else df.drop(LOAD_ID)
+    def load_ids(self, name: str) -> list[int]:
+        """Load numbers with a committed partition of a warehouse table (a file listing, no job)."""
+        folder = self.path(name)
+        if not self.exists(folder):
+            return []
+        fs, p = self._fs_path(folder)
+        out = []
+        for status in fs.listStatus(p):
+            n = status.getPath().getName()
+            if status.isDirectory() and n.startswith(f"{LOAD_ID}="):
+                out.append(int(n.split("=", 1)[1]))
+        return sorted(out)
+
+    def _empty(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+    def read(self, name: str, before_load: int | None = None) -> DataFrame:
+        """The table's rows exactly as written, declared columns only; empty if never written.
+
+        A dimension reads its newest snapshot; a fact reads all its loads. With ``before_load``
+        only loads numbered below it are seen, which is the table as it was before that load.
+        """
+        if name in DIMENSIONS:
+            ids = [i for i in self.load_ids(name) if before_load is None or i < before_load]
+            if not ids:
+                return self._empty(name)
+            return self.spark.read.parquet(f"{self.path(name)}/{LOAD_ID}={ids[-1]}").select(*TABLE_COLUMNS[name])
+        if name in FACTS:
+            df = self.read_loads(name)
+            if before_load is not None:
+                df = df.where(F.col(LOAD_ID) < before_load)
+            return df.select(*TABLE_COLUMNS[name])
+        return self.spark.read.parquet(self.path(name))
 
     def read_loads(self, name: str) -> DataFrame:
         """A fact table with its ``load_id`` column, to tell loads apart."""
@@ -79,7 +104,7 @@ class Warehouse:
             return self.spark.read.parquet(self.path(name))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return self.spark.createDataFrame([], TABLE_SCHEMAS[name]).withColumn(LOAD_ID, F.lit(None).cast("int"))
+                return self._empty(name).withColumn(LOAD_ID, F.lit(None).cast("int"))
             raise
 
     # -- writing -------------------------------------------------------------------------------
@@ -121,22 +146,24 @@ class Warehouse:
             staged, observed = self.stage(name, df, metrics=metrics)
             df, metrics = self.spark.read.parquet(staged), None
         out, obs = self._observed(df, metrics)
-        writer_df = out
-        writer = None
-        if name in FACTS:
-            writer_df = out.withColumn(LOAD_ID, F.lit(load_id if load_id is not None else 1).cast("int"))
-            writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_ID)
+        if name in FACTS or name in DIMENSIONS:
+            (
+                out.withColumn(LOAD_ID, F.lit(load_id if load_id is not None else 1).cast("int"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "static")
+                .partitionBy(LOAD_ID).parquet(self.path(name))
+            )
         else:
-            writer = writer_df.write.mode("overwrite")
-        writer.parquet(self.path(name))
+            out.write.mode("overwrite").parquet(self.path(name))
         if stage:
             self._remove_own(staged)
         return observed or (obs.get if obs else {})
 
     def append(self, name: str, df: DataFrame, load_id: int, metrics: Mapping[str, Column] | None = None) -> dict:
-        """Append ``df`` as load ``load_id`` of a fact table, without deduplication.
+        """Write ``df`` as load ``load_id`` of a warehouse table, leaving other loads untouched.
 
-        Repeating the append of the same load replaces that load's rows instead of adding them again.
+        For a fact this appends rows without deduplication; for a dimension it adds a new complete
+        snapshot. Repeating the write of the same load replaces that load's rows instead of adding
+        them again.
         """
         out, obs = self._observed(df, metrics)
         (
