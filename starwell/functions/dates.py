@@ -33,4 +33,4 @@ def serial_to_timestamp(serial_text: Column) -> Column:
     The serial is read as an exact decimal and rounded to whole seconds, half away from zero.
     """
     seconds = F.round(serial_text.cast("decimal(20,10)") * F.lit(86400), 0).cast("bigint")
-    return F.timestampadd("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
