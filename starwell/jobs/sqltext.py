@@ -8,12 +8,17 @@ them: the transform of one workbook version and the warehouse a full load of it
 from __future__ import annotations
 
 
-def version_ctes(k: int, suffix: str = "") -> str:
+def version_ctes(k: int, suffix: str = "", tables: dict[str, str] | None = None) -> str:
     """CTEs for workbook version ``k``: priced sales, clean sales, customers, products, expenses,
-    and the warehouse tables a full load of that version writes (``fact_sales`` and so on)."""
+    and the warehouse tables a full load of that version writes (``fact_sales`` and so on).
+
+    ``tables`` renames the source tables, e.g. to views over a landed copy of them.
+    """
     s = suffix
+    t = {"sale_txn": "sale_txn", "expense_txn": "expense_txn", "customer_snap": "customer_snap",
+         "product_snap": "product_snap", **(tables or {})}
     return f"""
-p{s} AS (SELECT product_id, unit_cost FROM product_snap WHERE snapshot_no = {k}),
+p{s} AS (SELECT product_id, unit_cost FROM {t["product_snap"]} WHERE snapshot_no = {k}),
 priced{s} AS (
   SELECT x.sale_date, x.customer_id, x.product_id, x.quantity, x.unit_price, x.status, x.extract_no,
          p{s}.unit_cost,
@@ -21,7 +26,7 @@ priced{s} AS (
          CAST(p{s}.unit_cost * x.quantity AS DECIMAL(28,4)) AS total_cost,
          CAST(CAST(x.quantity * x.unit_price AS DECIMAL(28,4)) - CAST(p{s}.unit_cost * x.quantity AS DECIMAL(28,4))
               AS DECIMAL(28,4)) AS profit
-  FROM sale_txn x LEFT JOIN p{s} ON x.product_id = p{s}.product_id
+  FROM {t["sale_txn"]} x LEFT JOIN p{s} ON x.product_id = p{s}.product_id
   WHERE x.extract_no <= {k}),
 clean_sales{s} AS (
   SELECT CAST(sale_date AS DATE) AS sale_day, customer_id, product_id, quantity, unit_price, status, extract_no,
@@ -30,16 +35,16 @@ clean_sales{s} AS (
   WHERE sale_date IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
     AND unit_price IS NOT NULL AND status IS NOT NULL AND extract_no IS NOT NULL AND unit_cost IS NOT NULL),
 clean_customers{s} AS (
-  SELECT * FROM customer_snap
+  SELECT * FROM {t["customer_snap"]}
   WHERE snapshot_no = {k} AND customer_id IS NOT NULL AND name IS NOT NULL AND segment IS NOT NULL
     AND region IS NOT NULL AND registered_on IS NOT NULL AND row_num IS NOT NULL),
 clean_products{s} AS (
-  SELECT * FROM product_snap
+  SELECT * FROM {t["product_snap"]}
   WHERE snapshot_no = {k} AND product_id IS NOT NULL AND category IS NOT NULL AND subcategory IS NOT NULL
     AND unit_cost IS NOT NULL AND margin_pct IS NOT NULL AND row_num IS NOT NULL),
 clean_expenses{s} AS (
   SELECT expense_id, CAST(expense_date AS DATE) AS expense_day, amount, expense_type, extract_no
-  FROM expense_txn
+  FROM {t["expense_txn"]}
   WHERE extract_no <= {k} AND expense_id IS NOT NULL AND expense_date IS NOT NULL AND amount IS NOT NULL
     AND expense_type IS NOT NULL),
 dim_customer{s} AS (
@@ -54,9 +59,10 @@ fact_expenses{s} AS (
   FROM clean_expenses{s} x LEFT JOIN calendar_days c ON c.calendar_date = x.expense_day)"""
 
 
-def with_version(k: int, body: str) -> str:
-    """A complete query: the CTEs of version ``k`` followed by ``body``."""
-    return "WITH " + version_ctes(k).strip() + "\n" + body.strip() + "\n"
+def with_version(k: int, body: str, tables: dict[str, str] | None = None, prefix: str = "") -> str:
+    """A complete query: optional ``prefix`` CTEs, the CTEs of version ``k``, then ``body``."""
+    head = (prefix.strip().rstrip(",") + ",\n") if prefix else ""
+    return "WITH " + head + version_ctes(k, tables=tables).strip() + "\n" + body.strip() + "\n"
 
 
 SUMMARY_OF_WAREHOUSE = """

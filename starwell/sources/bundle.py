@@ -59,7 +59,6 @@ def _read_one(spark: SparkSession, path: str, fmt: str, na_values) -> DataFrame:
         raw = (
             spark.read.option("header", True).option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", None).option("emptyValue", "")
             .option("enforceSchema", False).csv(path)
         )
         return raw.select(*[missing_as_null(F.col(f"`{c}`"), na_values).alias(c) for c in raw.columns])
