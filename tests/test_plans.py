@@ -44,8 +44,14 @@ def test_checked_small_dimensions_broadcast_and_unknown_sizes_do_not(spark, sf00
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", small, re.M)) == 2
     assert not any(n in small for n in PYTHON_NODES)
     b = snapshots.workbook_version(spark, sf0001, 2)
-    unknown = _plan(transform.cost_lookup(b.sales, b.products, None))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unknown = _plan(transform.cost_lookup(b.sales, b.products, None))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in unknown or "ShuffledHashJoin" in unknown
+    assert "Generate" in unknown
 
 
 def test_mark_reads_only_the_date_key(spark, sf0001):
