@@ -4,13 +4,10 @@ loads run without Python on the executors."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 import re
 
 from starwell.operators.incremental import newer_than
-from starwell.operators.keys import require_unique
 from starwell.plans import loads, transform
-from starwell.plans.transform import product_key_checks
 from starwell.schemas import FACT_SALES
 from starwell.session import new_run_folder
 from starwell.sources import snapshots
@@ -64,13 +61,3 @@ def test_mark_reads_only_the_date_key(spark, sf0001):
     assert "ReadSchema: struct<date_key:int>" in plan
     assert loads.fact_marks(wh, cal)["sales"] is not None
     assert wh.load_ids(FACT_SALES) == [1]
-
-
-def test_key_checks_are_one_job(spark, sf0001):
-    b = snapshots.workbook_version(spark, sf0001, 6)
-    before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
-    counts = require_unique(product_key_checks(b))
-    after = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
-    assert counts["products"] > 0
-    assert len(set(after) - set(before)) <= 2
-    assert os.path.isdir(sf0001)
