@@ -7,6 +7,8 @@ unknown customers stay; expenses outside the calendar drop out.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,24 +96,29 @@ def write_bundle(wh: Warehouse, datasets: dict[str, DataFrame], destination: str
     for s in sources:
         if _under(dest, wh.qualified(s)):
             raise ExportDestinationError(f"destination {destination} overlaps source {s}")
-    observed = {}
-    for sheet, df in datasets.items():
-        out = df
-        obs = None
-        if metrics and sheet in metrics:
-            out, obs = Warehouse._observed(df, metrics[sheet])
-        w = out.write.mode("overwrite")
-        path = f"{destination.rstrip('/')}/{sheet}"
-        if fmt == "csv":
-            (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
-             .option("ignoreTrailingWhiteSpace", False).option("nullValue", "")
-             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
-        elif fmt == "parquet":
-            w.parquet(path)
-        else:
-            raise ValueError(f"unsupported export format {fmt!r}")
-        observed[sheet] = obs.get if obs else {}
-    return observed
+    if fmt not in ("csv", "parquet"):
+        raise ValueError(f"unsupported export format {fmt!r}")
+
+    def write(sheet: str, df: DataFrame):
+        def run() -> dict:
+            out, obs = df, None
+            if metrics and sheet in metrics:
+                out, obs = Warehouse._observed(df, metrics[sheet])
+            w = out.write.mode("overwrite")
+            path = f"{destination.rstrip('/')}/{sheet}"
+            if fmt == "csv":
+                (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                 .option("ignoreTrailingWhiteSpace", False).option("nullValue", "")
+                 .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+            else:
+                w.parquet(path)
+            return obs.get if obs else {}
+        return run
+
+    # The datasets are independent, so they are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(datasets))) as pool:
+        futures = {sheet: pool.submit(write(sheet, df)) for sheet, df in datasets.items()}
+    return {sheet: fut.result() for sheet, fut in futures.items()}
 
 
 def export_warehouse(wh: Warehouse, calendar: DataFrame, destination: str, fmt: str = "parquet",

@@ -323,8 +323,10 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
     Both marks are read before any write. A fact with no new rows is not written. Stored facts are
     never updated or deleted, and keep the costs they were loaded with. For a repeated id among the
     clean source rows the row with the largest ``order_by`` wins; without an order a repeat fails.
-    Returns each table's result; ``previous`` (the prior load's results) avoids rescanning the
-    tables for their totals. A load repeated after a stop skips its finished writes.
+    Returns each table's result. The prior load's results (``previous``, or else those recorded in
+    the warehouse) give the marks and totals to start from, so the facts are not rescanned; only a
+    warehouse without recorded results is scanned. A load repeated after a stop skips its finished
+    writes.
     """
     if load_id is None:
         load_id = next_load_id(wh)
@@ -334,10 +336,17 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
     if all(t in done for t in WAREHOUSE_TABLES):
         return {t: done[t] for t in WAREHOUSE_TABLES}
 
-    counts, marks = require_unique(load_checks(bundle, calendar, full=False),
-                                   extra=mark_frames(wh, calendar, before_load=load_id))
     if previous is None:
-        previous = previous_results(wh, load_id, generation) or table_totals(wh, before_load=load_id)
+        previous = previous_results(wh, load_id, generation)
+    if previous is not None:
+        # The previous load recorded each fact's mark after its append (observed on that write),
+        # so the facts need no scan to find it.
+        counts = require_unique(load_checks(bundle, calendar, full=False))
+        marks = {label: previous[table].mark_after for table, label in FACT_NAMES.items()}
+    else:
+        counts, marks = require_unique(load_checks(bundle, calendar, full=False),
+                                       extra=mark_frames(wh, calendar, before_load=load_id))
+        previous = table_totals(wh, before_load=load_id)
     t = transform_sources(bundle, counts["products"], check=False)
     results: dict[str, TableResult] = {k: v for k, v in done.items() if k in WAREHOUSE_TABLES}
 

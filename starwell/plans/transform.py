@@ -88,8 +88,13 @@ def transform_sources(bundle: SourceBundle, product_rows: int | None = None, che
             day_of("expense_date").alias("expense_day") if c == "expense_date" else F.col(f"`{c}`")
             for c in expenses.columns
         ])
+    # A measure is NULL exactly when one of its operands is: quantity (INT) times a DECIMAL(18,4)
+    # stays below 2.2e23, and the difference of two such values below the 1e24 that DECIMAL(28,4)
+    # holds, so no measure can overflow. Testing the operands alone drops the same rows without
+    # evaluating the decimal products in the filter.
+    operands = [c for c in priced.columns if c not in ("gross_revenue", "total_cost", "profit")]
     return Transformed(
-        sales=not_null_all(priced),
+        sales=not_null_all(priced, operands),
         customers=not_null_all(bundle.customers),
         products=not_null_all(bundle.products),
         expenses=not_null_all(expenses),

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwell.functions.text import missing_as_null
-from starwell.schemas import CUSTOMERS, EXPENSES, MISSING_VALUE_TEXTS, PRODUCTS, SALES, SOURCES, DatasetSpec
+from starwell.schemas import MISSING_VALUE_TEXTS, SOURCES, DatasetSpec
+from starwell.sources.tables import read_parquet
 
 
 class MissingSourceError(ValueError):
@@ -53,7 +54,7 @@ def conform(df: DataFrame, spec: DatasetSpec, dataset_label: str | None = None)
 
 def _read_one(spark: SparkSession, path: str, fmt: str, na_values) -> DataFrame:
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return read_parquet(spark, path)
     if fmt == "csv":
         # Every field is read as text; types come from the cast by name, never from inference.
         raw = (
@@ -109,7 +110,3 @@ def source_summary(bundle: SourceBundle) -> DataFrame:
         ).withColumn("column_count", F.lit(len(df.columns)).cast("int"))
         out = one if out is None else out.unionByName(one)
     return out
-
-
-__all__ = ["SourceBundle", "read_sources", "conform", "source_summary", "MissingSourceError",
-           "SALES", "CUSTOMERS", "PRODUCTS", "EXPENSES"]

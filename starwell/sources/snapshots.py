@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from starwell.schemas import CUSTOMERS, EXPENSES, PRODUCTS, SALES
 from starwell.sources.bundle import SourceBundle, conform
+from starwell.sources.tables import read_parquet
 
 TABLES = ("sale_txn", "expense_txn", "customer_snap", "product_snap", "calendar_days")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder, stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return read_parquet(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from starwell.schemas import DIMENSIONS, FACTS, TABLE_COLUMNS, TABLE_SCHEMAS
@@ -90,7 +91,8 @@ class Warehouse:
             ids = [i for i in self.load_ids(name) if before_load is None or i < before_load]
             if not ids:
                 return self._empty(name)
-            return self.spark.read.parquet(f"{self.path(name)}/{LOAD_ID}={ids[-1]}").select(*TABLE_COLUMNS[name])
+            return (self.spark.read.schema(TABLE_SCHEMAS[name])
+                    .parquet(f"{self.path(name)}/{LOAD_ID}={ids[-1]}").select(*TABLE_COLUMNS[name]))
         if name in FACTS:
             df = self.read_loads(name)
             if before_load is not None:
@@ -99,9 +101,15 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def read_loads(self, name: str) -> DataFrame:
-        """A fact table with its ``load_id`` column, to tell loads apart."""
+        """A warehouse table with its ``load_id`` column, to tell loads apart.
+
+        The schema is the table's declared one, so no job runs to infer it.
+        """
+        schema = T.StructType(TABLE_SCHEMAS[name].fields + [T.StructField(LOAD_ID, T.IntegerType())])
+        if not self.load_ids(name):
+            return self._empty(name).withColumn(LOAD_ID, F.lit(None).cast("int"))
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return self._empty(name).withColumn(LOAD_ID, F.lit(None).cast("int"))
