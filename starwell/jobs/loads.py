@@ -237,8 +237,9 @@ SELECT c.calendar_date, f.* FROM fact_sales f JOIN calendar_days c ON f.date_key
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales facts joined to the calendar and the product dimension; customers are not joined."""
     from starwell.plans.exports import star
-    wh, _ = fully_loaded(spark, tables_dir, V, "star")
-    return star(wh.read(FACT_SALES), _calendar(spark, tables_dir), wh.read(DIM_PRODUCT))
+    wh, results = fully_loaded(spark, tables_dir, V, "star")
+    return star(wh.read(FACT_SALES), _calendar(spark, tables_dir), wh.read(DIM_PRODUCT),
+                results[DIM_PRODUCT].row_count)
 
 
 STAR_JOIN_SQL = with_version(V, """

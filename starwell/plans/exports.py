@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwell.functions.measures import list_price
-from starwell.operators.lookups import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from starwell.operators.lookups import lookup
 from starwell.schemas import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, EXPENSES, FACT_EXPENSES, FACT_SALES, PRODUCTS, SALES
 from starwell.sources.warehouse import Warehouse
 
@@ -22,29 +22,46 @@ class ExportDestinationError(ValueError):
     """The export destination would overwrite a source."""
 
 
-def fact_with_dates(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_with_dates(fact: DataFrame, calendar: DataFrame, calendar_rows: int | None = None) -> DataFrame:
     """Facts whose date_key is a calendar key, with calendar_date first; others drop out.
 
-    The calendar has one row per day, a bounded size, and is broadcast.
+    The calendar has one row per day. It is counted (a small job) unless its size is given, and
+    broadcast only when that size fits the broadcast budget.
     """
-    cal = F.broadcast(calendar.select("date_key", "calendar_date"))
-    return fact.join(cal, "date_key", "inner").select("calendar_date", *fact.columns)
+    cal = calendar.select("date_key", "calendar_date")
+    if calendar_rows is None:
+        calendar_rows = cal.count()
+    dated = lookup(fact, cal, "date_key", ["calendar_date"], calendar_rows, "inner")
+    return dated.select("calendar_date", *fact.columns)
 
 
 def star(fact: DataFrame, calendar: DataFrame, products: DataFrame, product_rows: int | None = None,
-         broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Sales facts with calendar date and product attributes; inner joins, customers not joined."""
-    dated = fact_with_dates(fact, calendar)
+         calendar_rows: int | None = None) -> DataFrame:
+    """Sales facts with calendar date and product attributes; inner joins, customers not joined.
+
+    The product dimension is broadcast only when its size is known and fits; otherwise the join
+    shuffles, splitting the facts of very popular products over several tasks.
+    """
+    dated = fact_with_dates(fact, calendar, calendar_rows)
     prod = products.select("product_id", "category", "subcategory", "unit_cost", "margin_pct")
-    if fits_broadcast(prod, product_rows, broadcast_bytes):
-        prod = F.broadcast(prod)
-    return dated.join(prod, "product_id", "inner").select(*dated.columns, "category", "subcategory",
-                                                          "unit_cost", "margin_pct")
+    joined = lookup(dated, prod, "product_id", ["category", "subcategory", "unit_cost", "margin_pct"],
+                    product_rows, "inner")
+    return joined.select(*dated.columns, "category", "subcategory", "unit_cost", "margin_pct")
+
+
+def dimension_rows(wh: Warehouse, table: str) -> int:
+    """The row count of a dimension: as recorded by the load that wrote it, else counted."""
+    ids = wh.load_ids(table)
+    if ids:
+        recorded = wh.done(ids[-1]).get(table)
+        if recorded and "row_count" in recorded:
+            return int(recorded["row_count"])
+    return wh.read(table).count()
 
 
 def export_sales(wh: Warehouse, calendar: DataFrame, plain: bool = False) -> DataFrame:
     """Transacciones: one row per sale that joins calendar and product, at the current list price."""
-    s = star(wh.read(FACT_SALES), calendar, wh.read(DIM_PRODUCT))
+    s = star(wh.read(FACT_SALES), calendar, wh.read(DIM_PRODUCT), dimension_rows(wh, DIM_PRODUCT))
     names = SALES.to_sheet(plain)
     return s.select(
         F.col("calendar_date").alias(names["sale_date"]),
