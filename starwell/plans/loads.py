@@ -136,7 +136,7 @@ def _add(a: Decimal | None, b: Decimal | None) -> Decimal | None:
     return a + b
 
 
-def run_together(tasks: dict[str, Callable[[], TableResult]]) -> dict[str, TableResult]:
+def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent table writes as concurrent Spark jobs from driver threads.
 
     Each write records its own progress, so a failure of one leaves the others finished; the first
@@ -359,53 +359,72 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
             return res
         return run
 
-    def fact_task(name, clean, day, cols, label):
+    facts = {
+        name: (clean, day, cols, label)
+        for name, clean, day, cols, label in (
+            (FACT_SALES, t.sales, "sale_day", FACT_SALES_COLUMNS, "sales"),
+            (FACT_EXPENSES, t.expenses, "expense_day", FACT_EXPENSES_COLUMNS, "expenses"),
+        )
+        if name not in done
+    }
+
+    def probe(name):
+        # The new rows are probed for emptiness and later written; keeping them cached makes that
+        # one pass over the source. A lost cache block is recomputed from the unchanged source.
+        def run():
+            clean, day, _, label = facts[name]
+            keyed = date_key_lookup(newer_than(clean, day, marks[label]), calendar, day, counts["calendar"])
+            keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(keyed)
+            return keyed, keyed.isEmpty()
+        return run
+
+    def write_fact(name, keyed, empty):
         def run():
+            clean, day, cols, label = facts[name]
             mark = marks[label]
             prev = previous.get(name) or TableResult(name, 0)
             res = TableResult(name, prev.row_count, prev.revenue, prev.cost, prev.profit, prev.amount,
                               added_rows=0, mark_before=mark, mark_after=mark, new_rows=0, written=False,
                               generation=generation)
-            keyed = date_key_lookup(newer_than(clean, day, mark), calendar, day, counts["calendar"])
-            # The new rows are probed for emptiness and then written; keeping them cached makes that
-            # one pass over the source. A lost cache block is recomputed from the unchanged source.
-            keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                if not keyed.isEmpty():
-                    metrics = _sales_metrics(day) if name == FACT_SALES else _expense_metrics(day)
-                    out, obs = Warehouse._observed(keyed, metrics)
-                    m = _append_observed(wh, name, out.select(*cols), obs, load_id)
-                    res.row_count = prev.row_count + m["rows"]
-                    res.added_rows = res.new_rows = m["rows"]
-                    res.written = True
-                    res.mark_after = _later(mark, _as_date(m.get("last_day")))
-                    if name == FACT_SALES:
-                        res.revenue = _add(prev.revenue, m["revenue"])
-                        res.cost = _add(prev.cost, m["cost"])
-                        res.profit = _add(prev.profit, m["profit"])
-                    else:
-                        res.amount = _add(prev.amount, m["amount"])
-            finally:
-                keyed.unpersist()
+            if not empty:
+                metrics = _sales_metrics(day) if name == FACT_SALES else _expense_metrics(day)
+                out, obs = Warehouse._observed(keyed, metrics)
+                m = _append_observed(wh, name, out.select(*cols), obs, load_id)
+                res.row_count = prev.row_count + m["rows"]
+                res.added_rows = res.new_rows = m["rows"]
+                res.written = True
+                res.mark_after = _later(mark, _as_date(m.get("last_day")))
+                if name == FACT_SALES:
+                    res.revenue = _add(prev.revenue, m["revenue"])
+                    res.cost = _add(prev.cost, m["cost"])
+                    res.profit = _add(prev.profit, m["profit"])
+                else:
+                    res.amount = _add(prev.amount, m["amount"])
+            keyed.unpersist()
             wh.mark_done(load_id, name, res.to_json())
             if on_write:
                 on_write(load_id, name)
             return res
         return run
 
-    results.update(run_together({
-        name: dimension_task(name, clean, spec)
-        for name, clean, spec in ((DIM_CUSTOMER, t.customers, CUSTOMERS), (DIM_PRODUCT, t.products, PRODUCTS))
-        if name not in done
-    }))
-    results.update(run_together({
-        name: fact_task(name, clean, day, cols, label)
-        for name, clean, day, cols, label in (
-            (FACT_SALES, t.sales, "sale_day", FACT_SALES_COLUMNS, "sales"),
-            (FACT_EXPENSES, t.expenses, "expense_day", FACT_EXPENSES_COLUMNS, "expenses"),
-        )
-        if name not in done
-    }))
+    # Dimension upserts and the probes of new fact rows (which write nothing) run together; the
+    # fact appends start only once both dimensions are written.
+    cached: list[DataFrame] = []
+    try:
+        first = run_together({
+            **{name: dimension_task(name, clean, spec)
+               for name, clean, spec in ((DIM_CUSTOMER, t.customers, CUSTOMERS), (DIM_PRODUCT, t.products, PRODUCTS))
+               if name not in done},
+            **{f"probe:{name}": probe(name) for name in facts},
+        })
+        results.update({k: v for k, v in first.items() if not k.startswith("probe:")})
+        results.update(run_together({
+            name: write_fact(name, *first[f"probe:{name}"]) for name in facts
+        }))
+    finally:
+        for df in cached:
+            df.unpersist()
     return {t_: results[t_] for t_ in WAREHOUSE_TABLES}
 
 
