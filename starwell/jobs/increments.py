@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starwell.jobs.common import fresh_warehouse, fully_loaded, replayed
 from starwell.jobs.sqltext import with_replay, with_versions
 from starwell.operators import dimensions
+from starwell.operators.incremental import newer_than
 from starwell.plans import loads as plan
 from starwell.plans import transform as tf
 from starwell.schemas import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES, PRODUCTS
@@ -30,8 +31,6 @@ def _next_bundle(spark: SparkSession, tables_dir: str):
     return snapshots.workbook_version(spark, tables_dir, NEXT)
 
 
-_STEP = with_versions  # reference SQL over versions 1 and 2, suffixes _1 and _2
-
 _MARKS = """
 marks AS (
   SELECT (SELECT MAX(c.calendar_date) FROM fact_sales_1 f JOIN calendar_days c ON f.date_key = c.date_key)
@@ -54,12 +53,12 @@ def incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _after_base(spark, tables_dir, "filter")
     marks = plan.fact_marks(wh, snapshots.calendar_days(spark, tables_dir))
     t = tf.transform_sources(_next_bundle(spark, tables_dir))
-    from starwell.operators.incremental import newer_than
     return newer_than(t.sales, "sale_day", marks["sales"])
 
 
-INCREMENTAL_FILTER_SQL = _STEP((1, 2), _MARKS + """
-SELECT x.* FROM clean_sales_2 x, marks m WHERE m.sales_mark IS NULL OR x.sale_day > m.sales_mark
+INCREMENTAL_FILTER_SQL = with_versions((1, 2), _MARKS + """
+SELECT x.* FROM clean_sales_2 x
+WHERE (SELECT sales_mark FROM marks) IS NULL OR x.sale_day > (SELECT sales_mark FROM marks)
 """)
 
 
@@ -76,10 +75,10 @@ def fact_sales_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read_loads(FACT_SALES).where(F.col(LOAD_ID) == NEXT).drop(LOAD_ID)
 
 
-FACT_SALES_INCREMENTAL_SQL = _STEP((1, 2), _MARKS + """
+FACT_SALES_INCREMENTAL_SQL = with_versions((1, 2), _MARKS + """
 SELECT c.date_key, x.customer_id, x.product_id, x.quantity, x.gross_revenue, x.total_cost, x.profit, x.status
-FROM clean_sales_2 x CROSS JOIN marks m LEFT JOIN calendar_days c ON c.calendar_date = x.sale_day
-WHERE m.sales_mark IS NULL OR x.sale_day > m.sales_mark
+FROM clean_sales_2 x LEFT JOIN calendar_days c ON c.calendar_date = x.sale_day
+WHERE (SELECT sales_mark FROM marks) IS NULL OR x.sale_day > (SELECT sales_mark FROM marks)
 """)
 
 
@@ -89,10 +88,10 @@ def fact_expenses_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     return wh.read_loads(FACT_EXPENSES).where(F.col(LOAD_ID) == NEXT).drop(LOAD_ID)
 
 
-FACT_EXPENSES_INCREMENTAL_SQL = _STEP((1, 2), _MARKS + """
+FACT_EXPENSES_INCREMENTAL_SQL = with_versions((1, 2), _MARKS + """
 SELECT x.expense_id, c.date_key, x.amount, x.expense_type
-FROM clean_expenses_2 x CROSS JOIN marks m LEFT JOIN calendar_days c ON c.calendar_date = x.expense_day
-WHERE m.expenses_mark IS NULL OR x.expense_day > m.expenses_mark
+FROM clean_expenses_2 x LEFT JOIN calendar_days c ON c.calendar_date = x.expense_day
+WHERE (SELECT expenses_mark FROM marks) IS NULL OR x.expense_day > (SELECT expenses_mark FROM marks)
 """)
 
 
@@ -111,7 +110,7 @@ def update_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.update_matched(wh.read(DIM_CUSTOMER), latest, "customer_id", CUSTOMERS.names)
 
 
-UPDATE_MATCHED_SQL = _STEP((1, 2), _MARKS + """
+UPDATE_MATCHED_SQL = with_versions((1, 2), _MARKS + """
 SELECT t.customer_id,
        CASE WHEN s.customer_id IS NOT NULL THEN s.name ELSE t.name END AS name,
        CASE WHEN s.customer_id IS NOT NULL THEN s.segment ELSE t.segment END AS segment,
@@ -128,7 +127,7 @@ def insert_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.insert_unmatched(wh.read(DIM_CUSTOMER), latest, "customer_id", CUSTOMERS.names)
 
 
-INSERT_UNMATCHED_SQL = _STEP((1, 2), _MARKS + """
+INSERT_UNMATCHED_SQL = with_versions((1, 2), _MARKS + """
 SELECT s.* FROM latest_c s WHERE NOT EXISTS (SELECT 1 FROM dim_customer_1 t WHERE t.customer_id = s.customer_id)
 """)
 
@@ -138,7 +137,7 @@ def _upserted(spark: SparkSession, tables_dir: str, name: str, label: str) -> Da
     b = _next_bundle(spark, tables_dir)
     clean = tf.not_null_all(b.customers if name == DIM_CUSTOMER else b.products)
     cols = CUSTOMERS.names if name == DIM_CUSTOMER else PRODUCTS.names
-    plan._upsert_dimension(wh, name, clean, cols, "row_num", NEXT, "")
+    plan.upsert_dimension(wh, name, clean, cols, "row_num", NEXT, "")
     return wh.read(name)
 
 
@@ -147,7 +146,7 @@ def dim_customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _upserted(spark, tables_dir, DIM_CUSTOMER, "customer-upsert")
 
 
-DIM_CUSTOMER_UPSERT_SQL = _STEP((1, 2), _MARKS + """
+DIM_CUSTOMER_UPSERT_SQL = with_versions((1, 2), _MARKS + """
 SELECT t.customer_id,
        CASE WHEN s.customer_id IS NOT NULL THEN s.name ELSE t.name END AS name,
        CASE WHEN s.customer_id IS NOT NULL THEN s.segment ELSE t.segment END AS segment,
@@ -164,7 +163,7 @@ def dim_product_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _upserted(spark, tables_dir, DIM_PRODUCT, "product-upsert")
 
 
-DIM_PRODUCT_UPSERT_SQL = _STEP((1, 2), _MARKS + """
+DIM_PRODUCT_UPSERT_SQL = with_versions((1, 2), _MARKS + """
 SELECT t.product_id,
        CASE WHEN s.product_id IS NOT NULL THEN s.category ELSE t.category END AS category,
        CASE WHEN s.product_id IS NOT NULL THEN s.subcategory ELSE t.subcategory END AS subcategory,

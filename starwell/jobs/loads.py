@@ -17,6 +17,7 @@ from starwell.operators import cleaning, dimensions
 from starwell.operators.keys import KeyCheck, require_unique
 from starwell.plans import loads as plan
 from starwell.plans import transform as tf
+from starwell.plans.exports import fact_with_dates, star
 from starwell.schemas import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES
 from starwell.sources import bundle as src
 from starwell.sources import snapshots
@@ -224,7 +225,6 @@ WAREHOUSE_SCAN_SQL = FACT_SALES_LOAD_SQL
 
 def fact_calendar_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored sales facts with their calendar date back; facts without a calendar key drop out."""
-    from starwell.plans.exports import fact_with_dates
     wh, _ = fully_loaded(spark, tables_dir, V, "fact-calendar")
     return fact_with_dates(wh.read(FACT_SALES), _calendar(spark, tables_dir))
 
@@ -236,7 +236,6 @@ SELECT c.calendar_date, f.* FROM fact_sales f JOIN calendar_days c ON f.date_key
 
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales facts joined to the calendar and the product dimension; customers are not joined."""
-    from starwell.plans.exports import star
     wh, results = fully_loaded(spark, tables_dir, V, "star")
     return star(wh.read(FACT_SALES), _calendar(spark, tables_dir), wh.read(DIM_PRODUCT),
                 results[DIM_PRODUCT].row_count)

@@ -132,9 +132,11 @@ w_dim_customer{cur} AS (
 w_dim_product{cur} AS (
   SELECT id AS product_id, category, subcategory, unit_cost, margin_pct FROM chg_p{cur}),
 new_sales_src{cur} AS (
-  SELECT x.* FROM clean_sales{v} x, marks{cur} m WHERE m.sales_mark IS NULL OR x.sale_day > m.sales_mark),
+  SELECT x.* FROM clean_sales{v} x
+  WHERE (SELECT sales_mark FROM marks{cur}) IS NULL OR x.sale_day > (SELECT sales_mark FROM marks{cur})),
 new_expenses_src{cur} AS (
-  SELECT x.* FROM clean_expenses{v} x, marks{cur} m WHERE m.expenses_mark IS NULL OR x.expense_day > m.expenses_mark),
+  SELECT x.* FROM clean_expenses{v} x
+  WHERE (SELECT expenses_mark FROM marks{cur}) IS NULL OR x.expense_day > (SELECT expenses_mark FROM marks{cur})),
 new_sales{cur} AS (
   SELECT c.date_key, x.customer_id, x.product_id, x.quantity, x.gross_revenue, x.total_cost, x.profit, x.status
   FROM new_sales_src{cur} x LEFT JOIN calendar_days c ON c.calendar_date = x.sale_day),

@@ -120,7 +120,7 @@ def write_bundle(wh: Warehouse, datasets: dict[str, DataFrame], destination: str
         def run() -> dict:
             out, obs = df, None
             if metrics and sheet in metrics:
-                out, obs = Warehouse._observed(df, metrics[sheet])
+                out, obs = Warehouse.observed(df, metrics[sheet])
             w = out.write.mode("overwrite")
             path = f"{destination.rstrip('/')}/{sheet}"
             if fmt == "csv":

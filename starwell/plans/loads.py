@@ -192,12 +192,7 @@ def fact_marks(wh: Warehouse, calendar: DataFrame, before_load: int | None = Non
 
 def next_load_id(wh: Warehouse) -> int:
     """One more than the highest load number recorded in the warehouse's progress marks."""
-    folder = f"{wh.root}/_progress"
-    if not wh.exists(folder):
-        return 1
-    fs, p = wh._fs_path(folder)
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
-           if s.getPath().getName().startswith("load=")]
+    ids = [int(n.split("=", 1)[1]) for n in wh.subfolders(f"{wh.root}/_progress") if n.startswith("load=")]
     return max(ids, default=0) + 1
 
 
@@ -246,7 +241,7 @@ def load_facts(wh: Warehouse, name: str, clean: DataFrame, calendar: DataFrame,
     keyed = date_key_lookup(clean, calendar, day_col, calendar_rows)
     is_sales = name == FACT_SALES
     metrics = _sales_metrics(day_col) if is_sales else _expense_metrics(day_col)
-    out, obs = Warehouse._observed(keyed, metrics)
+    out, obs = Warehouse.observed(keyed, metrics)
     cols = FACT_SALES_COLUMNS if is_sales else FACT_EXPENSES_COLUMNS
     m = _replace_observed(wh, name, out.select(*cols), obs, load_id)
     res = TableResult(name, m["rows"], m.get("revenue"), m.get("cost"), m.get("profit"), m.get("amount"),
@@ -352,7 +347,7 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
 
     def dimension_task(name, clean, spec):
         def run():
-            res = _upsert_dimension(wh, name, clean, spec.names, order_by, load_id, generation)
+            res = upsert_dimension(wh, name, clean, spec.names, order_by, load_id, generation)
             wh.mark_done(load_id, name, res.to_json())
             if on_write:
                 on_write(load_id, name)
@@ -389,7 +384,7 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
                               generation=generation)
             if not empty:
                 metrics = _sales_metrics(day) if name == FACT_SALES else _expense_metrics(day)
-                out, obs = Warehouse._observed(keyed, metrics)
+                out, obs = Warehouse.observed(keyed, metrics)
                 m = _append_observed(wh, name, out.select(*cols), obs, load_id)
                 res.row_count = prev.row_count + m["rows"]
                 res.added_rows = res.new_rows = m["rows"]
@@ -428,7 +423,7 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
     return {t_: results[t_] for t_ in WAREHOUSE_TABLES}
 
 
-def _upsert_dimension(wh: Warehouse, name: str, clean: DataFrame, columns: Sequence[str], order_by: str | None,
+def upsert_dimension(wh: Warehouse, name: str, clean: DataFrame, columns: Sequence[str], order_by: str | None,
                       load_id: int, generation: str) -> TableResult:
     """Upsert the dimension as it was before this load and write the result as this load's snapshot.
 
@@ -437,7 +432,7 @@ def _upsert_dimension(wh: Warehouse, name: str, clean: DataFrame, columns: Seque
     key = DIM_KEYS[name]
     latest = _latest_rows(clean, key, columns, order_by)
     result = upsert(wh.read(name, before_load=load_id), latest, key, columns)
-    out, obs = Warehouse._observed(result, _dim_metrics())
+    out, obs = Warehouse.observed(result, _dim_metrics())
     wh.append(name, out.select(*columns), load_id)
     m = obs.get
     changes = {k: m[k] for k in (INSERTED, UPDATED, UNCHANGED, KEPT_ABSENT)}

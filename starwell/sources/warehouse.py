@@ -44,6 +44,13 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def subfolders(self, path: str) -> list[str]:
+        """Names of the folders directly below ``path`` (empty when it does not exist)."""
+        if not self.exists(path):
+            return []
+        fs, p = self._fs_path(path)
+        return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -117,7 +124,12 @@ class Warehouse:
 
     # -- writing -------------------------------------------------------------------------------
     @staticmethod
-    def _observed(df: DataFrame, metrics: Mapping[str, Column] | None):
+    def observed(df: DataFrame, metrics: Mapping[str, Column] | None):
+        """``df`` with ``metrics`` observed on whatever job computes it, and the Observation.
+
+        The metrics are gathered in the job's final stage, so a task repeated after a lost
+        executor does not count its rows twice.
+        """
         if not metrics:
             return df, None
         obs = Observation()
@@ -134,7 +146,7 @@ class Warehouse:
               metrics: Mapping[str, Column] | None = None) -> tuple[str, dict]:
         """Write ``df`` to a staging folder of table ``name``; returns the folder and the metrics."""
         path = f"{self.root}/_staging/{name}/{token or uuid.uuid4().hex}"
-        out, obs = self._observed(df, metrics)
+        out, obs = self.observed(df, metrics)
         out.write.mode("overwrite").parquet(path)
         if path not in self._made:
             self._made.append(path)
@@ -153,7 +165,7 @@ class Warehouse:
         if stage:
             staged, observed = self.stage(name, df, metrics=metrics)
             df, metrics = self.spark.read.parquet(staged), None
-        out, obs = self._observed(df, metrics)
+        out, obs = self.observed(df, metrics)
         if name in FACTS or name in DIMENSIONS:
             (
                 out.withColumn(LOAD_ID, F.lit(load_id if load_id is not None else 1).cast("int"))
@@ -173,7 +185,7 @@ class Warehouse:
         snapshot. Repeating the write of the same load replaces that load's rows instead of adding
         them again.
         """
-        out, obs = self._observed(df, metrics)
+        out, obs = self.observed(df, metrics)
         (
             out.withColumn(LOAD_ID, F.lit(load_id).cast("int"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
