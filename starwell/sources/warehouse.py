@@ -19,6 +19,7 @@ table itself is staged first, because Spark removes the old files before it read
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -32,6 +33,11 @@ from starwell.schemas import DIMENSIONS, FACTS, TABLE_COLUMNS, TABLE_SCHEMAS
 LOAD_ID = "load_id"
 
 
+def _same_form(uri: str) -> str:
+    """One spelling of a URI without an authority: ``file:///x`` and ``file:/x`` become ``file:/x``."""
+    return re.sub(r"^([A-Za-z][\w+.-]*):///", r"\1:/", uri)
+
+
 class Warehouse:
     """A star-schema warehouse stored as Parquet folders below ``root``."""
 
@@ -139,8 +145,8 @@ class Warehouse:
         """Whether the plan of ``df`` scans files of table ``name``."""
         if not self.exists(self.path(name)):
             return False
-        target = self.qualified(self.path(name)).rstrip("/") + "/"
-        return any(f.startswith(target) for f in df.inputFiles())
+        target = _same_form(self.qualified(self.path(name))).rstrip("/") + "/"
+        return any(_same_form(f).startswith(target) for f in df.inputFiles())
 
     def stage(self, name: str, df: DataFrame, token: str | None = None,
               metrics: Mapping[str, Column] | None = None) -> tuple[str, dict]:

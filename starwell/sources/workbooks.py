@@ -12,6 +12,7 @@ required column, or when a date cell is neither a day serial nor ``yyyy-mm-dd``
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -126,14 +127,21 @@ def land(spark: SparkSession, files: DataFrame, destination: str, na_values=MISS
 
     ``batch_rows`` bounds how many workbooks go into one Arrow batch, since each carries its bytes.
     """
+    with few_rows_per_batch(spark, batch_rows):
+        decode(files).write.mode("overwrite").parquet(destination)
+    return Landing(spark.read.parquet(destination), tuple(na_values))
+
+
+@contextmanager
+def few_rows_per_batch(spark: SparkSession, rows: int):
+    """Bound the rows per Arrow batch while decoding, since every row carries a whole file."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(batch_rows))
+    spark.conf.set(key, str(rows))
     try:
-        decode(files).write.mode("overwrite").parquet(destination)
+        yield
     finally:
         spark.conf.set(key, before)
-    return Landing(spark.read.parquet(destination), tuple(na_values))
 
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:

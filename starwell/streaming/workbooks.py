@@ -45,8 +45,9 @@ def start_workbook_landing(spark: SparkSession, incoming: str, destination: str,
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         cells = wb.decode(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(destination))
+        with wb.few_rows_per_batch(batch.sparkSession, 8):
+            (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH).parquet(destination))
 
     writer = files.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
