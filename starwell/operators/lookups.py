@@ -87,7 +87,10 @@ def skew_aware_join(
     hot = hot_keys(big, on, rows_per_task)
     # The hot-key list is bounded by rows / rows_per_task and so is safe to broadcast.
     hot_b = F.broadcast(hot)
-    row_tag = F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id())
+    # The salt comes from the row's contents alone, so a task repeated after a lost executor sends
+    # every row to the same join task as before. Identical rows share a salt, which costs balance,
+    # not correctness.
+    row_tag = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = (
         big.join(hot_b, big[on].eqNullSafe(hot_b["_hot_key"]), "left")
         .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_tag, F.col("_salts"))).cast("int"))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starwell.operators import dimensions
-from starwell.operators.lookups import lookup, skew_aware_join
+from starwell.operators.lookups import hot_keys, lookup, skew_aware_join
 from starwell.plans import loads
 from starwell.schemas import FACT_SALES, WAREHOUSE_TABLES
 from starwell.session import new_run_folder
@@ -62,6 +62,20 @@ def test_lookup_keeps_every_row_and_matches_a_dictionary(spark, keys, dim):
         (n, dim[k]) for n, k in enumerate(keys) if k in dim)
 
 
+def test_a_key_holding_a_third_of_the_rows_is_split_and_keeps_every_row(spark):
+    # Key 7 holds a third of the rows, half of them identical copies; NULL keys and a key missing
+    # from the dimension ride along.
+    keys = [7] * 40 + [None] * 10 + [3] * 30 + list(range(40))
+    rows = [(k, n if k != 7 or n % 2 else 0) for n, k in enumerate(keys)]
+    f = spark.createDataFrame(rows, "k int, n int")
+    d = spark.createDataFrame([(k, k * 10) for k in range(0, 41, 2) if k != 3] + [(7, 70)], "k int, v int")
+    hot = {r._hot_key: r._salts for r in hot_keys(f, "k", rows_per_task=8).collect()}
+    assert hot[7] == 6 and hot[3] == 4 and hot[None] == 2
+    dim = {r.k: r.v for r in d.collect()}
+    got = skew_aware_join(f, d, "k", "left", rows_per_task=8)
+    assert Counter((r.k, r.n, r.v) for r in got.collect()) == Counter((k, n, dim.get(k)) for k, n in rows)
+
+
 def _bag(wh, table):
     return Counter(tuple(r) for r in wh.read(table).collect())
 
