@@ -30,7 +30,8 @@ from starwell.sources import xlsx
 cloudpickle.register_pickle_by_value(xlsx)
 
 MAX_COLUMNS = xlsx.MAX_COLUMNS
-MISSING_SHEET, MISSING_COLUMN, BAD_DATE = xlsx.MISSING_SHEET, xlsx.MISSING_COLUMN, "bad_date"
+MISSING_SHEET, MISSING_COLUMN, UNREADABLE, BAD_DATE = (xlsx.MISSING_SHEET, xlsx.MISSING_COLUMN,
+                                                      xlsx.UNREADABLE, "bad_date")
 SHEETS = tuple((s.sheet, tuple(c.sheet for c in s.columns)) for s in SOURCES)
 
 DECODED_SCHEMA = T.StructType(
@@ -85,7 +86,10 @@ class Landing:
     na_values: tuple[str, ...] = MISSING_VALUE_TEXTS
 
     def rejects(self) -> DataFrame:
-        """One row per (path, problem, sheet) of every file that cannot be ingested."""
+        """One row per (path, problem, sheet) of every file that cannot be ingested.
+
+        A file that is no readable workbook package has one ``unreadable`` row with a NULL sheet.
+        """
         declared = self.cells.where(F.col("problem").isNotNull()).select("path", "problem", "sheet")
         bad = []
         for spec in SOURCES:

@@ -16,7 +16,8 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 
 MAX_COLUMNS = 6
-MISSING_SHEET, MISSING_COLUMN = "missing_sheet", "missing_column"
+MISSING_SHEET, MISSING_COLUMN, UNREADABLE = "missing_sheet", "missing_column", "unreadable"
+CHUNK_ROWS = 65_536
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -87,20 +88,28 @@ def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, dict[int, tupl
         el.clear()
 
 
-def decode_workbook(path: str, content: bytes, sheets) -> list[tuple]:
-    """Decoded rows for one workbook: data rows, or problem rows for what is missing.
+def decode_workbook(path: str, content: bytes, sheets) -> Iterator[tuple]:
+    """Decoded rows for one workbook, one at a time: data rows, or problem rows for what is missing.
 
     ``sheets`` holds (sheet name, required headers) pairs. Each row is (path, sheet, row number,
-    problem, the texts of the required columns, their kinds), padded to ``MAX_COLUMNS``.
+    problem, the texts of the required columns, their kinds), padded to ``MAX_COLUMNS``. Content
+    that is no readable workbook package yields one ``unreadable`` row with no sheet; rows already
+    yielded for the file are then discarded with it, since a file with a problem is rejected whole.
     """
     pad = [None] * MAX_COLUMNS
-    out: list[tuple] = []
+    try:
+        yield from _workbook_rows(path, content, sheets, pad)
+    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, AttributeError, IndexError):
+        yield (path, None, None, UNREADABLE, *pad, *pad)
+
+
+def _workbook_rows(path: str, content: bytes, sheets, pad: list) -> Iterator[tuple]:
     z = zipfile.ZipFile(io.BytesIO(content))
     targets = _sheet_targets(z)
     shared = _shared_strings(z)
     for sheet, headers in sheets:
         if sheet not in targets or targets[sheet] not in z.namelist():
-            out.append((path, sheet, None, MISSING_SHEET, *pad, *pad))
+            yield (path, sheet, None, MISSING_SHEET, *pad, *pad)
             continue
         positions: dict[str, int] = {}
         rows = _sheet_rows(z.open(targets[sheet]), shared)
@@ -108,25 +117,33 @@ def decode_workbook(path: str, content: bytes, sheets) -> list[tuple]:
             if not positions:
                 positions = {text: col for col, (text, _) in cells.items() if text in headers}
                 if any(h not in positions for h in headers):
-                    out.append((path, sheet, None, MISSING_COLUMN, *pad, *pad))
+                    yield (path, sheet, None, MISSING_COLUMN, *pad, *pad)
                     break
                 continue
             values = [cells.get(positions[h], (None, None)) for h in headers]
             texts = [v[0] for v in values] + [None] * (MAX_COLUMNS - len(values))
             kinds = [v[1] for v in values] + [None] * (MAX_COLUMNS - len(values))
-            out.append((path, sheet, number, None, *texts, *kinds))
+            yield (path, sheet, number, None, *texts, *kinds)
         else:
             if not positions:
-                out.append((path, sheet, None, MISSING_COLUMN, *pad, *pad))
-    return out
+                yield (path, sheet, None, MISSING_COLUMN, *pad, *pad)
 
 
 def decode_batches(batches: Iterator[pd.DataFrame], sheets) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: decode each workbook of each Arrow batch of (path, content) rows."""
+    """``mapInPandas`` body: decode each workbook of each Arrow batch of (path, content) rows.
+
+    Output goes out in frames of at most ``CHUNK_ROWS`` rows, so a large workbook is never held
+    decoded in memory as a whole.
+    """
     columns = (["path", "sheet", "row_number", "problem"] + [f"v{i}" for i in range(MAX_COLUMNS)]
                + [f"k{i}" for i in range(MAX_COLUMNS)])
+    rows: list[tuple] = []
     for pdf in batches:
-        rows: list[tuple] = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(decode_workbook(path, bytes(content), sheets))
+            for row in decode_workbook(path, bytes(content), sheets):
+                rows.append(row)
+                if len(rows) >= CHUNK_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+    if rows:
         yield pd.DataFrame(rows, columns=columns)

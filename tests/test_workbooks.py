@@ -135,10 +135,15 @@ def test_bad_files_are_rejected_whole(spark):
         ("no_gastos.xlsx", make_workbook(no_gastos)),
         ("bad_date.xlsx", make_workbook(bad_date)),
         ("thin.xlsx", make_workbook(thin)),
+        # Made-up bytes that are no zip package, and a zip cut short.
+        ("junk.xlsx", b"not a workbook at all"),
+        ("cut.xlsx", make_workbook(good_sheets())[:200]),
     ])
-    rejects = sorted(tuple(r) for r in land.rejects().collect())
+    rejects = sorted((tuple(r) for r in land.rejects().collect()), key=repr)
     assert rejects == [
         ("bad_date.xlsx", "bad_date", "Transacciones"),
+        ("cut.xlsx", "unreadable", None),
+        ("junk.xlsx", "unreadable", None),
         ("no_gastos.xlsx", "missing_sheet", "Gastos"),
         ("thin.xlsx", "missing_column", "Productos"),
     ]
@@ -147,7 +152,20 @@ def test_bad_files_are_rejected_whole(spark):
 
 
 def test_decoder_on_its_own():
-    rows = wb.xlsx.decode_workbook("x.xlsx", make_workbook(good_sheets()), wb.SHEETS)
+    rows = list(wb.xlsx.decode_workbook("x.xlsx", make_workbook(good_sheets()), wb.SHEETS))
     sheets = {r[1] for r in rows}
     assert sheets == {"Transacciones", "Clientes", "Productos", "Gastos"}
     assert all(r[3] is None for r in rows)
+
+
+def test_decoded_frames_are_bounded_and_lose_no_row(monkeypatch):
+    import pandas as pd
+    monkeypatch.setattr(wb.xlsx, "CHUNK_ROWS", 3)
+    book = make_workbook(good_sheets())
+    batches = [pd.DataFrame({"path": ["a.xlsx", "b.xlsx"], "content": [book, book]}),
+               pd.DataFrame({"path": ["c.xlsx"], "content": [book]})]
+    frames = list(wb.xlsx.decode_batches(iter(batches), wb.SHEETS))
+    one = list(wb.xlsx.decode_workbook("a.xlsx", book, wb.SHEETS))
+    assert all(len(f) <= 3 for f in frames)
+    assert sum(len(f) for f in frames) == 3 * len(one)
+    assert sorted(pd.concat(frames)["path"].unique()) == ["a.xlsx", "b.xlsx", "c.xlsx"]
