@@ -2,8 +2,9 @@
 
 Sales and expense rows arrive as files in two folders, one file per extract and source. Both
 folders are read as file streams taking one new file per trigger, so each micro-batch carries one
-extract of each. The batch's rows are added to the landed sources (one partition per batch id, so
-a repeated batch replaces instead of duplicating), and an incremental load of that workbook version
+extract of each. The batch's rows are added to the landed sources in one write (one partition per
+source and batch id, so a repeated batch replaces instead of duplicating; the newest extract number
+is observed on that same write), and an incremental load of that workbook version
 runs over all rows landed so far, with the customer and product snapshots of the same version.
 The load's number is derived from the batch id, and its progress marks make a batch repeated after
 a restart skip the writes it already finished.
@@ -11,7 +12,7 @@ a restart skip the writes it already finished.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,7 @@ from starwell.sources.bundle import SourceBundle, conform
 from starwell.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
-FACT = "_fact"
+FACT = "source"
 SALES_SCHEMA = T.StructType([T.StructField(c.name, c.dtype) for c in SALES.columns]
                             + [T.StructField("extract_no", T.IntegerType())])
 EXPENSES_SCHEMA = T.StructType([T.StructField(c.name, c.dtype) for c in EXPENSES.columns]
@@ -54,16 +55,17 @@ def start_incremental_stream(spark: SparkSession, wh: Warehouse, sales_in: str,
     sales = stream(SALES_SCHEMA, sales_in).withColumn(FACT, F.lit("sales"))
     expenses = stream(EXPENSES_SCHEMA, expenses_in).withColumn(FACT, F.lit("expenses"))
     arriving = sales.unionByName(expenses, allowMissingColumns=True)
-    sales_store, expense_store = f"{wh.root}/_sources/sales", f"{wh.root}/_sources/expenses"
+    store = f"{wh.root}/_arrivals"
+    sales_store, expense_store = f"{store}/{FACT}=sales", f"{store}/{FACT}=expenses"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch.agg(F.max("extract_no")).first()[0]
+        newest = Observation()
+        (batch.observe(newest, F.max("extract_no").alias("version"))
+         .withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(FACT, BATCH).parquet(store))
+        version = newest.get["version"]
         if version is None:
             return
-        for fact, store, schema in (("sales", sales_store, SALES_SCHEMA), ("expenses", expense_store, EXPENSES_SCHEMA)):
-            rows = batch.where(F.col(FACT) == fact).select(*schema.fieldNames())
-            (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store))
         bundle = SourceBundle(
             sales=conform(_landed(spark, sales_store, SALES_SCHEMA), SALES).where(F.col("extract_no") <= version),
             customers=conform(customers, CUSTOMERS).where(F.col("snapshot_no") == version),
