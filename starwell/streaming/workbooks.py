@@ -41,7 +41,8 @@ def start_workbook_landing(spark: SparkSession, incoming: str, destination: str,
     files = reader.load(incoming)
     if root is not None:
         prefix = root.rstrip("/") + "/"
-        files = files.withColumn("path", F.expr(f"substring(path, instr(path, '{prefix}') + {len(prefix)})"))
+        start = F.instr(F.col("path"), prefix) + F.lit(len(prefix))
+        files = files.withColumn("path", F.col("path").substr(start, F.length("path")))
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         cells = wb.decode(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
