@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from starwell.functions.dates import ISO_DATE_PATTERN, serial_to_timestamp
 from starwell.functions.text import missing_as_null
+from starwell.operators.lookups import fits_broadcast
 from starwell.schemas import MISSING_VALUE_TEXTS, SOURCES, DatasetSpec
 from starwell.sources import xlsx
 
@@ -110,6 +111,10 @@ class Landing:
     def sheet(self, spec: DatasetSpec) -> DataFrame:
         """Typed rows of one sheet from the accepted files: path, row_number and the engine columns."""
         rejected = self.rejects().select("path").distinct()
+        # One row per rejected file: counted, and broadcast when that fits, so the decoded rows
+        # need no shuffle by path; beyond the budget the anti-join shuffles both sides.
+        if fits_broadcast(rejected, rejected.count()):
+            rejected = F.broadcast(rejected)
         rows = self.cells.where((F.col("sheet") == spec.sheet) & F.col("problem").isNull())
         typed = rows.select(
             "path", "row_number",
