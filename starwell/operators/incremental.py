@@ -14,11 +14,13 @@ def high_water_mark(fact: DataFrame, calendar: DataFrame, alias: str = "mark") -
     """One row: the latest calendar_date among facts whose date_key is a calendar key; NULL if none.
 
     It is the latest date, not the largest key, and facts with a NULL or unknown key never count.
-    Only ``date_key`` is read from the fact; the bounded calendar is broadcast.
+    Only ``date_key`` is read from the fact, and it is reduced to its distinct values map-side
+    (at most one row per day and task) before it meets the calendar, so neither side of the join
+    grows with the facts and no size has to be assumed for a broadcast.
     """
+    days = fact.select("date_key").where(F.col("date_key").isNotNull()).distinct()
     return (
-        fact.select("date_key")
-        .join(F.broadcast(calendar.select("date_key", "calendar_date")), "date_key", "inner")
+        days.join(calendar.select("date_key", "calendar_date"), "date_key", "inner")
         .agg(F.max("calendar_date").alias(alias))
     )
 
