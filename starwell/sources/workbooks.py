@@ -125,7 +125,12 @@ class Landing:
 
 
 def ingest_workbooks(files: DataFrame, na_values=MISSING_VALUE_TEXTS) -> Landing:
-    """Decode a binary-file listing of workbooks; see ``Landing`` for the typed sheets and rejects."""
+    """Decode a binary-file listing of workbooks; see ``Landing`` for the typed sheets and rejects.
+
+    The batches handed to the decoder are bounded in bytes by Spark's
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MiB by default); ``land`` also bounds how
+    many files share a batch and keeps the decoded cells, so they are decoded only once.
+    """
     return Landing(decode(files), tuple(na_values))
 
 
