@@ -1,11 +1,12 @@
-"""Report jobs over the warehouse of a full load of the latest workbook version."""
+"""Report jobs over the warehouse of a full load of the latest workbook version, or of the replay
+of all versions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwell.jobs.common import LATEST_VERSION, fully_loaded
-from starwell.jobs.sqltext import with_version
+from starwell.jobs.common import LATEST_VERSION, fully_loaded, replayed
+from starwell.jobs.sqltext import with_replay, with_version
 from starwell.plans import reports
 from starwell.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES
 from starwell.sources import snapshots
@@ -51,3 +52,21 @@ FROM fact_sales f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
 LEFT JOIN dim_product p ON f.product_id = p.product_id
 GROUP BY c.segment, p.category
 """)
+
+
+def region_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and profit per customer region and month of the replayed warehouse."""
+    wh, history = replayed(spark, tables_dir, "regions")
+    last = history[max(history)]
+    return reports.region_monthly_revenue(wh.read(FACT_SALES), wh.read(DIM_CUSTOMER),
+                                          snapshots.calendar_days(spark, tables_dir), last[DIM_CUSTOMER].row_count)
+
+
+REGION_MONTHLY_REVENUE_SQL = with_replay("""
+SELECT c.region, CAST(date_trunc('month', k.calendar_date) AS DATE) AS month, COUNT(*) AS sales_rows,
+       CAST(SUM(f.gross_revenue) AS DECIMAL(38,4)) AS revenue, CAST(SUM(f.total_cost) AS DECIMAL(38,4)) AS cost,
+       CAST(SUM(f.profit) AS DECIMAL(38,4)) AS profit
+FROM w_fact_sales_s6 f JOIN calendar_days k ON f.date_key = k.date_key
+LEFT JOIN w_dim_customer_s6 c ON f.customer_id = c.customer_id
+GROUP BY 1, 2
+""")

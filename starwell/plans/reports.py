@@ -1,7 +1,8 @@
-"""Business reports over the star: results per month, and revenue per segment and category.
+"""Business reports over the star: results per month, revenue per segment and category, and
+revenue per customer region and month.
 
-Facts are aggregated before any join (per day, or per customer and product), so only one row per
-group meets a dimension and a customer or product holding a large share of the sales is reduced
+Facts are aggregated before any join (per day, per customer and product, or per customer and
+day), so only one row per group meets a dimension and a customer or product holding a large share of the sales is reduced
 map-side first.
 """
 
@@ -63,3 +64,30 @@ def segment_category_revenue(sales: DataFrame, customers: DataFrame, products: D
         F.sum("rev").cast(TOTAL).alias("revenue"),
         F.sum("prof").cast(TOTAL).alias("profit"),
     )
+
+
+def region_monthly_revenue(sales: DataFrame, customers: DataFrame, calendar: DataFrame,
+                           customer_rows: int | None = None, calendar_rows: int | None = None) -> DataFrame:
+    """Sales rows, revenue, cost and profit per customer region and calendar month.
+
+    Regions are the customers' current ones, since a Type 1 upsert keeps no history. Facts whose
+    customer has no dimension row are kept under a NULL region; facts without a calendar key cannot
+    be dated and are left out. Facts are reduced per customer and day, then per region and day,
+    before the calendar is joined and the days are rolled up to months.
+    """
+    cal = calendar.select("date_key", "calendar_date")
+    if calendar_rows is None:
+        calendar_rows = cal.count()
+    per_customer_day = sales.where(F.col("date_key").isNotNull()).groupBy("customer_id", "date_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("gross_revenue").alias("rev"),
+        F.sum("total_cost").alias("cst"), F.sum("profit").alias("prof"))
+    with_region = lookup(per_customer_day, customers, "customer_id", ["region"], customer_rows, "left")
+    per_region_day = with_region.groupBy("region", "date_key").agg(
+        F.sum("n").alias("n"), F.sum("rev").alias("rev"), F.sum("cst").alias("cst"), F.sum("prof").alias("prof"))
+    dated = lookup(per_region_day, cal, "date_key", ["calendar_date"], calendar_rows, "inner")
+    return dated.groupBy("region", F.trunc("calendar_date", "month").alias("month")).agg(
+        F.sum("n").cast("long").alias("sales_rows"),
+        F.sum("rev").cast(TOTAL).alias("revenue"),
+        F.sum("cst").cast(TOTAL).alias("cost"),
+        F.sum("prof").cast(TOTAL).alias("profit"),
+    )
