@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starwell.operators import dimensions
+from starwell.operators.incremental import high_water_mark
 from starwell.operators.lookups import hot_keys, lookup, skew_aware_join
 from starwell.plans import loads
 from starwell.schemas import FACT_SALES, WAREHOUSE_TABLES
@@ -112,3 +113,18 @@ def test_full_load_to_a_day_plus_an_increment_equals_a_full_load(spark, day):
     assert _bag(split, FACT_SALES) == _bag(whole, FACT_SALES)
     assert sum((r.gross_revenue for r in split.read(FACT_SALES).collect()), Decimal(0)) == sum(
         (r.gross_revenue for r in whole.read(FACT_SALES).collect()), Decimal(0))
+
+
+fact_keys = st.lists(st.one_of(st.none(), st.integers(0, 12)), max_size=25)
+
+
+@SETTINGS
+@given(keys=fact_keys)
+def test_mark_matches_python(spark, keys):
+    # Keys 0..9 are calendar days whose order is the reverse of their keys; 10..12 are unknown.
+    base = dt.date(2024, 1, 1)
+    days = {k: base + dt.timedelta(days=9 - k) for k in range(10)}
+    cal = spark.createDataFrame(list(days.items()), "date_key int, calendar_date date")
+    fact = spark.createDataFrame([(k,) for k in keys], "date_key int")
+    known = [days[k] for k in keys if k in days]
+    assert high_water_mark(fact, cal).first()["mark"] == (max(known) if known else None)
