@@ -52,7 +52,8 @@ def decode(files: DataFrame) -> DataFrame:
     def run(batches):
         return xlsx.decode_batches(batches, sheets)
 
-    return files.select("path", "content").mapInPandas(run, DECODED_SCHEMA)
+    # A listing can be one partition; workbooks are dealt out so that they are decoded in parallel.
+    return files.select("path", "content").repartition("path").mapInPandas(run, DECODED_SCHEMA)
 
 
 def _is_missing(v, k, tokens):
@@ -66,17 +67,18 @@ def _typed(v, k, dtype: T.DataType, tokens):
     if name in ("timestamp_ntz", "date"):
         ts = (F.when(missing, F.lit(None).cast("timestamp_ntz"))
               .when(k == "n", serial_to_timestamp(v))
-              .when(v.rlike(ISO_DATE_PATTERN), F.to_date(v).cast("timestamp_ntz")))
+              .when(v.rlike(ISO_DATE_PATTERN), F.try_to_date(v).cast("timestamp_ntz")))
         return F.to_date(ts) if name == "date" else ts
     if name == "string":
         return missing_as_null(v, tokens) if tokens else v
-    # Numbers go through an exact decimal: a decimal column is then rounded half away from zero,
-    # an integer column keeps the whole part. Text that is no number reads as NULL.
-    return F.when(~missing, v.try_cast(T.DecimalType(38, 10)).cast(dtype))
+    # A decimal column is rounded once, half away from zero; an integer column keeps the whole part.
+    # Text that is no number, and a number that the column cannot hold, read as NULL.
+    exact = v if isinstance(dtype, T.DecimalType) else v.try_cast(T.DecimalType(38, 18))
+    return F.when(~missing, exact.try_cast(dtype))
 
 
 def _bad_date(v, k, tokens):
-    return (~_is_missing(v, k, tokens)) & (k != "n") & ~v.rlike(ISO_DATE_PATTERN)
+    return (~_is_missing(v, k, tokens)) & (k != "n") & ~(v.rlike(ISO_DATE_PATTERN) & F.try_to_date(v).isNotNull())
 
 
 @dataclass(frozen=True)

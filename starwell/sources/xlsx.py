@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -26,13 +27,11 @@ _REF = re.compile(r"([A-Z]+)(\d+)")
 
 # -- the per-file decoder (runs on executors) --------------------------------------------------
 
-def _column_index(ref: str) -> tuple[int, int]:
-    m = _REF.match(ref)
-    letters, row = m.group(1), int(m.group(2))
+def _column_index(ref: str) -> int:
     idx = 0
-    for ch in letters:
+    for ch in _REF.match(ref).group(1):
         idx = idx * 26 + (ord(ch) - 64)
-    return idx - 1, row
+    return idx - 1
 
 
 def _sheet_targets(z: zipfile.ZipFile) -> dict[str, str]:
@@ -73,18 +72,21 @@ def _cell_value(c, shared: list[str]) -> tuple[str | None, str]:
 
 def _sheet_rows(stream, shared: list[str]) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
     """(sheet row number, {column index: (text, kind)}) for each row that has at least one value."""
+    number = 0
     for _, el in ET.iterparse(stream, events=("end",)):
         if el.tag != f"{_MAIN}row":
             continue
-        cells = {}
+        # The positions of rows and cells are optional; without one, each follows the one before it.
+        number = int(el.get("r") or number + 1)
+        cells, col = {}, -1
         for c in el.iter(f"{_MAIN}c"):
+            col = _column_index(c.get("r")) if c.get("r") else col + 1
             text, kind = _cell_value(c, shared)
             if text is None:
                 continue
-            col, _ = _column_index(c.get("r"))
             cells[col] = (text, kind)
         if cells:
-            yield int(el.get("r")), cells
+            yield number, cells
         el.clear()
 
 
@@ -99,7 +101,8 @@ def decode_workbook(path: str, content: bytes, sheets) -> Iterator[tuple]:
     pad = [None] * MAX_COLUMNS
     try:
         yield from _workbook_rows(path, content, sheets, pad)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, AttributeError, IndexError):
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError, ValueError, TypeError, AttributeError,
+            IndexError, NotImplementedError, RuntimeError):
         yield (path, None, None, UNREADABLE, *pad, *pad)
 
 
@@ -112,21 +115,17 @@ def _workbook_rows(path: str, content: bytes, sheets, pad: list) -> Iterator[tup
             yield (path, sheet, None, MISSING_SHEET, *pad, *pad)
             continue
         positions: dict[str, int] = {}
-        rows = _sheet_rows(z.open(targets[sheet]), shared)
-        for number, cells in rows:
-            if not positions:
+        for number, cells in _sheet_rows(z.open(targets[sheet]), shared):
+            if number == 1:
                 positions = {text: col for col, (text, _) in cells.items() if text in headers}
-                if any(h not in positions for h in headers):
-                    yield (path, sheet, None, MISSING_COLUMN, *pad, *pad)
-                    break
                 continue
-            values = [cells.get(positions[h], (None, None)) for h in headers]
+            # Rows are read even if a column is missing, so that other faults are found as well.
+            values = [cells.get(positions.get(h), (None, None)) for h in headers]
             texts = [v[0] for v in values] + [None] * (MAX_COLUMNS - len(values))
             kinds = [v[1] for v in values] + [None] * (MAX_COLUMNS - len(values))
             yield (path, sheet, number, None, *texts, *kinds)
-        else:
-            if not positions:
-                yield (path, sheet, None, MISSING_COLUMN, *pad, *pad)
+        if any(h not in positions for h in headers):
+            yield (path, sheet, None, MISSING_COLUMN, *pad, *pad)
 
 
 def decode_batches(batches: Iterator[pd.DataFrame], sheets) -> Iterator[pd.DataFrame]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 import zipfile
 from decimal import Decimal
 from xml.sax.saxutils import escape
@@ -169,3 +170,26 @@ def test_decoded_frames_are_bounded_and_lose_no_row(monkeypatch):
     assert all(len(f) <= 3 for f in frames)
     assert sum(len(f) for f in frames) == 3 * len(one)
     assert sorted(pd.concat(frames)["path"].unique()) == ["a.xlsx", "b.xlsx", "c.xlsx"]
+
+
+def test_odd_workbooks_do_not_stop_the_others(spark):
+    late_header, both, no_day, large = (good_sheets() for _ in range(4))
+    late_header["Gastos"] = [[None], *late_header["Gastos"]]
+    both["Gastos"] = [["ID_Gasto", "Fecha"], [7, "05/03/2025"]]
+    no_day["Clientes"] = [*no_day["Clientes"], [3, "Eva", "Retail", "Sur", "2024-02-30"]]
+    large["Transacciones"] = [HEADERS["Transacciones"], [45296, 1, 10, 99999999999, "2.00004999999999", "paid"]]
+    packed = make_workbook(good_sheets())
+    unplaced = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(packed)) as old, zipfile.ZipFile(unplaced, "w") as new:
+        for name in old.namelist():  # the same workbook without the optional positions of rows and cells
+            new.writestr(name, re.sub(rb'(<(?:c|row)) r="[A-Z]*\d+"', rb"\1", old.read(name)))
+    land = _landing(spark, [
+        ("good.xlsx", packed), ("late_header.xlsx", make_workbook(late_header)), ("both.xlsx", make_workbook(both)),
+        ("no_day.xlsx", make_workbook(no_day)), ("large.xlsx", make_workbook(large)), ("unplaced.xlsx", unplaced.getvalue())])
+    assert {tuple(r) for r in land.rejects().collect()} == {
+        ("late_header.xlsx", "missing_column", "Gastos"), ("both.xlsx", "missing_column", "Gastos"),
+        ("both.xlsx", "bad_date", "Gastos"), ("no_day.xlsx", "bad_date", "Clientes")}
+    sales = land.sheet(SALES).collect()
+    assert sum(r.path == "good.xlsx" for r in sales) == 4 and sum(r.path == "unplaced.xlsx" for r in sales) >= 4
+    big = next(r for r in sales if r.path == "large.xlsx")
+    assert (big.quantity, big.unit_price) == (None, D("2.0000"))
