@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwell.jobs.common import LATEST_VERSION, fresh_warehouse, fully_loaded
+from starwell.jobs.common import LATEST_VERSION, fresh_warehouse, fully_loaded, partly_loaded
 from starwell.jobs.sqltext import with_version
 from starwell.plans import exports as plan
 from starwell.plans import loads as load_plan
-from starwell.schemas import SOURCES
+from starwell.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_EXPENSES, SOURCES
 from starwell.session import new_run_folder
 from starwell.sources import bundle as src
 from starwell.sources import snapshots
@@ -37,7 +37,7 @@ FROM fact_sales f JOIN calendar_days c ON f.date_key = c.date_key JOIN dim_produ
 
 def export_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole customer dimension under the sheet's headers (accents dropped)."""
-    wh, _ = _loaded(spark, tables_dir, "export-customers")
+    wh = partly_loaded(spark, tables_dir, V, "export-customers", (DIM_CUSTOMER,))
     return plan.export_customers(wh, plain=True)
 
 
@@ -49,7 +49,7 @@ SELECT customer_id AS ID_Cliente, name AS Nombre, segment AS Segmento, region AS
 
 def export_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole product dimension under the sheet's headers (accents dropped)."""
-    wh, _ = _loaded(spark, tables_dir, "export-products")
+    wh = partly_loaded(spark, tables_dir, V, "export-products", (DIM_PRODUCT,))
     return plan.export_products(wh, plain=True)
 
 
@@ -61,8 +61,8 @@ SELECT product_id AS ID_Producto, category AS Categoria, subcategory AS Subcateg
 
 def export_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expense facts with a calendar key, dated by the calendar, under the sheet's headers."""
-    wh, cal = _loaded(spark, tables_dir, "export-expenses")
-    return plan.export_expenses(wh, cal, plain=True)
+    wh = partly_loaded(spark, tables_dir, V, "export-expenses", (FACT_EXPENSES,))
+    return plan.export_expenses(wh, snapshots.calendar_days(spark, tables_dir), plain=True)
 
 
 EXPORT_EXPENSES_SQL = with_version(V, """

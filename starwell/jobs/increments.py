@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwell.jobs.common import fresh_warehouse, fully_loaded, replayed
+from starwell.jobs.common import fresh_warehouse, fully_loaded, partly_loaded, replayed
 from starwell.jobs.sqltext import with_replay, with_versions
 from starwell.operators import dimensions
 from starwell.operators.incremental import newer_than
@@ -105,7 +105,7 @@ def _latest(spark: SparkSession, tables_dir: str, spec, key: str):
 
 def update_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The version-1 customer dimension with every id found among clean version-2 rows replaced."""
-    wh = _after_base(spark, tables_dir, "update-matched")
+    wh = partly_loaded(spark, tables_dir, BASE, "update-matched", (DIM_CUSTOMER,))
     latest = _latest(spark, tables_dir, CUSTOMERS, "customer_id")
     return dimensions.update_matched(wh.read(DIM_CUSTOMER), latest, "customer_id", CUSTOMERS.names)
 
@@ -122,7 +122,7 @@ FROM dim_customer_1 t LEFT JOIN latest_c s ON t.customer_id = s.customer_id
 
 def insert_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean version-2 customers (last row per id) whose id is not yet in the version-1 dimension."""
-    wh = _after_base(spark, tables_dir, "insert-unmatched")
+    wh = partly_loaded(spark, tables_dir, BASE, "insert-unmatched", (DIM_CUSTOMER,))
     latest = _latest(spark, tables_dir, CUSTOMERS, "customer_id")
     return dimensions.insert_unmatched(wh.read(DIM_CUSTOMER), latest, "customer_id", CUSTOMERS.names)
 
@@ -133,7 +133,7 @@ SELECT s.* FROM latest_c s WHERE NOT EXISTS (SELECT 1 FROM dim_customer_1 t WHER
 
 
 def _upserted(spark: SparkSession, tables_dir: str, name: str, label: str) -> DataFrame:
-    wh = _after_base(spark, tables_dir, label)
+    wh = partly_loaded(spark, tables_dir, BASE, label, (name,))
     b = _next_bundle(spark, tables_dir)
     clean = tf.not_null_all(b.customers if name == DIM_CUSTOMER else b.products)
     cols = CUSTOMERS.names if name == DIM_CUSTOMER else PRODUCTS.names

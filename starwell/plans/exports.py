@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starwell.functions.measures import list_price
 from starwell.operators.lookups import lookup
 from starwell.schemas import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, EXPENSES, FACT_EXPENSES, FACT_SALES, PRODUCTS, SALES
+from starwell.sources.bundle import CSV_TEXT
 from starwell.sources.warehouse import Warehouse
 
 
@@ -125,7 +126,7 @@ def write_bundle(wh: Warehouse, datasets: dict[str, DataFrame], destination: str
             path = f"{destination.rstrip('/')}/{sheet}"
             if fmt == "csv":
                 (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                 .option("ignoreTrailingWhiteSpace", False).option("nullValue", "")
+                 .option("ignoreTrailingWhiteSpace", False).option("nullValue", "").options(**CSV_TEXT)
                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
             else:
                 w.parquet(path)

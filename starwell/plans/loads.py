@@ -136,7 +136,7 @@ def _add(a: Decimal | None, b: Decimal | None) -> Decimal | None:
     return a + b
 
 
-def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+def run_together(tasks: dict[str, Callable[[], object]], in_turn: bool = False) -> dict[str, object]:
     """Run independent table writes as concurrent Spark jobs from driver threads.
 
     Each write records its own progress, so a failure of one leaves the others finished; the first
@@ -191,9 +191,8 @@ def fact_marks(wh: Warehouse, calendar: DataFrame, before_load: int | None = Non
 
 
 def next_load_id(wh: Warehouse) -> int:
-    """One more than the highest load number recorded in the warehouse's progress marks."""
-    ids = [int(n.split("=", 1)[1]) for n in wh.subfolders(f"{wh.root}/_progress") if n.startswith("load=")]
-    return max(ids, default=0) + 1
+    """One more than the highest load number that the warehouse's marks name."""
+    return max([*wh.progress_loads(), *wh.full_loads("begun")], default=0) + 1
 
 
 def table_totals(wh: Warehouse, before_load: int | None = None) -> dict[str, TableResult]:
@@ -220,9 +219,8 @@ def table_totals(wh: Warehouse, before_load: int | None = None) -> dict[str, Tab
 
 def load_dimension(wh: Warehouse, name: str, clean: DataFrame, load_id: int = 1, generation: str = "",
                    on_write: WriteHook | None = None) -> TableResult:
-    """Replace a dimension with the clean rows of the source, five columns, values unchanged."""
-    m = wh.replace(name, clean.select(*DIM_COLUMNS_BY_TABLE[name]), load_id=load_id, stage=False,
-                   metrics={"rows": F.count(F.lit(1))})
+    """Write the clean rows of the source, five columns, values unchanged, as a dimension's newest snapshot."""
+    m = wh.append(name, clean.select(*DIM_COLUMNS_BY_TABLE[name]), load_id, metrics={"rows": F.count(F.lit(1))})
     res = TableResult(name, m["rows"], added_rows=m["rows"], new_rows=m["rows"],
                       changes={INSERTED: m["rows"]}, generation=generation)
     wh.mark_done(load_id, name, res.to_json())
@@ -234,7 +232,7 @@ def load_dimension(wh: Warehouse, name: str, clean: DataFrame, load_id: int = 1,
 def load_facts(wh: Warehouse, name: str, clean: DataFrame, calendar: DataFrame, calendar_rows: int | None,
                day_col: str, load_id: int = 1, generation: str = "",
                on_write: WriteHook | None = None) -> TableResult:
-    """Replace a fact table with one row per clean source row, keyed to the calendar by its day.
+    """Write one fact row per clean source row, keyed to the calendar by its day, as load ``load_id``.
 
     A day missing from the calendar gives a NULL date key and the row is kept.
     """
@@ -243,7 +241,7 @@ def load_facts(wh: Warehouse, name: str, clean: DataFrame, calendar: DataFrame,
     metrics = _sales_metrics(day_col) if is_sales else _expense_metrics(day_col)
     out, obs = Warehouse.observed(keyed, metrics)
     cols = FACT_SALES_COLUMNS if is_sales else FACT_EXPENSES_COLUMNS
-    m = _replace_observed(wh, name, out.select(*cols), obs, load_id)
+    m = _append_observed(wh, name, out.select(*cols), obs, load_id)
     res = TableResult(name, m["rows"], m.get("revenue"), m.get("cost"), m.get("profit"), m.get("amount"),
                       added_rows=m["rows"], mark_after=_as_date(m.get("last_day")), new_rows=m["rows"],
                       generation=generation)
@@ -253,30 +251,34 @@ def load_facts(wh: Warehouse, name: str, clean: DataFrame, calendar: DataFrame,
     return res
 
 
-def full_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, load_id: int = 1,
+def full_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, load_id: int | None = None,
               normalize: bool = True, on_write: WriteHook | None = None) -> dict[str, TableResult]:
     """Rebuild both dimensions and both facts from one workbook; the calendar is left alone.
 
     All sources are read and every key checked before the first write: a repeated product id (even
     unused), a repeated clean customer id or a repeated calendar date fails the load and leaves the
-    warehouse as it was. Repeated sales stay, customer ids are not checked against the dimension
+    warehouse as it was. So does any failure while writing: the tables are written beside the old ones,
+    and readers switch to all four at once when they are complete. Repeated sales stay, customer ids are not checked against the dimension
     and status is never filtered. Dimensions are written before facts.
     """
+    load_id = next_load_id(wh) if load_id is None else load_id
     counts = require_unique(load_checks(bundle, calendar, full=True))
     t = transform_sources(bundle, counts["products"], check=False, normalize=normalize)
     generation = uuid.uuid4().hex
+    wh.begin_full(load_id)
     sale_day = "sale_day" if normalize else "sale_date"
     exp_day = "expense_day" if normalize else "expense_date"
     results = run_together({
         DIM_CUSTOMER: lambda: load_dimension(wh, DIM_CUSTOMER, t.customers, load_id, generation, on_write),
         DIM_PRODUCT: lambda: load_dimension(wh, DIM_PRODUCT, t.products, load_id, generation, on_write),
-    })
+    }, in_turn=on_write is not None)
     results.update(run_together({
         FACT_SALES: lambda: load_facts(wh, FACT_SALES, t.sales, calendar, counts["calendar"], sale_day, load_id,
                                        generation, on_write),
         FACT_EXPENSES: lambda: load_facts(wh, FACT_EXPENSES, t.expenses, calendar, counts["calendar"], exp_day,
                                           load_id, generation, on_write),
-    }))
+    }, in_turn=on_write is not None))
+    wh.finish_full(load_id)
     return {t_: results[t_] for t_ in WAREHOUSE_TABLES}
 
 
@@ -288,11 +290,6 @@ def _as_date(v) -> dt.date | None:
     return v
 
 
-def _replace_observed(wh: Warehouse, name: str, df: DataFrame, obs, load_id: int) -> dict:
-    wh.replace(name, df, load_id=load_id, stage=False)
-    return obs.get
-
-
 def _append_observed(wh: Warehouse, name: str, df: DataFrame, obs, load_id: int) -> dict:
     wh.append(name, df, load_id)
     return obs.get
@@ -412,11 +409,11 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
                for name, clean, spec in ((DIM_CUSTOMER, t.customers, CUSTOMERS), (DIM_PRODUCT, t.products, PRODUCTS))
                if name not in done},
             **{f"probe:{name}": probe(name) for name in facts},
-        })
+        }, in_turn=on_write is not None)
         results.update({k: v for k, v in first.items() if not k.startswith("probe:")})
         results.update(run_together({
             name: write_fact(name, *first[f"probe:{name}"]) for name in facts
-        }))
+        }, in_turn=on_write is not None))
     finally:
         for df in cached:
             df.unpersist()
@@ -443,6 +440,8 @@ def upsert_dimension(wh: Warehouse, name: str, clean: DataFrame, columns: Sequen
 def previous_results(wh: Warehouse, load_id: int, generation: str = "") -> dict[str, TableResult] | None:
     """The recorded results of the latest finished load before ``load_id``, if any (no scan)."""
     for earlier in range(load_id - 1, 0, -1):
+        if wh.is_open(earlier):
+            continue
         done = {k: TableResult.from_json(v) for k, v in wh.done(earlier).items()}
         if all(t in done for t in WAREHOUSE_TABLES):
             if generation and any(done[t].generation != generation for t in WAREHOUSE_TABLES):
@@ -467,6 +466,7 @@ def replay(spark: SparkSession, wh: Warehouse, tables_dir: str, versions: Sequen
     done = {k: TableResult.from_json(v) for k, v in wh.done(first).items()}
     gens = {v.generation for v in done.values()}
     if all(t in done for t in WAREHOUSE_TABLES) and len(gens) == 1:
+        wh.finish_full(first)
         out[first] = {t: done[t] for t in WAREHOUSE_TABLES}
     else:
         out[first] = full_load(wh, snapshots.workbook_version(spark, tables_dir, first), calendar,

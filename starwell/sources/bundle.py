@@ -52,6 +52,11 @@ def conform(df: DataFrame, spec: DatasetSpec, dataset_label: str | None = None)
     return df.select(*cols)
 
 
+# A quoted field may hold line breaks, and a quote inside it is doubled; a backslash is an ordinary
+# character. The writer and the reader must agree on this.
+CSV_TEXT = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n"}
+
+
 def _read_one(spark: SparkSession, path: str, fmt: str, na_values) -> DataFrame:
     if fmt == "parquet":
         return read_parquet(spark, path)
@@ -60,7 +65,7 @@ def _read_one(spark: SparkSession, path: str, fmt: str, na_values) -> DataFrame:
         raw = (
             spark.read.option("header", True).option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("enforceSchema", False).csv(path)
+            .option("enforceSchema", False).options(**CSV_TEXT).csv(path)
         )
         return raw.select(*[missing_as_null(F.col(f"`{c}`"), na_values).alias(c) for c in raw.columns])
     raise ValueError(f"unsupported source format {fmt!r}")

@@ -9,10 +9,13 @@ Layout below the warehouse root::
                                          facts: one partition per load that appended rows
     _staging/<table>/<token>/            staged rewrites of other tables, removed once copied
     _progress/load=<n>/<table>.json      one mark per finished table write of load n
+    _full/<n>.begun, _full/<n>.done      marks of full loads
 
 Load n writes exactly partition ``load_id=n`` (dynamic partition overwrite) and reads only older
 partitions, so repeating a load's write after a stop neither adds its rows twice nor reads its own
-output. A full load replaces the whole table. A rewrite of any other table whose input reads the
+output. A full load writes its tables beside the old ones. Once all are complete it is marked done, and
+from then on readers see only its rows and those of later loads; until then they see none of it.
+``remove_replaced`` frees the space of what readers no longer see. A rewrite of any other table whose input reads the
 table itself is staged first, because Spark removes the old files before it reads them.
 """
 
@@ -21,7 +24,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +94,58 @@ class Warehouse:
                 out.append(int(n.split("=", 1)[1]))
         return sorted(out)
 
+    def full_loads(self, state: str) -> set[int]:
+        """The full loads marked ``begun`` or ``done``."""
+        if not self.exists(f"{self.root}/_full"):
+            return set()
+        fs, p = self._fs_path(f"{self.root}/_full")
+        names = [status.getPath().getName() for status in fs.listStatus(p)]
+        return {int(n.split(".")[0]) for n in names if n.endswith(f".{state}")}
+
+    def begin_full(self, load_id: int) -> None:
+        """Hide load ``load_id`` from readers until ``finish_full``."""
+        self._write_file(f"{self.root}/_full/{load_id}.begun", "")
+
+    def finish_full(self, load_id: int) -> None:
+        """Let load ``load_id`` take the place of all earlier loads."""
+        self._write_file(f"{self.root}/_full/{load_id}.done", "")
+
+    def is_open(self, load_id: int) -> bool:
+        """Whether ``load_id`` is a full load that has begun and not finished."""
+        return load_id in self.full_loads("begun") - self.full_loads("done")
+
+    def visible_loads(self, name: str) -> list[int]:
+        """The loads of a warehouse table that readers see."""
+        begun, done = self.full_loads("begun"), self.full_loads("done")
+        return [i for i in self.load_ids(name) if i >= max(done, default=i) and i not in begun - done]
+
+    def remove_replaced(self, load_ids_in_use: Collection[int] = ()) -> list[str]:
+        """Remove the partitions that no reader sees any more; returns their paths.
+
+        These are dimension snapshots and facts that a later load has replaced. Snapshots stay while an
+        unfinished load may read them: one of ``load_ids_in_use``, or any with some but not all tables
+        marked as written. Only partitions that this object has written are removed.
+        """
+        waiting = [i for i in self.progress_loads() if not {*DIMENSIONS, *FACTS} <= self.done(i).keys()]
+        oldest = min([*waiting, *load_ids_in_use], default=None)
+        removed = []
+        for name in (*DIMENSIONS, *FACTS):
+            seen = self.visible_loads(name)
+            keep = set(seen[-1:] if name in DIMENSIONS else seen)
+            if oldest is not None:
+                keep |= {i for i in self.load_ids(name) if i >= oldest}
+                keep |= set([i for i in seen if i < oldest][-1:])
+            for i in set(self.load_ids(name)) - keep:
+                path = f"{self.path(name)}/{LOAD_ID}={i}"
+                if path in self._made:
+                    self._remove_own(path)
+                    removed.append(path)
+        return sorted(removed)
+
+    def progress_loads(self) -> list[int]:
+        """The loads with a mark of at least one finished table write."""
+        return [int(n.split("=", 1)[1]) for n in self.subfolders(f"{self.root}/_progress") if n.startswith("load=")]
+
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
 
@@ -101,7 +156,7 @@ class Warehouse:
         only loads numbered below it are seen, which is the table as it was before that load.
         """
         if name in DIMENSIONS:
-            ids = [i for i in self.load_ids(name) if before_load is None or i < before_load]
+            ids = [i for i in self.visible_loads(name) if before_load is None or i < before_load]
             if not ids:
                 return self._empty(name)
             return (self.spark.read.schema(TABLE_SCHEMAS[name])
@@ -119,10 +174,12 @@ class Warehouse:
         The schema is the table's declared one, so no job runs to infer it.
         """
         schema = T.StructType(TABLE_SCHEMAS[name].fields + [T.StructField(LOAD_ID, T.IntegerType())])
-        if not self.load_ids(name):
+        loads = self.visible_loads(name)
+        if not loads:
             return self._empty(name).withColumn(LOAD_ID, F.lit(None).cast("int"))
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            folders = [f"{self.path(name)}/{LOAD_ID}={i}" for i in loads]
+            return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return self._empty(name).withColumn(LOAD_ID, F.lit(None).cast("int"))
@@ -197,6 +254,7 @@ class Warehouse:
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_ID).parquet(self.path(name))
         )
+        self._made.append(f"{self.path(name)}/{LOAD_ID}={load_id}")
         return obs.get if obs else {}
 
     def append_rows(self, name: str, df: DataFrame) -> None:
@@ -206,12 +264,22 @@ class Warehouse:
     # -- progress marks ------------------------------------------------------------------------
     def mark_done(self, load_id: int, table: str, info: Mapping) -> None:
         """Record that the write of ``table`` for load ``load_id`` finished, with its summary."""
-        fs, p = self._fs_path(f"{self.root}/_progress/load={load_id}/{table}.json")
-        stream = fs.create(p, True)
+        self._write_file(f"{self.root}/_progress/load={load_id}/{table}.json", json.dumps(dict(info), default=str))
+
+    def _write_file(self, path: str, text: str) -> None:
+        """Write a small file under another name and then rename it, so that it is never seen half-written."""
+        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
+        fs, target = self._fs_path(path)
+        draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}.draft")
+        stream = fs.create(draft, True)
         try:
-            stream.write(json.dumps(dict(info), default=str).encode("utf-8"))
+            stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+        options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), options)
 
     def done(self, load_id: int) -> dict[str, dict]:
         """The finished table writes of load ``load_id``: table -> recorded summary."""

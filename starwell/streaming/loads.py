@@ -1,18 +1,18 @@
-"""Keep the warehouse current from streams of sales and expense rows, one load per micro-batch.
+"""Keep the warehouse current from sales and expense extracts that arrive as files.
 
-Sales and expense rows arrive as files in two folders, one file per extract and source. Both
-folders are read as file streams taking one new file per trigger, so each micro-batch carries one
-extract of each. The batch's rows are added to the landed sources in one write (one partition per
-source and batch id, so a repeated batch replaces instead of duplicating; the newest extract number
-is observed on that same write), and an incremental load of that workbook version
-runs over all rows landed so far, with the customer and product snapshots of the same version.
-The load's number is derived from the batch id, and its progress marks make a batch repeated after
-a restart skip the writes it already finished.
+The rows of an extract may come in any number of files, in a sales and an expense folder. When all of
+them are there, the sender announces the extract: it adds a small Parquet file with the column extract_no
+to a third folder, which is what the stream reads. Announced extracts are applied in the order of their
+numbers, each as an incremental load of that workbook version: all rows up to the extract, and the
+customer and product snapshots of the same version. So an extract is never applied in pieces.
+
+The extract's number is the load's number, and the load's progress marks make a batch that is repeated
+after a restart skip the writes it had already finished.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,59 +22,44 @@ from starwell.schemas import CUSTOMERS, EXPENSES, PRODUCTS, SALES
 from starwell.sources.bundle import SourceBundle, conform
 from starwell.sources.warehouse import Warehouse
 
-BATCH = "batch_id"
-FACT = "source"
-SALES_SCHEMA = T.StructType([T.StructField(c.name, c.dtype) for c in SALES.columns]
-                            + [T.StructField("extract_no", T.IntegerType())])
-EXPENSES_SCHEMA = T.StructType([T.StructField(c.name, c.dtype) for c in EXPENSES.columns]
-                               + [T.StructField("extract_no", T.IntegerType())])
+EXTRACT = "extract_no"
 
 
-def _landed(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def _arrived(spark: SparkSession, folder: str, spec, upto: int) -> DataFrame:
+    """The rows of a folder that belong to extracts up to ``upto``; none if the folder does not exist yet."""
+    schema = T.StructType([T.StructField(c.name, c.dtype) for c in spec.columns] + [T.StructField(EXTRACT, T.IntegerType())])
     try:
-        stored = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-        return spark.read.schema(stored).parquet(folder).drop(BATCH)
+        rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        rows = spark.createDataFrame([], schema)
+    return conform(rows, spec).where(F.col(EXTRACT) <= upto)
 
 
-def start_incremental_stream(spark: SparkSession, wh: Warehouse, sales_in: str, expenses_in: str,
+def start_incremental_stream(spark: SparkSession, wh: Warehouse, sales_in: str, expenses_in: str, announced: str,
                              customers: DataFrame, products: DataFrame, calendar: DataFrame,
                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start applying each arriving extract to ``wh``; returns the running streaming query.
+    """Start applying each extract announced in ``announced`` to ``wh``; returns the running streaming query.
 
-    ``customers`` and ``products`` hold every snapshot (``snapshot_no``); the batch whose newest
-    extract is k loads with snapshot k.
+    ``customers`` and ``products`` hold every snapshot (``snapshot_no``); extract k loads with snapshot k. An
+    extract without files for one of its sources has no rows there. One that is announced after a later
+    extract was applied is not loaded by itself; its rows are taken up by the next load like other late rows.
     """
-    def stream(schema: T.StructType, folder: str) -> DataFrame:
-        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
-                .option("recursiveFileLookup", "true").parquet(folder))
-
-    sales = stream(SALES_SCHEMA, sales_in).withColumn(FACT, F.lit("sales"))
-    expenses = stream(EXPENSES_SCHEMA, expenses_in).withColumn(FACT, F.lit("expenses"))
-    arriving = sales.unionByName(expenses, allowMissingColumns=True)
-    store = f"{wh.root}/_arrivals"
-    sales_store, expense_store = f"{store}/{FACT}=sales", f"{store}/{FACT}=expenses"
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = Observation()
-        (batch.observe(newest, F.max("extract_no").alias("version"))
-         .withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(FACT, BATCH).parquet(store))
-        version = newest.get["version"]
-        if version is None:
-            return
-        bundle = SourceBundle(
-            sales=conform(_landed(spark, sales_store, SALES_SCHEMA), SALES).where(F.col("extract_no") <= version),
-            customers=conform(customers, CUSTOMERS).where(F.col("snapshot_no") == version),
-            products=conform(products, PRODUCTS).where(F.col("snapshot_no") == version),
-            expenses=conform(_landed(spark, expense_store, EXPENSES_SCHEMA), EXPENSES)
-            .where(F.col("extract_no") <= version),
-        )
-        plan.incremental_load(wh, bundle, calendar, load_id=batch_id + 1)
+        # One row per extract, not per sale, so the list is short.
+        for k in sorted(r[0] for r in batch.select(EXTRACT).distinct().collect()):
+            if any(later > k for later in wh.progress_loads()):
+                continue
+            bundle = SourceBundle(
+                sales=_arrived(spark, sales_in, SALES, k),
+                customers=conform(customers, CUSTOMERS).where(F.col("snapshot_no") == k),
+                products=conform(products, PRODUCTS).where(F.col("snapshot_no") == k),
+                expenses=_arrived(spark, expenses_in, EXPENSES, k),
+            )
+            plan.incremental_load(wh, bundle, calendar, load_id=k)
 
+    arriving = spark.readStream.schema(f"{EXTRACT} int").option("recursiveFileLookup", "true").parquet(announced)
     writer = arriving.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

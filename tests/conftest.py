@@ -12,16 +12,10 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from sample_tables import data_root
 from starwell.session import builder
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     b = builder("starwell-tests", master="local[8]", **{
