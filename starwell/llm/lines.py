@@ -55,9 +55,8 @@ def drop_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
         .groupBy("doc").agg(F.collect_set("line").alias("cut_lines"))
         .select(F.col("doc").alias("cut_doc"), "cut_lines")
     )
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("cut_lines", F.xxhash64(F.trim(line))))
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    # Only this operator's own two columns may be shadowed by names of the caller's.
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(cuts["cut_lines"], F.xxhash64(F.trim(line))))
+    text = F.when(cuts["cut_lines"].isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     rows = docs.join(cuts, row_key() == cuts["cut_doc"], "left")
     return rows.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 

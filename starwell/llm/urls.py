@@ -89,9 +89,10 @@ def _threshold(scored: DataFrame) -> float:
     if not all_yes or not all_no:
         return 0.0
     lost, caught, found = 0, 0, [(1.0, bins[0]["bin"])]
-    for b in bins:
+    for b, following in zip(bins, [*bins[1:], bins[-1]], strict=True):
         lost, caught = lost + b["yes"], caught + b["no"]
-        found.append((lost / all_yes + 1 - caught / all_no, b["bin"] + 1))
+        # Between two bins lies a gap without URLs; its middle is as far from both kinds as can be.
+        found.append((lost / all_yes + 1 - caught / all_no, (b["bin"] + 1 + following["bin"]) / 2))
     return min(found)[1] / BINS_PER_UNIT
 
 
