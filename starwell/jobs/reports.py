@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwell.jobs.common import LATEST_VERSION, fully_loaded, replayed
 from starwell.jobs.sqltext import with_replay, with_version
 from starwell.plans import reports
+from starwell.plans.transform import transform_sources
 from starwell.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES
 from starwell.sources import snapshots
 
@@ -70,3 +71,23 @@ FROM w_fact_sales_s6 f JOIN calendar_days k ON f.date_key = k.date_key
 LEFT JOIN w_dim_customer_s6 c ON f.customer_id = c.customer_id
 GROUP BY 1, 2
 """)
+
+
+def unify_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spellings of sale statuses and expense types, each with its rows, its total and one common label."""
+    t = transform_sources(snapshots.workbook_version(spark, tables_dir, V))
+    return reports.unified_labels(t.sales, t.expenses)
+
+
+UNIFY_LABELS_SQL = with_version(V, """
+, spellings AS (
+  SELECT 'sales' AS fact, status AS spelling, COUNT(*) AS row_count, SUM(gross_revenue) AS total FROM fact_sales GROUP BY 2
+  UNION ALL
+  SELECT 'expenses', expense_type, COUNT(*), SUM(amount) FROM fact_expenses GROUP BY 2),
+folded AS (
+  SELECT *, regexp_replace(lower(strip_accents(spelling)), '^[\\s\\v\\x{85}\\p{Z}]+|[\\s\\v\\x{85}\\p{Z}]+$', '', 'g') AS same
+  FROM spellings)
+SELECT fact, spelling, first_value(spelling) OVER (PARTITION BY fact, same ORDER BY row_count DESC, spelling) AS label,
+       row_count, CAST(total AS DECIMAL(38,4)) AS total
+FROM folded
+""")

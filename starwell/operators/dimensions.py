@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwell.functions.dates import date_key
@@ -58,6 +58,22 @@ def latest_per_key(source: DataFrame, key: str, order_by: str, columns: Sequence
     )
 
 
+def history(rows: DataFrame, key: str, columns: Sequence[str], version: str, order_by: str) -> DataFrame:
+    """The attributes of each key over the versions: one row per unbroken run of equal attributes.
+
+    ``rows`` are the complete rows of all versions; within one, the row with the largest ``order_by``
+    wins. A key missing from a version keeps its attributes. ``valid_from`` is the run's first version,
+    ``valid_to`` its last, and NULL while the run lasts. Rows are reduced to one per key and version
+    before they are put in order, so a key has at most as many rows as there are versions.
+    """
+    attrs = [c for c in columns if c != key]
+    last = rows.groupBy(key, version).agg(F.max_by(F.struct(*attrs), F.col(order_by)).alias("_row"))
+    by_key = Window.partitionBy(key).orderBy(version)
+    starts = last.withColumn("_before", F.lag("_row").over(by_key)).where(~F.col("_row").eqNullSafe(F.col("_before")))
+    return starts.select(key, *[F.col(f"_row.{c}").alias(c) for c in attrs], F.col(version).cast("int").alias("valid_from"),
+                         (F.lead(version).over(by_key) - 1).cast("int").alias("valid_to"))
+
+
 def upsert(target: DataFrame, latest: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Type 1 upsert of ``target`` by ``latest`` (unique on ``key``): the new dimension plus ``_change``.
 

@@ -110,6 +110,11 @@ def _expense_metrics(day_col: str | None):
     return m
 
 
+def fact_metrics(name: str, day_col: str | None = None):
+    """The row count and exact sums of a fact, and with ``day_col`` its latest day inside the calendar."""
+    return _sales_metrics(day_col) if name == FACT_SALES else _expense_metrics(day_col)
+
+
 def _dim_metrics():
     return {
         "rows": F.count(F.lit(1)),
@@ -140,9 +145,10 @@ def run_together(tasks: dict[str, Callable[[], object]], in_turn: bool = False)
     """Run independent table writes as concurrent Spark jobs from driver threads.
 
     Each write records its own progress, so a failure of one leaves the others finished; the first
-    failure is raised once all have ended.
+    failure is raised once all have ended. With ``in_turn`` they run one after the other, and a failure
+    stops those that follow.
     """
-    if len(tasks) <= 1:
+    if in_turn or len(tasks) <= 1:
         return {k: fn() for k, fn in tasks.items()}
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = {k: pool.submit(fn) for k, fn in tasks.items()}
@@ -238,7 +244,7 @@ def load_facts(wh: Warehouse, name: str, clean: DataFrame, calendar: DataFrame,
     """
     keyed = date_key_lookup(clean, calendar, day_col, calendar_rows)
     is_sales = name == FACT_SALES
-    metrics = _sales_metrics(day_col) if is_sales else _expense_metrics(day_col)
+    metrics = fact_metrics(name, day_col)
     out, obs = Warehouse.observed(keyed, metrics)
     cols = FACT_SALES_COLUMNS if is_sales else FACT_EXPENSES_COLUMNS
     m = _append_observed(wh, name, out.select(*cols), obs, load_id)
@@ -380,7 +386,7 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
                               added_rows=0, mark_before=mark, mark_after=mark, new_rows=0, written=False,
                               generation=generation)
             if not empty:
-                metrics = _sales_metrics(day) if name == FACT_SALES else _expense_metrics(day)
+                metrics = fact_metrics(name, day)
                 out, obs = Warehouse.observed(keyed, metrics)
                 m = _append_observed(wh, name, out.select(*cols), obs, load_id)
                 res.row_count = prev.row_count + m["rows"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwell.operators.labels import unify
 from starwell.operators.lookups import lookup
 from starwell.schemas import TOTAL
 
@@ -91,3 +92,17 @@ def region_monthly_revenue(sales: DataFrame, customers: DataFrame, calendar: Dat
         F.sum("cst").cast(TOTAL).alias("cost"),
         F.sum("prof").cast(TOTAL).alias("profit"),
     )
+
+
+def unified_labels(sales: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Per fact and spelling of its category: the common label, the rows and the exact total.
+
+    ``sales`` are split by status and ``expenses`` by expense type. The facts stay as they are.
+    """
+    def spellings(rows: DataFrame, fact: str, column: str, value: str) -> DataFrame:
+        return rows.groupBy(F.col(column).alias("spelling")).agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum(value).cast(TOTAL).alias("total")).withColumn("fact", F.lit(fact))
+
+    found = spellings(sales, "sales", "status", "gross_revenue").unionByName(
+        spellings(expenses, "expenses", "expense_type", "amount"))
+    return unify(found, "fact").select("fact", "spelling", "label", "row_count", "total")

@@ -215,6 +215,16 @@ class Warehouse:
             self._made.append(path)
         return path, (obs.get if obs else {})
 
+    def remove_staged(self) -> None:
+        """Remove the staged rewrites that this object has written."""
+        for path in [p for p in self._made if p.startswith(f"{self.root}/_staging/")]:
+            self._remove_own(path)
+
+    def stored_rows(self, name: str) -> int:
+        """All rows that the storage of a warehouse table holds, whether readers see them or not."""
+        folders = [f"{self.path(name)}/{LOAD_ID}={i}" for i in self.load_ids(name)]
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*folders).count() if folders else 0
+
     def replace(self, name: str, df: DataFrame, load_id: int | None = None, stage: bool | None = None,
                 metrics: Mapping[str, Column] | None = None) -> dict:
         """Replace the table's contents with ``df``; returns the observed ``metrics``.
