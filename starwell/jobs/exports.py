@@ -12,7 +12,7 @@ from starwell.plans import loads as load_plan
 from starwell.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_EXPENSES, SOURCES
 from starwell.session import new_run_folder
 from starwell.sources import bundle as src
-from starwell.sources import snapshots
+from starwell.sources import snapshots, workbooks
 
 V = LATEST_VERSION
 
@@ -149,3 +149,26 @@ UNION ALL SELECT 'fact_sales', COUNT(*), CAST(SUM(gross_revenue) AS DECIMAL(38,4
 UNION ALL SELECT 'fact_expenses', COUNT(*), NULL, NULL, NULL, CAST(SUM(amount) AS DECIMAL(38,4)) FROM r_expenses
 """)
 
+
+def export_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse exported as .xlsx workbooks and landed again: each sheet's rows and exact value."""
+    wh, cal = _loaded(spark, tables_dir, "export-workbooks")
+    folder = new_run_folder(spark, "workbooks")
+    plan.export_workbooks(wh, cal, folder, (tables_dir,))
+    landing = workbooks.land(spark, workbooks.list_workbooks(spark, folder), new_run_folder(spark, "workbook-cells"))
+    values = {"sales": F.col("quantity") * F.col("unit_price"), "products": F.col("unit_cost"), "expenses": F.col("amount")}
+    parts = [landing.sheet(s).agg(F.lit(s.sheet).alias("sheet"), F.count(F.lit(1)).alias("row_count"),
+                                  F.sum(values.get(s.name, F.lit(None))).cast("decimal(38,4)").alias("value_total"))
+             for s in SOURCES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
+EXPORT_WORKBOOKS_SQL = with_version(V, """
+SELECT 'Transacciones' AS sheet, COUNT(*) AS row_count,
+       CAST(SUM(f.quantity * CAST(round(p.unit_cost * (1 + p.margin_pct * 0.01), 4) AS DECIMAL(18,4))) AS DECIMAL(38,4)) AS value_total
+FROM fact_sales f JOIN calendar_days c ON f.date_key = c.date_key JOIN dim_product p ON f.product_id = p.product_id
+UNION ALL SELECT 'Clientes', COUNT(*), NULL FROM dim_customer
+UNION ALL SELECT 'Productos', COUNT(*), CAST(SUM(unit_cost) AS DECIMAL(38,4)) FROM dim_product
+UNION ALL SELECT 'Gastos', COUNT(*), CAST(SUM(f.amount) AS DECIMAL(38,4))
+FROM fact_expenses f JOIN calendar_days c ON f.date_key = c.date_key
+""")

@@ -11,12 +11,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starwell.functions.dates import SERIAL_EPOCH
 from starwell.functions.measures import list_price
 from starwell.operators.lookups import lookup
 from starwell.schemas import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, EXPENSES, FACT_EXPENSES, FACT_SALES, PRODUCTS, SALES
+from starwell.sources import xlsx
 from starwell.sources.bundle import CSV_TEXT
 from starwell.sources.warehouse import Warehouse
+from starwell.sources.workbooks import MAX_COLUMNS
+
+MAX_SHEET_ROWS = 1_048_576  # what a sheet can hold, its header included
 
 
 class ExportDestinationError(ValueError):
@@ -103,6 +109,13 @@ def _under(child: str, parent: str) -> bool:
     return c.startswith(p) or p.startswith(c)
 
 
+def refuse_sources(wh: Warehouse, destination: str, sources: tuple[str, ...]) -> None:
+    """Fail if the destination is, contains or lies inside one of ``sources``."""
+    for s in sources:
+        if _under(wh.qualified(destination), wh.qualified(s)):
+            raise ExportDestinationError(f"destination {destination} overlaps source {s}")
+
+
 def write_bundle(wh: Warehouse, datasets: dict[str, DataFrame], destination: str, fmt: str = "parquet",
                  sources: tuple[str, ...] = (), metrics: dict | None = None) -> dict[str, dict]:
     """Write datasets (sheet name -> DataFrame) as ``<destination>/<sheet>``, replacing old contents.
@@ -110,10 +123,7 @@ def write_bundle(wh: Warehouse, datasets: dict[str, DataFrame], destination: str
     Refuses a destination that is, contains or lies inside one of ``sources``. CSV output carries a
     header row, writes NULL as an empty field and keeps leading and trailing white space.
     """
-    dest = wh.qualified(destination)
-    for s in sources:
-        if _under(dest, wh.qualified(s)):
-            raise ExportDestinationError(f"destination {destination} overlaps source {s}")
+    refuse_sources(wh, destination, sources)
     if fmt not in ("csv", "parquet"):
         raise ValueError(f"unsupported export format {fmt!r}")
 
@@ -168,3 +178,46 @@ def export_warehouse(wh: Warehouse, calendar: DataFrame, destination: str, fmt:
         EXPENSES.sheet: export_expenses(wh, calendar),
     }
     return write_bundle(wh, datasets, destination, fmt, sources + (wh.root,), metrics)
+
+
+def export_workbooks(wh: Warehouse, calendar: DataFrame, destination: str, sources: tuple[str, ...] = (),
+                     max_rows: int = MAX_SHEET_ROWS) -> None:
+    """Write the export as .xlsx workbooks to ``destination``, replacing its contents.
+
+    Every workbook has all four sheets, and each row stands in one of them. A task fills one workbook after
+    the other, each up to ``max_rows`` rows a sheet with its header. Prices are rounded to 4 decimals. With
+    nothing to export there is no workbook. Spark has no writer for binary files, so workbooks go through
+    its text writer, one to a file: the line break that it adds is the comment that ends the package. A task
+    repeated after a lost executor thus leaves no half-written or doubled file.
+    """
+    refuse_sources(wh, destination, sources + (wh.root,))
+    sheets = ((SALES, export_sales(wh, calendar)), (CUSTOMERS, export_customers(wh)),
+              (PRODUCTS, export_products(wh)), (EXPENSES, export_expenses(wh, calendar)))
+
+    def is_date(c) -> bool:
+        return c.dtype.typeName() in ("date", "timestamp_ntz")
+
+    def cell(c):
+        value = F.col(c.sheet)
+        if is_date(c):
+            value = F.datediff(value, F.to_date(F.lit(SERIAL_EPOCH)))
+        elif isinstance(c.dtype, T.DecimalType):
+            value = F.round(value, c.dtype.scale)
+        return value.cast("string")
+
+    rows, layout = None, []
+    for i, (spec, df) in enumerate(sheets):
+        blank = [F.lit(None).cast("string")] * (MAX_COLUMNS - len(spec.columns))
+        part = df.select(F.lit(i).alias("sheet"), *[c.alias(f"v{k}") for k, c in enumerate([*map(cell, spec.columns), *blank])])
+        rows = part if rows is None else rows.unionByName(part)
+        layout.append((spec.sheet, [c.sheet for c in spec.columns],
+                       ["d" if is_date(c) else "s" if c.dtype.typeName() == "string" else "n" for c in spec.columns]))
+
+    def encode(batches):
+        return xlsx.encode_batches(batches, layout, max_rows)
+
+    books = rows.mapInPandas(encode, "content binary")
+    # The writer adds the last byte, the line break, itself.
+    lines = books.select(F.expr("substring(content, 1, length(content) - 1)").cast("string").alias("value"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 1).option("compression", "none").text(destination)
+    wh.rename_suffix(destination.rstrip("/"), ".txt", ".xlsx")

@@ -28,9 +28,7 @@ from pyspark.sql import functions as F
 from starwell.operators.dimensions import CHANGE, INSERTED, KEPT_ABSENT, UNCHANGED, UPDATED, latest_per_key, upsert
 from starwell.operators.incremental import high_water_mark, newer_than
 from starwell.operators.keys import DuplicateKeyError, KeyCheck, require_unique
-from starwell.plans.transform import (
-    date_key_lookup, not_null_all, transform_sources,
-)
+from starwell.plans.transform import Transformed, date_key_lookup, not_null_all, transform_sources
 from starwell.schemas import (
     CUSTOMERS, DIM_CUSTOMER, DIM_KEYS, DIM_PRODUCT, DIMENSIONS, FACT_EXPENSES, FACT_EXPENSES_COLUMNS,
     FACT_SALES, FACT_SALES_COLUMNS, PRODUCTS, TOTAL, WAREHOUSE_TABLES,
@@ -267,9 +265,15 @@ def full_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, load_id:
     and readers switch to all four at once when they are complete. Repeated sales stay, customer ids are not checked against the dimension
     and status is never filtered. Dimensions are written before facts.
     """
-    load_id = next_load_id(wh) if load_id is None else load_id
     counts = require_unique(load_checks(bundle, calendar, full=True))
     t = transform_sources(bundle, counts["products"], check=False, normalize=normalize)
+    return write_full(wh, t, calendar, counts["calendar"], load_id, normalize, on_write)
+
+
+def write_full(wh: Warehouse, t: Transformed, calendar: DataFrame, calendar_rows: int, load_id: int | None = None,
+               normalize: bool = True, on_write: WriteHook | None = None) -> dict[str, TableResult]:
+    """The writing half of a full load: replace all four tables by checked and transformed sources."""
+    load_id = next_load_id(wh) if load_id is None else load_id
     generation = uuid.uuid4().hex
     wh.begin_full(load_id)
     sale_day = "sale_day" if normalize else "sale_date"
@@ -279,9 +283,9 @@ def full_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, load_id:
         DIM_PRODUCT: lambda: load_dimension(wh, DIM_PRODUCT, t.products, load_id, generation, on_write),
     }, in_turn=on_write is not None)
     results.update(run_together({
-        FACT_SALES: lambda: load_facts(wh, FACT_SALES, t.sales, calendar, counts["calendar"], sale_day, load_id,
+        FACT_SALES: lambda: load_facts(wh, FACT_SALES, t.sales, calendar, calendar_rows, sale_day, load_id,
                                        generation, on_write),
-        FACT_EXPENSES: lambda: load_facts(wh, FACT_EXPENSES, t.expenses, calendar, counts["calendar"], exp_day,
+        FACT_EXPENSES: lambda: load_facts(wh, FACT_EXPENSES, t.expenses, calendar, calendar_rows, exp_day,
                                           load_id, generation, on_write),
     }, in_turn=on_write is not None))
     wh.finish_full(load_id)

@@ -73,6 +73,14 @@ class Warehouse:
         fs, p = self._fs_path(path)
         return str(fs.makeQualified(p).toString())
 
+    def rename_suffix(self, folder: str, old: str, new: str) -> None:
+        """Give the files of ``folder`` that end in ``old`` the ending ``new`` instead."""
+        fs, p = self._fs_path(folder)
+        for name in [status.getPath().getName() for status in fs.listStatus(p)]:
+            if name.endswith(old) and not fs.rename(self._fs_path(f"{folder}/{name}")[1],
+                                                    self._fs_path(f"{folder}/{name.removesuffix(old)}{new}")[1]):
+                raise OSError(f"could not rename {folder}/{name}")
+
     def _remove_own(self, path: str) -> None:
         """Remove a folder this object created earlier in the same run; anything else is kept."""
         if path in self._made:

@@ -1,4 +1,4 @@
-"""Decoding of .xlsx workbooks into raw cell texts, with the Python standard library only.
+"""Reading and writing of .xlsx workbooks as raw cell texts, with the Python standard library only.
 
 Runs inside Spark's Python workers (see ``starwell.sources.workbooks``): a workbook is a zip
 package of XML parts; each sheet is streamed row by row, and each cell yields its text and kind.
@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
+from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
 
@@ -23,6 +24,9 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"([A-Z]+)(\d+)")
+# Characters that XML can't hold stand in workbooks as _xHHHH_, and so does an underscore that begins such a text.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_TO_ESCAPE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
 
 
 # -- the per-file decoder (runs on executors) --------------------------------------------------
@@ -51,14 +55,18 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in root.iter(f"{_MAIN}si")]
+    return [_plain("".join(t.text or "" for t in si.iter(f"{_MAIN}t"))) for si in root.iter(f"{_MAIN}si")]
+
+
+def _plain(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
 def _cell_value(c, shared: list[str]) -> tuple[str | None, str]:
     """(text, kind) of a cell; kind is 'n' for numbers, 's' for text, 'b' for booleans, 'e' for errors."""
     t = c.get("t", "n")
     if t == "inlineStr":
-        return "".join(x.text or "" for x in c.iter(f"{_MAIN}t")), "s"
+        return _plain("".join(x.text or "" for x in c.iter(f"{_MAIN}t"))), "s"
     v = c.find(f"{_MAIN}v")
     text = v.text if v is not None else None
     if text is None:
@@ -146,3 +154,100 @@ def decode_batches(batches: Iterator[pd.DataFrame], sheets) -> Iterator[pd.DataF
                     rows = []
     if rows:
         yield pd.DataFrame(rows, columns=columns)
+
+
+# -- writing (runs on executors) ---------------------------------------------------------------
+
+class _Writer:
+    """One workbook in the making. Rows come sheet by sheet, in the order of ``layout``, and are compressed
+    as they come; ``layout`` holds (sheet name, headers, kinds), a kind being 'n', 'd' (day serial) or 's'."""
+
+    def __init__(self, layout):
+        self.layout, self.buffer, self.sheet = layout, io.BytesIO(), -1
+        self.package = zipfile.ZipFile(self.buffer, "w", zipfile.ZIP_DEFLATED)
+        self.part, self.rows = None, 0
+
+    def _next_sheet(self) -> None:
+        self._end_sheet()
+        self.sheet, self.rows = self.sheet + 1, 0
+        self.part = self.package.open(f"xl/worksheets/sheet{self.sheet + 1}.xml", "w", force_zip64=True)
+        self.part.write(f'<worksheet xmlns="{_MAIN[1:-1]}"><sheetData>'.encode())
+        headers = self.layout[self.sheet][1]
+        self._row(headers, "s" * len(headers))
+
+    def _end_sheet(self) -> None:
+        if self.part:
+            self.part.write(b"</sheetData></worksheet>")
+            self.part.close()
+
+    def _row(self, values, kinds) -> None:
+        self.rows += 1
+        cells = []
+        for column, value, kind in zip("ABCDEF", values, kinds):
+            at = f'<c r="{column}{self.rows}"'
+            if value is None:
+                continue
+            if kind == "s":
+                text = escape(_TO_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", value), {"\r": "&#13;"})
+                cells.append(f'{at} t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
+            else:
+                cells.append(f'{at}{" s=" + quoteattr("1") if kind == "d" else ""}><v>{value}</v></c>')
+        self.part.write(f'<row r="{self.rows}">{"".join(cells)}</row>'.encode())
+
+    def takes(self, sheet: int, max_rows: int) -> bool:
+        return sheet > self.sheet or (sheet == self.sheet and self.rows < max_rows)
+
+    def add(self, sheet: int, values) -> None:
+        while self.sheet < sheet:
+            self._next_sheet()
+        self._row(values, self.layout[sheet][2])
+
+    def finish(self) -> bytes:
+        while self.sheet < len(self.layout) - 1:
+            self._next_sheet()
+        self._end_sheet()
+        office, package = _REL[1:-1], _PKG_REL[1:-1]
+        types = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+        numbers = range(1, len(self.layout) + 1)
+        sheets = "".join(f'<sheet name={quoteattr(self.layout[i - 1][0])} sheetId="{i}" r:id="rId{i}"/>' for i in numbers)
+        links = "".join(f'<Relationship Id="rId{i}" Type="{office}/worksheet" Target="worksheets/sheet{i}.xml"/>' for i in numbers)
+        parts = "".join(f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="{types}.worksheet+xml"/>' for i in numbers)
+        one = lambda tag, inner: f'<{tag}s count="1">{inner}</{tag}s>'
+        for name, body in {
+            "xl/workbook.xml": f'<workbook xmlns="{_MAIN[1:-1]}" xmlns:r="{office}"><sheets>{sheets}</sheets></workbook>',
+            "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{package}">{links}<Relationship Id="styles" '
+                                          f'Type="{office}/styles" Target="styles.xml"/></Relationships>',
+            # Cell format 1 shows a day serial as a date.
+            "xl/styles.xml": f'<styleSheet xmlns="{_MAIN[1:-1]}">' + one("font", "<font/>")
+                             + '<fills count="2"><fill><patternFill patternType="none"/></fill><fill><patternFill '
+                               'patternType="gray125"/></fill></fills>' + one("border", "<border/>")
+                             + '<cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="2"><xf/>'
+                               '<xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>',
+            "_rels/.rels": f'<Relationships xmlns="{package}"><Relationship Id="rId1" Type="{office}/officeDocument" '
+                           'Target="xl/workbook.xml"/></Relationships>',
+            "[Content_Types].xml": '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"><Default '
+                                   'Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+                                   f'<Override PartName="/xl/workbook.xml" ContentType="{types}.sheet.main+xml"/><Override '
+                                   f'PartName="/xl/styles.xml" ContentType="{types}.styles+xml"/>{parts}</Types>',
+        }.items():
+            self.package.writestr(name, body)
+        self.package.comment = b"\n"
+        self.package.close()
+        return self.buffer.getvalue()
+
+
+def encode_batches(batches: Iterator[pd.DataFrame], layout, max_rows: int) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: (sheet number, cell texts) rows to whole workbooks of at most ``max_rows`` rows a sheet.
+
+    Each workbook ends in a comment of one line break, as a line of a text file does.
+    """
+    book = None
+    for pdf in batches:
+        for sheet, *values in pdf.itertuples(index=False, name=None):
+            if book and not book.takes(sheet, max_rows):
+                yield pd.DataFrame({"content": [book.finish()]})
+                book = None
+            book = book or _Writer(layout)
+            book.add(sheet, values)
+    if book:
+        yield pd.DataFrame({"content": [book.finish()]})
