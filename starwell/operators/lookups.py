@@ -19,9 +19,9 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 _ROW_OVERHEAD = 24
 
 
-# Bytes per value of each type in an unsafe row; text is counted at a typical short length.
+# Bytes per value of each type in an unsafe row. Text and binary values also count at their measured length.
 _TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4, "long": 8,
-               "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 32, "binary": 64}
+               "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 8, "binary": 8}
 
 
 def _value_bytes(dtype: T.DataType) -> int:
@@ -36,8 +36,16 @@ def estimated_row_bytes(schema: T.StructType) -> int:
 
 
 def fits_broadcast(dim: DataFrame, rows: int | None, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """Whether ``rows`` rows of ``dim`` may be broadcast; unknown sizes never are."""
-    return rows is not None and rows * estimated_row_bytes(dim.schema) <= limit_bytes
+    """Whether ``rows`` rows of ``dim`` may be broadcast; unknown sizes never are.
+
+    Texts can have any length, so their bytes are summed, but only where the number of rows would fit.
+    """
+    room = -1 if rows is None else limit_bytes - rows * estimated_row_bytes(dim.schema)
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)).cast("long") for f in dim.schema.fields
+             if f.dataType.typeName() in ("string", "binary")]
+    if room < 0 or not texts:
+        return room >= 0
+    return (dim.agg(F.sum(sum(texts[1:], texts[0]))).first()[0] or 0) <= room
 
 
 def lookup(
