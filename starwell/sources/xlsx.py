@@ -191,7 +191,8 @@ class _Writer:
                 text = escape(_TO_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", value), {"\r": "&#13;"})
                 cells.append(f'{at} t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
             else:
-                cells.append(f'{at}{" s=" + quoteattr("1") if kind == "d" else ""}><v>{value}</v></c>')
+                style = ' s="1"' if kind == "d" else ""
+                cells.append(f"{at}{style}><v>{value}</v></c>")
         self.part.write(f'<row r="{self.rows}">{"".join(cells)}</row>'.encode())
 
     def takes(self, sheet: int, max_rows: int) -> bool:
