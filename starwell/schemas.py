@@ -91,8 +91,6 @@ EXPENSES = DatasetSpec("expenses", "Gastos", (
 ))
 
 SOURCES: tuple[DatasetSpec, ...] = (SALES, CUSTOMERS, PRODUCTS, EXPENSES)
-SOURCE_BY_NAME = {s.name: s for s in SOURCES}
-SOURCE_BY_SHEET = {s.sheet: s for s in SOURCES}
 
 # Warehouse tables and their columns.
 DIM_CUSTOMER = "dim_customer"
@@ -105,10 +103,6 @@ FACTS = (FACT_SALES, FACT_EXPENSES)
 
 CUSTOMER_KEY = "customer_id"
 PRODUCT_KEY = "product_id"
-DIM_COLUMNS = {
-    DIM_CUSTOMER: CUSTOMERS.names,
-    DIM_PRODUCT: PRODUCTS.names,
-}
 FACT_SALES_COLUMNS = [
     "date_key", "customer_id", "product_id", "quantity",
     "gross_revenue", "total_cost", "profit", "status",
@@ -142,11 +136,6 @@ TABLE_SCHEMAS = {
 }
 DIM_KEYS = {DIM_CUSTOMER: CUSTOMER_KEY, DIM_PRODUCT: PRODUCT_KEY}
 
-CALENDAR_SCHEMA = T.StructType([
-    T.StructField("date_key", T.IntegerType()),
-    T.StructField("calendar_date", T.DateType()),
-])
-
 # Texts that spreadsheet readers treat as a missing value by default, besides the empty field.
 MISSING_VALUE_TEXTS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
