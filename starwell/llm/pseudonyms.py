@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# The name in an address has 64 characters at most. Groups repeat possessively, since Java's regular
+# expressions would otherwise go one call deeper for each part of a long host.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 PHONE = r"\+\d{1,3} ?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)"
 NUMBER = (
     r"\d(?<![\p{L}\p{N}.-]\d)(?:"
