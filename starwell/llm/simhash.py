@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwell.llm.common import text_values
+from starwell.llm.common import row_key, text_values
 from starwell.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -153,6 +153,16 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     return met.mapInArrow(_link_runs, "a long, b long")
 
 
+def _grouped(prints: DataFrame) -> DataFrame:
+    """``prints``, which has the columns doc_id and fp, with the root and smallest doc_id of each row's group."""
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(fingerprint_links(distinct.select("fp")))
+    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(named, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
 
@@ -162,22 +172,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     NULL doc_id never names a component unless all its members lack an id. An empty table gives no rows.
     """
     prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct.select("fp")))
-    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(named, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(prints).select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id.
+    """One row of each group of near duplicates, one with the group's smallest doc_id.
 
-    Columns are kept as they are. Rows that repeat a doc_id count as one document, and so do rows
-    without any doc_id in one group.
+    Columns are kept as they are. Every group keeps a row, also if its documents have no doc_id or share
+    theirs with documents of other groups. An empty table gives no rows.
     """
-    groups = near_duplicates(docs, shingle_words)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("stays"))
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["stays"]), "left_semi").dropDuplicates(["doc_id"])
+    prints = docs.select("doc_id", row_key().alias("doc"), fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
+    first = _grouped(prints).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    stay = first.groupBy("root").agg(F.min("doc").alias("_row_key")).select("_row_key")
+    return docs.withColumn("_row_key", row_key()).join(stay, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)

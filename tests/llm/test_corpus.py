@@ -78,6 +78,11 @@ def test_near_duplicates(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_every_group_keeps_a_document_whatever_its_id(spark):
+    rows = [(i, _text(s, 60), "en", "s", 1) for i, s in [(None, 1), (None, 2), (None, 2), (7, 3), (7, 4), (8, 4), (8, 4), (5, 5)]]
+    assert _bag(simhash.drop_near_duplicates(spark.createDataFrame(rows, DOCS))) == Counter(rows[i] for i in (0, 1, 3, 4, 7))
+
+
 def test_every_link_up_to_three_bits_is_followed(spark):
     rng, fps = random.Random(5), set()
     for _ in range(12):
@@ -207,6 +212,15 @@ def test_pseudonyms_keep_format_and_links(spark, docs, no_docs):
     assert pseudonyms.pseudonymise(no_docs, "k").count() == 0
 
 
+def test_very_long_addresses_do_no_harm(spark):
+    # Made-up addresses: one with a host of many parts, and one whose name is too long to be real.
+    long_host, long_name = "ann@b" + ".c" * 100_000, "a" * 100_000 + "@b.cc"
+    frame = spark.createDataFrame([(1, long_host, "en", "s", 1), (2, long_name, "en", "s", 1)], DOCS)
+    host, name = pseudonyms.pseudonymise(frame, "k").orderBy("doc_id").collect()
+    assert host.n_email == 1 and host.text != long_host and host.text.endswith(long_host[3:])
+    assert name.n_email == 0 and name.text == long_name
+
+
 def test_url_verdicts(spark):
     given = {
         "http://A.example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
