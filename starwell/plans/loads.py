@@ -21,7 +21,6 @@ from decimal import Decimal
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -370,18 +369,11 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
         if name not in done
     }
 
-    def probe(name):
-        # The new rows are probed for emptiness and later written; keeping them cached makes that
-        # one pass over the source. A lost cache block is recomputed from the unchanged source.
-        def run():
-            clean, day, _, label = facts[name]
-            keyed = date_key_lookup(newer_than(clean, day, marks[label]), calendar, day, counts["calendar"])
-            keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(keyed)
-            return keyed, keyed.isEmpty()
-        return run
+    def fresh(name):
+        clean, day, _, label = facts[name]
+        return newer_than(clean, day, marks[label])
 
-    def write_fact(name, keyed, empty):
+    def write_fact(name, empty):
         def run():
             clean, day, cols, label = facts[name]
             mark = marks[label]
@@ -390,8 +382,8 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
                               added_rows=0, mark_before=mark, mark_after=mark, new_rows=0, written=False,
                               generation=generation)
             if not empty:
-                metrics = fact_metrics(name, day)
-                out, obs = Warehouse.observed(keyed, metrics)
+                keyed = date_key_lookup(fresh(name), calendar, day, counts["calendar"])
+                out, obs = Warehouse.observed(keyed, fact_metrics(name, day))
                 m = _append_observed(wh, name, out.select(*cols), obs, load_id)
                 res.row_count = prev.row_count + m["rows"]
                 res.added_rows = res.new_rows = m["rows"]
@@ -403,30 +395,24 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
                     res.profit = _add(prev.profit, m["profit"])
                 else:
                     res.amount = _add(prev.amount, m["amount"])
-            keyed.unpersist()
             wh.mark_done(load_id, name, res.to_json())
             if on_write:
                 on_write(load_id, name)
             return res
         return run
 
-    # Dimension upserts and the probes of new fact rows (which write nothing) run together; the
-    # fact appends start only once both dimensions are written.
-    cached: list[DataFrame] = []
-    try:
-        first = run_together({
-            **{name: dimension_task(name, clean, spec)
-               for name, clean, spec in ((DIM_CUSTOMER, t.customers, CUSTOMERS), (DIM_PRODUCT, t.products, PRODUCTS))
-               if name not in done},
-            **{f"probe:{name}": probe(name) for name in facts},
-        }, in_turn=on_write is not None)
-        results.update({k: v for k, v in first.items() if not k.startswith("probe:")})
-        results.update(run_together({
-            name: write_fact(name, *first[f"probe:{name}"]) for name in facts
-        }, in_turn=on_write is not None))
-    finally:
-        for df in cached:
-            df.unpersist()
+    # Dimension upserts and the probes for new fact rows (which write nothing and stop at the first
+    # row) run together; the fact appends start only once both dimensions are written.
+    first = run_together({
+        **{name: dimension_task(name, clean, spec)
+           for name, clean, spec in ((DIM_CUSTOMER, t.customers, CUSTOMERS), (DIM_PRODUCT, t.products, PRODUCTS))
+           if name not in done},
+        **{f"probe:{name}": fresh(name).isEmpty for name in facts},
+    }, in_turn=on_write is not None)
+    results.update({k: v for k, v in first.items() if not k.startswith("probe:")})
+    results.update(run_together({
+        name: write_fact(name, first[f"probe:{name}"]) for name in facts
+    }, in_turn=on_write is not None))
     return {t_: results[t_] for t_ in WAREHOUSE_TABLES}
 
 
