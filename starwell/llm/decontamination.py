@@ -1,13 +1,13 @@
 """Finding benchmark questions in training documents, also with other names, numbers and units.
 
 Questions and documents are turned into templates: every number, name and unit becomes a placeholder of
-its type. Windows of template words are joined by hash. Where they line up, the placeholders must be
-filled consistently: one value of the question stands for one value of the document throughout.
+its type. Windows of template words are joined by hash. Where they line up, the changed values must be
+consistent: one value of the question becomes one value of the document throughout, with few exceptions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwell.llm.common import row_key, words
@@ -57,6 +57,41 @@ def template_windows(rows: DataFrame, key: str, size: int) -> DataFrame:
     return hashed.select(key, F.posexplode(_windows(F.col("hashes"), size)).alias("place", "window"))
 
 
+def _matching_runs(matches: DataFrame, size: int) -> DataFrame:
+    """Runs of touching windows, ``first`` to ``last``, from rows (doc, item, item_place, shift) of matching ones."""
+    aligned = Window.partitionBy("doc", "item", "shift")
+    ordered = aligned.orderBy("item_place")
+    begins = F.coalesce(F.col("item_place") - F.lag("item_place").over(ordered) > size, F.lit(True))
+    return (
+        matches.distinct().withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(ordered))
+        .withColumn("n_windows", F.count("*").over(aligned))
+        .groupBy("doc", "item", "shift", "run", "n_windows").agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))
+    )
+
+
+def _is_copy(pairs: Column, size: int) -> Column:
+    """Whether a run, given as pairs of a question's word ``a`` and a document's word ``d``, repeats the question.
+
+    It does if ``size`` words in a row are unchanged, or if the changed values are: each value of the
+    question then has one new value throughout. Exceptions are forgiven while more values agree than not.
+    """
+    is_slot = lambda p: placeholder(p["a"]).isin(NAME, NUMBER, UNIT)
+    same = lambda p: F.lower(p["a"]) == F.lower(p["d"])
+    verbatim = F.array_join(F.transform(pairs, lambda p: F.when(same(p), "=").otherwise("x")), "").contains("=" * size)
+    changed = F.filter(pairs, lambda p: is_slot(p) & ~same(p))
+    replaced = F.array_distinct(F.transform(changed, lambda p: F.lower(p["a"])))
+    replacements = F.array_distinct(F.transform(changed, lambda p: F.lower(F.concat_ws(" ", p["a"], p["d"]))))
+    conflicts = F.size(replacements) - F.size(replaced)
+    agreeing = F.size(F.filter(pairs, lambda p: is_slot(p) & same(p))) + F.size(changed) - F.size(replacements)
+    return verbatim | (conflicts == 0) | (agreeing > conflicts)
+
+
+def _few(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once, and broadcast in joins if their number allows it."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_WINDOWS else rows
+
+
 def contaminations(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``(doc, item_id, n_windows)``: per row key of ``docs``, the benchmark items that it contains.
 
@@ -67,28 +102,20 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WOR
     items = items.withColumn("item", F.xxhash64("item_id", "slots"))
     literal = lambda w: ~placeholder(w).isin(NAME, NUMBER, UNIT)
     enough = F.size(F.filter(F.slice("slots", F.col("place") + 1, size), literal)) >= MIN_LITERAL_WORDS
-    asked = (
+    asked = _few(
         template_windows(items, "item", size).join(items, "item").where(enough)
-        .select("item", F.col("place").alias("item_place"), "window").checkpoint()
-    )
-    asked = F.broadcast(asked) if asked.count() <= MAX_BROADCAST_WINDOWS else asked
+        .select("item", F.col("place").alias("item_place"), "window"))
     texts = docs.select(row_key().alias("doc"), slots(F.col("text")).alias("slots"))
-    aligned = (
-        template_windows(texts, "doc", size).join(asked, "window")
-        .groupBy("doc", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.countDistinct("item_place").alias("n_windows"), F.min("item_place").alias("first"), F.max("item_place").alias("last"))
-    )
+    matches = template_windows(texts, "doc", size).join(asked, "window").select(
+        "doc", "item", "item_place", (F.col("place") - F.col("item_place")).alias("shift"))
+    runs = _matching_runs(matches, size).join(items.select("item", "item_id", F.col("slots").alias("asked")), "item")
     length = F.col("last") - F.col("first") + size
-    filled = (
-        aligned.join(items.select("item", "item_id", F.col("slots").alias("asked")), "item")
-        .join(texts, "doc")
-        .withColumn("pairs", F.zip_with(
-            F.slice("asked", F.col("first") + 1, length), F.slice("slots", F.col("first") + F.col("shift") + 1, length),
-            lambda a, d: F.struct(a.alias("a"), d.alias("d"), placeholder(a).alias("as_a"), placeholder(d).alias("as_d"))))
-        .withColumn("pairs", F.array_distinct(F.filter("pairs", lambda p: (p["as_a"] == p["as_d"]) & p["as_a"].isin(NAME, NUMBER, UNIT))))
-    )
-    consistent = (F.size(F.array_distinct("pairs.a")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.d")) == F.size("pairs"))
-    return filled.where(consistent).groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"))
+    runs = _few(runs.select("doc", "item_id", "n_windows", (F.col("first") + F.col("shift")).alias("place"),
+                            F.slice("asked", F.col("first") + 1, length).alias("asked")))
+    said = F.slice("slots", F.col("place") + 1, F.size("asked"))
+    pairs = F.zip_with("asked", said, lambda a, d: F.struct(a.alias("a"), d.alias("d")))
+    copies = texts.join(runs, "doc").select("doc", "item_id", "n_windows", pairs.alias("pairs")).where(_is_copy(F.col("pairs"), size))
+    return copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

@@ -195,6 +195,20 @@ def test_benchmark_questions_with_other_values(spark, docs, no_docs):
     assert decontamination.contamination_report(no_docs, items).count() == 0
 
 
+def _contaminated(spark, items, texts):
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in enumerate(texts)], DOCS)
+    return {r.doc_id: r.item_ids for r in decontamination.contamination_report(texts, items).where("contaminated").collect()}
+
+
+def test_one_odd_value_does_not_hide_a_question(spark):
+    ask = "the baker sells {} loaves to every guest and then {} cakes to each child before the shop closes"
+    short = "we need {} loaves and also {} cakes for lunch"
+    texts = [ask.format(5, 7), short.format(5, 7), ask.format(6, 6), short.format(8, 9), "we need nothing"]
+    assert _contaminated(spark, [ask.format(5, 5), short.format(5, 5)], texts) == {0: [0], 1: [1], 2: [0]}
+    assert _contaminated(spark, [ask.format(5, 7)], [ask.format(6, 6)]) == {0: [0]}
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs, no_docs):
     # Made-up personal data.
     values = ["4539578763621486", "4539 5787 6362 1486", "+1 (988) 555-2485", "42.144.35.254", "2024-05-31", "31.05.2024", "ann.42@example.com"]
