@@ -46,26 +46,40 @@ def placeholder(word: Column) -> Column:
     )
 
 
+def _plain(word: Column) -> Column:
+    return F.lower(F.translate(word, _MARK, ""))
+
+
+def _written(word: Column) -> Column:
+    """The hash of a word as it is written, which never equals one of a template word."""
+    return F.xxhash64(F.lit("written"), _plain(word))
+
+
 def _windows(hashes: Column, size: int) -> Column:
     starts = F.when(F.size(hashes) >= size, F.sequence(F.lit(1), F.size(hashes) - size + 1)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, size)))
 
 
-def template_windows(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """``(key, place, window)``: the hash of every template window of the column ``slots``."""
-    hashed = rows.select(key, F.transform("slots", lambda w: F.xxhash64(placeholder(w))).alias("hashes"))
-    return hashed.select(key, F.posexplode(_windows(F.col("hashes"), size)).alias("place", "window"))
+def template_windows(rows: DataFrame, key: str, size: int, lengths: list[int] | None = None) -> DataFrame:
+    """``(key, place, window)``: the hash of every template window of the column ``slots``.
+
+    For each of ``lengths``, the windows of that many words as they are written come as well.
+    """
+    hashed = rows.select(key, F.transform("slots", lambda w: F.xxhash64(placeholder(w))).alias("hashes"),
+                         F.transform("slots", _written).alias("written"))
+    kinds = F.array(_windows(F.col("hashes"), size), *[_windows(F.col("written"), n) for n in lengths or ()])
+    return hashed.select(key, F.explode(kinds).alias("windows")).select(key, F.posexplode("windows").alias("place", "window"))
 
 
 def _matching_runs(matches: DataFrame, size: int) -> DataFrame:
-    """Runs of touching windows, ``first`` to ``last``, from rows (doc, item, item_place, shift) of matching ones."""
-    aligned = Window.partitionBy("doc", "item", "shift")
+    """Runs of touching windows, ``first`` to ``last``, from rows (doc, item, whole, item_place, shift) of matching ones."""
+    aligned = Window.partitionBy("doc", "item", "whole", "shift")
     ordered = aligned.orderBy("item_place")
     begins = F.coalesce(F.col("item_place") - F.lag("item_place").over(ordered) > size, F.lit(True))
     return (
         matches.distinct().withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(ordered))
         .withColumn("n_windows", F.count("*").over(aligned))
-        .groupBy("doc", "item", "shift", "run", "n_windows").agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))
+        .groupBy("doc", "item", "whole", "shift", "run", "n_windows").agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))
     )
 
 
@@ -76,11 +90,11 @@ def _is_copy(pairs: Column, size: int) -> Column:
     question then has one new value throughout. Exceptions are forgiven while more values agree than not.
     """
     is_slot = lambda p: placeholder(p["a"]).isin(NAME, NUMBER, UNIT)
-    same = lambda p: F.lower(p["a"]) == F.lower(p["d"])
+    same = lambda p: _plain(p["a"]) == _plain(p["d"])
     verbatim = F.array_join(F.transform(pairs, lambda p: F.when(same(p), "=").otherwise("x")), "").contains("=" * size)
     changed = F.filter(pairs, lambda p: is_slot(p) & ~same(p))
-    replaced = F.array_distinct(F.transform(changed, lambda p: F.lower(p["a"])))
-    replacements = F.array_distinct(F.transform(changed, lambda p: F.lower(F.concat_ws(" ", p["a"], p["d"]))))
+    replaced = F.array_distinct(F.transform(changed, lambda p: _plain(p["a"])))
+    replacements = F.array_distinct(F.transform(changed, lambda p: F.concat_ws(" ", _plain(p["a"]), _plain(p["d"]))))
     conflicts = F.size(replacements) - F.size(replaced)
     agreeing = F.size(F.filter(pairs, lambda p: is_slot(p) & same(p))) + F.size(changed) - F.size(replacements)
     return verbatim | (conflicts == 0) | (agreeing > conflicts)
@@ -95,33 +109,44 @@ def _few(rows: DataFrame) -> DataFrame:
 def contaminations(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``(doc, item_id, n_windows)``: per row key of ``docs``, the benchmark items that it contains.
 
-    Windows with fewer than MIN_LITERAL_WORDS ordinary words say too little and are left out, as are
-    items shorter than a window.
+    Windows with fewer than MIN_LITERAL_WORDS ordinary words say too little and are left out. Items
+    without any other window, such as short ones, are found where all their words stand unchanged, so an
+    item of one word is in every document with that word.
     """
-    items = benchmark.select("item_id", slots(F.col("text")).alias("slots")).where(F.size("slots") >= size).distinct()
+    items = benchmark.select("item_id", slots(F.col("text")).alias("slots")).where(F.size("slots") > 0).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "slots"))
     literal = lambda w: ~placeholder(w).isin(NAME, NUMBER, UNIT)
     enough = F.size(F.filter(F.slice("slots", F.col("place") + 1, size), literal)) >= MIN_LITERAL_WORDS
-    asked = _few(
+    asked = (
         template_windows(items, "item", size).join(items, "item").where(enough)
-        .select("item", F.col("place").alias("item_place"), "window"))
+        .select("item", F.col("place").alias("item_place"), "window", F.lit(False).alias("whole")).checkpoint()
+    )
+    # Whole items are looked up by their first words, a window at most, and then compared to their end.
+    start = F.slice("slots", 1, size)
+    whole = items.join(asked, "item", "left_anti").select(
+        "item", F.lit(0).alias("item_place"), F.xxhash64(F.transform(start, _written)).alias("window"), F.lit(True).alias("whole"),
+        F.size(start).alias("length")).checkpoint()
+    lengths = sorted(r["length"] for r in whole.select("length").distinct().collect())
+    asked = _few(asked.unionByName(whole.drop("length")))
     texts = docs.select(row_key().alias("doc"), slots(F.col("text")).alias("slots"))
-    matches = template_windows(texts, "doc", size).join(asked, "window").select(
-        "doc", "item", "item_place", (F.col("place") - F.col("item_place")).alias("shift"))
+    matches = template_windows(texts, "doc", size, lengths).join(asked, "window").select(
+        "doc", "item", "whole", "item_place", (F.col("place") - F.col("item_place")).alias("shift"))
     runs = _matching_runs(matches, size).join(items.select("item", "item_id", F.col("slots").alias("asked")), "item")
-    length = F.col("last") - F.col("first") + size
-    runs = _few(runs.select("doc", "item_id", "n_windows", (F.col("first") + F.col("shift")).alias("place"),
+    length = F.when(F.col("whole"), F.size("asked")).otherwise(F.col("last") - F.col("first") + size)
+    runs = _few(runs.select("doc", "item_id", "whole", "n_windows", (F.col("first") + F.col("shift")).alias("place"),
                             F.slice("asked", F.col("first") + 1, length).alias("asked")))
     said = F.slice("slots", F.col("place") + 1, F.size("asked"))
     pairs = F.zip_with("asked", said, lambda a, d: F.struct(a.alias("a"), d.alias("d")))
-    copies = texts.join(runs, "doc").select("doc", "item_id", "n_windows", pairs.alias("pairs")).where(_is_copy(F.col("pairs"), size))
+    copies = texts.join(runs, "doc").select("doc", "item_id", "whole", "n_windows", pairs.alias("pairs"))
+    unchanged = F.forall("pairs", lambda p: _plain(p["a"]).eqNullSafe(_plain(p["d"])))
+    copies = copies.where(F.when(F.col("whole"), unchanged).otherwise(_is_copy(F.col("pairs"), size)))
     return copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Per row of ``docs``: doc_id, whether it is contaminated, the item_ids found, and the windows they share.
 
-    NULL, empty and short texts are clean. Repeated rows and repeated items change nothing. An empty
+    NULL and empty texts are clean. Repeated rows and repeated items change nothing. An empty
     benchmark leaves all documents clean, and an empty table gives no rows.
     """
     found = contaminations(docs, benchmark, size).groupBy("doc").agg(

@@ -209,6 +209,13 @@ def test_one_odd_value_does_not_hide_a_question(spark):
     assert _contaminated(spark, [ask.format(5, 7)], [ask.format(6, 6)]) == {0: [0]}
 
 
+def test_short_questions_are_found_whole(spark):
+    items = ["What is the capital of France?", "Add 5 kg 7 kg 9 kg 11 kg and 13 kg", "?"]
+    texts = ["He asked: what is the capital of France? Paris.", "What is the capital of Spain?", "Now add 5 kg, 7 kg, 9 kg, 11 kg and 13 kg.",
+             "Add 5 kg 7 kg 9 kg 11 kg and 14 kg", "Add 5 kg 7 kg 9 kg 11 kg", "?"]
+    assert _contaminated(spark, items, texts) == {0: [0], 2: [1]}
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs, no_docs):
     # Made-up personal data.
     values = ["4539578763621486", "4539 5787 6362 1486", "+1 (988) 555-2485", "42.144.35.254", "2024-05-31", "31.05.2024", "ann.42@example.com"]
