@@ -24,13 +24,15 @@ UNITS = (
     "joules", "watts", "kwh", "percent", "cents", "dollars", "euros", "usd", "eur",
 )
 _MARK = "\u0001"
+# How a window is read: with ordinary words at the beginning of sentences, with names there, or as it is written.
+TEMPLATE, NAMES_FIRST, WRITTEN = 0, 1, 2
 
 
 def slots(text: Column) -> Column:
-    """The words of a text without punctuation; names carry a leading mark.
+    """The words of a text without punctuation; certain names carry a leading mark.
 
-    A name is a capitalised word in the middle of a sentence: a letter, digit, comma or semicolon and one
-    white-space character come before it.
+    These are the capitalised words in the middle of a sentence: a letter, digit, comma or semicolon and
+    one white-space character come before them.
     """
     marked = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;]\s.)\p{Ll}+", _MARK + "$0")
     return words(F.regexp_replace(marked, r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D" + _MARK + "]+", ""))
@@ -46,40 +48,45 @@ def placeholder(word: Column) -> Column:
     )
 
 
-def _plain(word: Column) -> Column:
-    return F.lower(F.translate(word, _MARK, ""))
+def _may_be_name(word: Column) -> Column:
+    """Whether a word is capitalised. At the beginning of a sentence, names and ordinary words both are."""
+    return word.startswith(_MARK) | word.rlike(r"^\p{Lu}\p{Ll}")
 
 
-def _written(word: Column) -> Column:
-    """The hash of a word as it is written, which never equals one of a template word."""
-    return F.xxhash64(F.lit("written"), _plain(word))
+def _plain(word: Column) -> Column:
+    return F.lower(F.translate(word, _MARK, ""))
 
 
-def _windows(hashes: Column, size: int) -> Column:
+def _windows(hashes: Column, size: int, reading: int) -> Column:
     starts = F.when(F.size(hashes) >= size, F.sequence(F.lit(1), F.size(hashes) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, size)))
+    return F.transform(starts, lambda i: F.xxhash64(F.lit(reading), F.slice(hashes, i, size)))
 
 
 def template_windows(rows: DataFrame, key: str, size: int, lengths: list[int] | None = None) -> DataFrame:
-    """``(key, place, window)``: the hash of every template window of the column ``slots``.
+    """``(key, reading, place, window)``: the hash of every template window of the column ``slots``.
 
-    For each of ``lengths``, the windows of that many words as they are written come as well.
+    Every window is read twice, as TEMPLATE and as NAMES_FIRST. For each of ``lengths``, the windows of
+    that many words as they are WRITTEN come as well.
     """
-    hashed = rows.select(key, F.transform("slots", lambda w: F.xxhash64(placeholder(w))).alias("hashes"),
-                         F.transform("slots", _written).alias("written"))
-    kinds = F.array(_windows(F.col("hashes"), size), *[_windows(F.col("written"), n) for n in lengths or ()])
-    return hashed.select(key, F.explode(kinds).alias("windows")).select(key, F.posexplode("windows").alias("place", "window"))
+    hashed = rows.select(key, "slots", F.transform("slots", lambda w: F.xxhash64(placeholder(w))).alias("hashes"))
+    hashed = hashed.select(
+        key, "hashes", F.zip_with("slots", "hashes", lambda w, h: F.when(_may_be_name(w), F.xxhash64(F.lit(NAME))).otherwise(h)).alias("names_first"),
+        F.transform("slots", lambda w: F.xxhash64(_plain(w))).alias("written"))
+    kinds = F.array(_windows(F.col("hashes"), size, TEMPLATE), _windows(F.col("names_first"), size, NAMES_FIRST),
+                    *[_windows(F.col("written"), n, WRITTEN) for n in lengths or ()])
+    return hashed.select(key, F.posexplode(kinds).alias("reading", "windows")).select(
+        key, "reading", F.posexplode("windows").alias("place", "window"))
 
 
 def _matching_runs(matches: DataFrame, size: int) -> DataFrame:
-    """Runs of touching windows, ``first`` to ``last``, from rows (doc, item, whole, item_place, shift) of matching ones."""
-    aligned = Window.partitionBy("doc", "item", "whole", "shift")
+    """Runs of touching windows, ``first`` to ``last``, from rows (doc, item, reading, item_place, shift) of matching ones."""
+    aligned = Window.partitionBy("doc", "item", "reading", "shift")
     ordered = aligned.orderBy("item_place")
     begins = F.coalesce(F.col("item_place") - F.lag("item_place").over(ordered) > size, F.lit(True))
     return (
         matches.distinct().withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(ordered))
         .withColumn("n_windows", F.count("*").over(aligned))
-        .groupBy("doc", "item", "whole", "shift", "run", "n_windows").agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))
+        .groupBy("doc", "item", "reading", "shift", "run", "n_windows").agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))
     )
 
 
@@ -90,9 +97,10 @@ def _is_copy(pairs: Column, size: int) -> Column:
     question then has one new value throughout. Exceptions are forgiven while more values agree than not.
     """
     is_slot = lambda p: placeholder(p["a"]).isin(NAME, NUMBER, UNIT)
+    may_change = lambda p: is_slot(p) | _may_be_name(p["a"])
     same = lambda p: _plain(p["a"]) == _plain(p["d"])
     verbatim = F.array_join(F.transform(pairs, lambda p: F.when(same(p), "=").otherwise("x")), "").contains("=" * size)
-    changed = F.filter(pairs, lambda p: is_slot(p) & ~same(p))
+    changed = F.filter(pairs, lambda p: may_change(p) & ~same(p))
     replaced = F.array_distinct(F.transform(changed, lambda p: _plain(p["a"])))
     replacements = F.array_distinct(F.transform(changed, lambda p: F.concat_ws(" ", _plain(p["a"]), _plain(p["d"]))))
     conflicts = F.size(replacements) - F.size(replaced)
@@ -115,31 +123,31 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WOR
     """
     items = benchmark.select("item_id", slots(F.col("text")).alias("slots")).where(F.size("slots") > 0).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "slots"))
-    literal = lambda w: ~placeholder(w).isin(NAME, NUMBER, UNIT)
+    literal = lambda w: ~placeholder(w).isin(NAME, NUMBER, UNIT) & ((F.col("reading") == TEMPLATE) | ~_may_be_name(w))
     enough = F.size(F.filter(F.slice("slots", F.col("place") + 1, size), literal)) >= MIN_LITERAL_WORDS
     asked = (
         template_windows(items, "item", size).join(items, "item").where(enough)
-        .select("item", F.col("place").alias("item_place"), "window", F.lit(False).alias("whole")).checkpoint()
+        .select("item", "reading", F.col("place").alias("item_place"), "window").checkpoint()
     )
     # Whole items are looked up by their first words, a window at most, and then compared to their end.
     start = F.slice("slots", 1, size)
     whole = items.join(asked, "item", "left_anti").select(
-        "item", F.lit(0).alias("item_place"), F.xxhash64(F.transform(start, _written)).alias("window"), F.lit(True).alias("whole"),
-        F.size(start).alias("length")).checkpoint()
+        "item", F.lit(WRITTEN).alias("reading"), F.lit(0).alias("item_place"),
+        F.xxhash64(F.lit(WRITTEN), F.transform(start, lambda w: F.xxhash64(_plain(w)))).alias("window"), F.size(start).alias("length")).checkpoint()
     lengths = sorted(r["length"] for r in whole.select("length").distinct().collect())
     asked = _few(asked.unionByName(whole.drop("length")))
     texts = docs.select(row_key().alias("doc"), slots(F.col("text")).alias("slots"))
-    matches = template_windows(texts, "doc", size, lengths).join(asked, "window").select(
-        "doc", "item", "whole", "item_place", (F.col("place") - F.col("item_place")).alias("shift"))
+    matches = template_windows(texts, "doc", size, lengths).drop("reading").join(asked, "window").select(
+        "doc", "item", "reading", "item_place", (F.col("place") - F.col("item_place")).alias("shift"))
     runs = _matching_runs(matches, size).join(items.select("item", "item_id", F.col("slots").alias("asked")), "item")
-    length = F.when(F.col("whole"), F.size("asked")).otherwise(F.col("last") - F.col("first") + size)
-    runs = _few(runs.select("doc", "item_id", "whole", "n_windows", (F.col("first") + F.col("shift")).alias("place"),
+    length = F.when(F.col("reading") == WRITTEN, F.size("asked")).otherwise(F.col("last") - F.col("first") + size)
+    runs = _few(runs.select("doc", "item_id", "reading", "n_windows", (F.col("first") + F.col("shift")).alias("place"),
                             F.slice("asked", F.col("first") + 1, length).alias("asked")))
     said = F.slice("slots", F.col("place") + 1, F.size("asked"))
     pairs = F.zip_with("asked", said, lambda a, d: F.struct(a.alias("a"), d.alias("d")))
-    copies = texts.join(runs, "doc").select("doc", "item_id", "whole", "n_windows", pairs.alias("pairs"))
+    copies = texts.join(runs, "doc").select("doc", "item_id", "reading", "n_windows", pairs.alias("pairs"))
     unchanged = F.forall("pairs", lambda p: _plain(p["a"]).eqNullSafe(_plain(p["d"])))
-    copies = copies.where(F.when(F.col("whole"), unchanged).otherwise(_is_copy(F.col("pairs"), size)))
+    copies = copies.where(F.when(F.col("reading") == WRITTEN, unchanged).otherwise(_is_copy(F.col("pairs"), size)))
     return copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"))
 
 

@@ -216,6 +216,12 @@ def test_short_questions_are_found_whole(spark):
     assert _contaminated(spark, items, texts) == {0: [0], 2: [1]}
 
 
+def test_names_may_begin_sentences(spark):
+    ask = "{0} has 5 red apples. {1} has 7 green pears. {0} eats 2 apples. {1} buys 3 pears."
+    texts = [ask.format("Mia", "Bob"), "Once more. " + ask.format("Eve", "Jim").replace("5", "6"), "Tom has 5 red apples."]
+    assert _contaminated(spark, [ask.format("Tom", "Ann")], texts) == {0: [0], 1: [0]}
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs, no_docs):
     # Made-up personal data.
     values = ["4539578763621486", "4539 5787 6362 1486", "+1 (988) 555-2485", "42.144.35.254", "2024-05-31", "31.05.2024", "ann.42@example.com"]
