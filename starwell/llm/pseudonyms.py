@@ -3,7 +3,8 @@
 Card numbers, telephone numbers, IP addresses, dates and the names in e-mail addresses are validated and
 then permuted within their format by a keyed Feistel network: a card number becomes another valid card
 number, a date another date. Equal values get equal pseudonyms everywhere, and different values different
-ones. Without the key the originals cannot be told.
+ones. Without the key the originals cannot be told. Telephone numbers are linked with and without their
+country code. Dates with slashes are read day first, or month first where only that is a date, and stay so.
 """
 
 from __future__ import annotations
@@ -15,7 +16,20 @@ ROUNDS = 8
 # The name in an address has 64 characters at most. Groups repeat possessively, since Java's regular
 # expressions would otherwise go one call deeper for each part of a long host.
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
-PHONE = r"\+\d{1,3} ?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)"
+# Country codes by the number of digits that follow them: ten, nine, or several lengths.
+TEN, NINE = "1|7|44|52|91", "27|3[134]|4[18]|61|351"
+OTHER = (
+    r"2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|2[1-69]\d|3[578]\d|42\d|5[09]\d|6[789]\d|8[058]\d|9[679]\d"
+)
+_NEXT = r"(?:[ ./()-]{0,2}\d)"
+NATIONAL = r"(?:\(\d{3}\) ?|[2-9](?<![\p{L}\p{N}.+-].)\d\d[ .-]|1(?<![\p{L}\p{N}.+-].)[ .-]\(?\d{3}\)?[ .-])\d{3}[ .-]\d{4}"
+PHONE = (
+    r"(?:\+(?:\d{1,3} ?\(\d{3}\) ?\d{3}[ -]\d{4}|"
+    rf"(?:{TEN})(?: ?\(0\))?{_NEXT}{{10}}|(?:{NINE})(?: ?\(0\))?{_NEXT}{{9}}|(?:{OTHER})(?: ?\(0\))?{_NEXT}{{6,10}}\d)(?!\d)|"
+    rf"{NATIONAL}(?![\p{{L}}\p{{N}}]|[.-]\d))"
+)
+# The digits of a telephone number that stay: the country code, and a zero that is dialled only at home.
+COUNTRY = rf"^(?:\+(?:\d{{1,3}}(?= ?\()|{TEN}|{NINE}|{OTHER})(?: ?\(0\))?|1(?=[ .-]))"
 NUMBER = (
     r"\d(?<![\p{L}\p{N}.-]\d)(?:"
     r"\d{3}-\d\d-\d\d|\d?[./]\d\d?[./]\d{4}|"  # dates: 2024-05-31, 31.5.2024, 31/05/2024
@@ -74,7 +88,13 @@ def _date(value: Column) -> Column:
     parts = F.split(value, r"[./-]")
     iso = value.rlike(r"^\d{4}-")
     year, month, day = F.when(iso, parts[0]).otherwise(parts[2]), parts[1], F.when(iso, parts[2]).otherwise(parts[0])
-    return F.try_to_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd")
+    read = lambda m, d: F.try_to_date(F.concat_ws("-", year, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")), "yyyy-MM-dd")
+    return F.coalesce(read(month, day), F.when(value.contains("/"), read(day, month)))
+
+
+def _month_first(value: Column) -> Column:
+    """Whether a valid date with slashes has its month first, which shows where the second number is above 12."""
+    return value.contains("/") & (F.split(value, "/")[1].cast("int") > 12)
 
 
 def kind_of(value: Column) -> Column:
@@ -83,7 +103,7 @@ def kind_of(value: Column) -> Column:
     is_date = value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})$")
     in_cycle = F.year(_date(value)).between(1800, 2199)
     return (
-        F.when(value.contains("@"), "email").when(value.startswith("+"), "phone")
+        F.when(value.contains("@"), "email").when(value.startswith("+") | value.rlike(f"^{NATIONAL}$"), "phone")
         .when(is_date, F.when(in_cycle, "date"))
         .when(value.rlike(r"^\d+(\.\d+){3}$"), F.when(F.forall(octets, lambda o: o < 256), "ip"))
         .when(_luhn_sum(_digits(value), 1) % 10 == 0, "card")
@@ -96,14 +116,14 @@ def pseudonym(value: Column, key: str) -> Column:
     tens = lambda x: F.transform(x, lambda _: F.lit(10))
     body = feistel(F.slice(digits, 1, F.size(digits) - 1), tens(F.slice(digits, 1, F.size(digits) - 1)), key, F.lit("card"))
     check = (10 - _luhn_sum(body, 0) % 10) % 10
-    country = F.length(F.regexp_extract(value, r"^\+(\d*)", 1))
+    country = F.size(_digits(F.regexp_extract(value, COUNTRY, 0)))
     national = F.slice(digits, country + 1, F.size(digits) - country)
     octets = F.split(value, r"\.").cast("array<long>")
     days = F.datediff(_date(value), F.lit(CYCLE_START).cast("date")).cast("long")
     mixed = feistel(F.array(F.floor(days / CYCLE[1]), days % CYCLE[1]), F.array(*[F.lit(c) for c in CYCLE]), key, F.lit("date"))
     moved = F.date_add(F.lit(CYCLE_START).cast("date"), (F.get(mixed, F.lit(0)) * CYCLE[1] + F.get(mixed, F.lit(1))).cast("int"))
     iso = value.rlike(r"^\d{4}-")
-    shape = F.when(iso, F.date_format(moved, "yyyyMMdd")).otherwise(F.date_format(moved, "ddMMyyyy"))
+    shape = F.when(iso, F.date_format(moved, "yyyyMMdd")).when(_month_first(value), F.date_format(moved, "MMddyyyy")).otherwise(F.date_format(moved, "ddMMyyyy"))
     sign = F.when(value.contains("/"), "/").otherwise(".")
     written = F.when(iso, F.date_format(moved, "yyyy-MM-dd")).otherwise(
         F.concat(F.substring(shape, 1, 2), sign, F.substring(shape, 3, 2), sign, F.substring(shape, 5, 4)))

@@ -239,6 +239,20 @@ def test_pseudonyms_keep_format_and_links(spark, docs, no_docs):
     assert pseudonyms.pseudonymise(no_docs, "k").count() == 0
 
 
+def test_usual_ways_to_write_numbers_and_dates(spark):
+    # Made-up telephone numbers and dates.
+    phones = ["+1 (988) 555-2485", "988-555-2485", "(988) 555-2485", "+19885552485", "+1 988 555 2485", "1-988-555-2485"]
+    london = ["+44 20 7946 0958", "+44 (0)20 7946 0958", "+442079460958"]
+    values = [*phones, *london, "12/31/2024", "31/12/2024"]
+    frame = spark.createDataFrame([(1, "x " + " y, ".join([*values, "+999 1", "13/13/2024", "100-20-3000"]) + " 5 z", "en", "s", 1)], DOCS)
+    row = pseudonyms.pseudonymise(frame, "k").first()
+    new = row.text.removeprefix("x ").removesuffix(" 5 z").split(" y, ")
+    digits = lambda v: "".join(c for c in v if c.isdigit())
+    assert (row.n_phone, row.n_date) == (9, 2) and new[11:] == ["+999 1", "13/13/2024", "100-20-3000"]
+    assert len({digits(v)[-10:] for v in new[:6]}) == 1 and len({digits(v)[-10:] for v in new[6:9]}) == 1
+    assert not set(new[:11]) & set(values) and new[9].split("/")[:2] == new[10].split("/")[1::-1]
+
+
 def test_very_long_addresses_do_no_harm(spark):
     # Made-up addresses: one with a host of many parts, and one whose name is too long to be real.
     long_host, long_name = "ann@b" + ".c" * 100_000, "a" * 100_000 + "@b.cc"
