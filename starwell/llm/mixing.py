@@ -19,6 +19,10 @@ SHARE = 1.5
 MAX_REPEATS = 2
 BLOCKS_PER_SOURCE = 4096
 MAX_BLOCK_WORDS = 8192
+# Small sources are cut into this many blocks at least, or into single words.
+MIN_BLOCKS = 1024
+# The points of the schedule give a source a few slots more or less than its share; so many are drawn in excess.
+SPARE_SLOTS = 8
 ROWS_PER_CHUNK = 5_000
 GOLDEN = 0.6180339887498949
 
@@ -64,12 +68,14 @@ def running_total(rows: DataFrame, group: str, chunk: str, order: list[str], val
 def schedule(sources: DataFrame) -> DataFrame:
     """``(slot, number, block)``: which block of which source each slot of the mix takes.
 
-    ``sources`` has the columns number, n_blocks and slots, the number of slots that a source is due.
+    ``sources`` has the columns number, n_blocks and slots, the number of slots that a source is due
+    and, rounded, gets.
     """
     every = Window.partitionBy()
-    upto = F.sum("slots").over(Window.orderBy("number"))
-    spans = sources.where("slots > 0").withColumn("all", F.sum("slots").over(every)).select(
-        "number", "n_blocks", "all", ((upto - F.col("slots")) / F.col("all")).alias("low"), (upto / F.col("all")).alias("high"))
+    upto = F.sum("drawn").over(Window.orderBy("number"))
+    spans = sources.where("slots > 0").withColumn("drawn", F.col("slots") + SPARE_SLOTS).withColumn("all", F.sum("drawn").over(every)).select(
+        "number", "n_blocks", F.round("slots").alias("due"), "all", ((upto - F.col("drawn")) / F.col("all")).alias("low"),
+        (upto / F.col("all")).alias("high"))
     total = spans.agg(F.coalesce(F.round(F.max("all")), F.lit(0.0))).first()[0]
     # Points meet the spans by a grid: an equality join, and then a look at the exact limits.
     grid = 4096
@@ -78,9 +84,9 @@ def schedule(sources: DataFrame) -> DataFrame:
     points = sources.sparkSession.range(int(total)).select(
         F.col("id").alias("slot"), F.pmod((F.col("id") + 0.5) * GOLDEN, F.lit(1.0)).alias("point"))
     drawn = points.withColumn("cell", cell(F.col("point"))).join(spans, "cell").where("point >= low and point < high")
-    drawn = drawn.select("slot", "number", "n_blocks", F.lit(1).alias("one"), F.floor(F.col("slot") / 100_000).alias("chunk"))
+    drawn = drawn.select("slot", "number", "n_blocks", "due", F.lit(1).alias("one"), F.floor(F.col("slot") / 100_000).alias("chunk"))
     ranked = running_total(drawn, "number", "chunk", ["slot"], "one", "rank")
-    return ranked.where(F.col("rank") < MAX_REPEATS * F.col("n_blocks")).select(
+    return ranked.where(F.col("rank") < F.least("due", MAX_REPEATS * F.col("n_blocks"))).select(
         "slot", "number", (F.col("rank") % F.col("n_blocks")).alias("block"))
 
 
@@ -99,7 +105,7 @@ def mix(docs: DataFrame) -> DataFrame:
     block_words = min(MAX_BLOCK_WORDS, max(1, n_words // (BLOCKS_PER_SOURCE * max(1, n_sources))))
     sources = (
         source_targets(sizes.drop("rows"))
-        .withColumn("n_blocks", F.greatest(F.lit(1), F.round(F.col("source_size") / block_words)).cast("long"))
+        .withColumn("n_blocks", F.greatest(F.lit(1), F.least("source_size", F.lit(MIN_BLOCKS)), F.round(F.col("source_size") / block_words)).cast("long"))
         .withColumn("block_words", F.col("source_size") / F.col("n_blocks"))
         .withColumn("slots", F.when(F.col("source_size") > 0, F.col("target") / F.col("block_words")).otherwise(0.0))
         .checkpoint()

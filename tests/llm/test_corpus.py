@@ -159,6 +159,12 @@ def test_lines_on_many_sites(spark, no_docs):
     assert lines.drop_spread_lines(no_docs).count() == 0
 
 
+def test_small_sources_get_their_share(spark):
+    due = [4000.0, 3.0, 5000.0, 2.0, 900.0, 1.0, 7000.0, 4.0, 3000.0, 2.0]
+    sources = spark.createDataFrame([(i, 10_000, n) for i, n in enumerate(due)], "number int, n_blocks long, slots double")
+    assert {r.number: r["count"] for r in mixing.schedule(sources).groupBy("number").count().collect()} == dict(enumerate(due))
+
+
 def test_mix_follows_the_targets(spark, docs, no_docs):
     sizes = {"a": 900, "b": 5000, "c": 100, "d": 2500, None: 700, "e": 0}
     order = sorted(sizes, key=lambda s: (s is None, s))
