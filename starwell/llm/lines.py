@@ -18,8 +18,12 @@ SKETCH_LOG2 = 10
 SKETCH_MARGIN = 5 * 1.04 / 2 ** (SKETCH_LOG2 / 2)
 
 
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(" \t\n\v\f\r")))
+
+
 def _line_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
+    return F.transform(F.split(text, "\n"), _line_hash)
 
 
 def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -55,7 +59,7 @@ def drop_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
         .groupBy("doc").agg(F.collect_set("line").alias("cut_lines"))
         .select(F.col("doc").alias("cut_doc"), "cut_lines")
     )
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(cuts["cut_lines"], F.xxhash64(F.trim(line))))
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(cuts["cut_lines"], _line_hash(line)))
     text = F.when(cuts["cut_lines"].isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     rows = docs.join(cuts, row_key() == cuts["cut_doc"], "left")
     return rows.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -159,6 +159,12 @@ def test_lines_on_many_sites(spark, no_docs):
     assert lines.drop_spread_lines(no_docs).count() == 0
 
 
+def test_white_space_around_lines_does_not_matter(spark):
+    rows = [(i, f"top {i}\r\n\r\n" + ("notice\r\n" if i % 2 else "notice\n") + f"end {i}", "en", f"s{i}", 1) for i in range(12)]
+    expected = [rows[0], *[(r[0], f"top {r[0]}\r\n\r\nend {r[0]}", *r[2:]) for r in rows[1:]]]
+    assert _bag(lines.drop_spread_lines(spark.createDataFrame(rows, DOCS))) == Counter(expected)
+
+
 def test_small_sources_get_their_share(spark):
     due = [4000.0, 3.0, 5000.0, 2.0, 900.0, 1.0, 7000.0, 4.0, 3000.0, 2.0]
     sources = spark.createDataFrame([(i, 10_000, n) for i, n in enumerate(due)], "number int, n_blocks long, slots double")
