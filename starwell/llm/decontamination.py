@@ -108,10 +108,10 @@ def _is_copy(pairs: Column, size: int) -> Column:
     return verbatim | (conflicts == 0) | (agreeing > conflicts)
 
 
-def _few(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once, and broadcast in joins if their number allows it."""
+def _few(rows: DataFrame, weight: Column) -> DataFrame:
+    """``rows``, computed once, and broadcast in joins if the sum of their ``weight`` allows it."""
     rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_WINDOWS else rows
+    return F.broadcast(rows) if (rows.agg(F.sum(weight)).first()[0] or 0) <= MAX_BROADCAST_WINDOWS else rows
 
 
 def contaminations(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -135,14 +135,14 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WOR
         "item", F.lit(WRITTEN).alias("reading"), F.lit(0).alias("item_place"),
         F.xxhash64(F.lit(WRITTEN), F.transform(start, lambda w: F.xxhash64(_plain(w)))).alias("window"), F.size(start).alias("length")).checkpoint()
     lengths = sorted(r["length"] for r in whole.select("length").distinct().collect())
-    asked = _few(asked.unionByName(whole.drop("length")))
+    asked = _few(asked.unionByName(whole.drop("length")), F.lit(1))
     texts = docs.select(row_key().alias("doc"), slots(F.col("text")).alias("slots"))
     matches = template_windows(texts, "doc", size, lengths).drop("reading").join(asked, "window").select(
         "doc", "item", "reading", "item_place", (F.col("place") - F.col("item_place")).alias("shift"))
     runs = _matching_runs(matches, size).join(items.select("item", "item_id", F.col("slots").alias("asked")), "item")
     length = F.when(F.col("reading") == WRITTEN, F.size("asked")).otherwise(F.col("last") - F.col("first") + size)
     runs = _few(runs.select("doc", "item_id", "reading", "n_windows", (F.col("first") + F.col("shift")).alias("place"),
-                            F.slice("asked", F.col("first") + 1, length).alias("asked")))
+                            F.slice("asked", F.col("first") + 1, length).alias("asked")), F.size("asked"))
     said = F.slice("slots", F.col("place") + 1, F.size("asked"))
     pairs = F.zip_with("asked", said, lambda a, d: F.struct(a.alias("a"), d.alias("d")))
     copies = texts.join(runs, "doc").select("doc", "item_id", "reading", "n_windows", pairs.alias("pairs"))
