@@ -20,8 +20,7 @@ from starwell.llm.common import text_values
 SYMBOLS = "#*$%&|<>"
 CLASSES = ("space", "lower", "upper", "digit", "punctuation", "symbol", "other")
 COMMON_WORDS = 50
-# A language with less than this share of all characters gets no reference, so there are a thousand at most.
-MIN_LANGUAGE_SHARE = 0.001
+MAX_BROADCAST_LANGUAGES = 20_000
 MIN_CHARACTERS = 200
 MIN_WORDS = 100
 MAX_CHARACTER_DISTANCE = 0.3
@@ -103,12 +102,10 @@ def _counts(batches: Iterator[pa.RecordBatch], most: int = 300_000) -> Iterator[
     yield from rows()
 
 
-def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> dict[str, tuple[np.ndarray, dict, np.ndarray]]:
-    """Per language its character-class counts, its common words by rank, and their counts (all others last).
+def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
+    """``(lang, reference)``: per language its character-class counts, its common words, and their counts (all others last).
 
-    All words of all documents count; NULL is a language of its own, under the empty name. Languages
-    with under MIN_LANGUAGE_SHARE of the characters get no reference, so what reaches the driver is
-    bounded by that share and ``common_words``.
+    All words of all documents count; NULL is a language of its own, under the empty name.
     """
     counts = (
         docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
@@ -121,17 +118,11 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> di
         .groupBy("lang").agg(
             F.map_from_entries(F.collect_list(F.when(~F.col("is_word"), F.struct("item", "n")))).alias("sums"),
             F.sort_array(F.collect_list(F.when(F.col("is_word"), F.struct("rank", "item", "n")))).alias("words"))
-        .withColumn("size", F.aggregate(F.map_values("sums"), F.lit(0).cast("long"), lambda a, n: a + n))
-        .where(F.col("size") > 0)
-        .withColumn("all", F.sum("size").over(Window.partitionBy()))
-        .where(F.col("size") >= MIN_LANGUAGE_SHARE * F.col("all"))
     )
-    found = {}
-    for r in by_lang.collect():
-        times = [w["n"] for w in r["words"]]
-        found[r["lang"]] = (np.array([r["sums"][c] for c in CLASSES]), {w["item"].encode("utf-8"): i for i, w in enumerate(r["words"])},
-                            np.array([*times, r["sums"]["words"] - sum(times)]))
-    return found
+    others = F.col("sums")["words"] - F.aggregate("words.n", F.lit(0).cast("long"), lambda a, n: a + n)
+    return by_lang.select("lang", F.struct(
+        F.array(*[F.col("sums")[c] for c in CLASSES]).alias("classes"), F.col("words.item").alias("words"),
+        F.concat("words.n", F.array(others)).alias("times")).alias("reference"))
 
 
 def judge(docs: DataFrame, max_character_distance: float = MAX_CHARACTER_DISTANCE,
@@ -143,20 +134,23 @@ def judge(docs: DataFrame, max_character_distance: float = MAX_CHARACTER_DISTANC
     - n_repeat_words: words in five-word windows that the text holds twice or more.
     - base_failed: fewer than ten words, or over a fifth of them repeated in such windows.
     - character_distance, word_distance: Jensen-Shannon distances of the character classes and of the
-      common words. NULL for texts too short to tell (MIN_CHARACTERS, MIN_WORDS) and for languages
-      without a reference; a NULL distance rejects nothing.
+      common words. NULL for texts too short to tell (MIN_CHARACTERS, MIN_WORDS); a NULL
+      distance rejects nothing.
 
     NULL, empty and blank texts have no words and fail the base rules. Repeated rows are judged alike.
     An empty table gives no rows.
     """
-    references = language_references(docs)
+    references = language_references(docs).checkpoint()
+    if references.count() <= MAX_BROADCAST_LANGUAGES:
+        references = F.broadcast(references)
+    known = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(references, "lang", "left")
     fields = pa.schema([(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
                        + [("character_distance", pa.float64()), ("word_distance", pa.float64())])
 
-    def measure(text: str, lang: str | None) -> tuple:
+    def measure(text: str, reference: tuple | None) -> tuple:
         parts, classes = text.encode("utf-8").split(), character_classes(text)
         apart, words_apart = None, None
-        if reference := references.get(lang or ""):
+        if reference:
             if len(text) >= MIN_CHARACTERS:
                 apart = js_distance(classes, reference[0])
             if len(parts) >= MIN_WORDS:
@@ -168,13 +162,18 @@ def judge(docs: DataFrame, max_character_distance: float = MAX_CHARACTER_DISTANC
 
     @F.arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                  "character_distance double, word_distance double")
-    def measured(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        rows = [measure(t or "", lang) for t, lang in zip(text_values(texts), langs.to_pylist(), strict=True)]
+    def measured(texts: pa.Array, langs: pa.Array, given: pa.Array) -> pa.Array:
+        found, rows = {}, []
+        for i, (text, lang) in enumerate(zip(text_values(texts), langs.to_pylist(), strict=True)):
+            if lang not in found:
+                r = given[i].as_py()
+                found[lang] = r and (np.array(r["classes"]), {w.encode("utf-8"): k for k, w in enumerate(r["words"])}, np.array(r["times"]))
+            rows.append(measure(text or "", found[lang]))
         columns = list(zip(*rows, strict=True)) or [[]] * len(fields)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], fields=list(fields))
 
     return (
-        docs.select("doc_id", measured("text", "lang").alias("m")).select("doc_id", "m.*")
+        known.select("doc_id", measured("text", "lang", "reference").alias("m")).select("doc_id", "m.*")
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed")
                     & (F.coalesce("character_distance", F.lit(0.0)) <= max_character_distance)

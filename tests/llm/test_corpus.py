@@ -137,6 +137,13 @@ def test_unusual_text_is_rejected(spark):
     assert kept == set(range(40))
 
 
+def test_rare_languages_are_judged_too(spark):
+    rows = [(i, _text(i, 300), "xx", "s", 1) for i in range(20)] + [(20, _text(20, 300).upper().replace(" ", "!! "), "xx", "s", 1)]
+    rows += [(100 + i, _text(i, 200_000), "en", "s", 1) for i in range(40)]
+    judged = quality.judge(spark.createDataFrame(rows, DOCS)).where("doc_id < 100").collect()
+    assert {r.doc_id for r in judged if r.kept} == set(range(20))
+
+
 def test_toxicity(spark, docs, no_docs):
     # Insults made up for the test.
     labelled = [(_text(i, 40) + (" you grobnik" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)] + [(None, 0), ("", None)]
