@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starwell.llm import decontamination, lines, mixing, pseudonyms, quality, simhash, substrings, toxicity, urls
+from starwell.llm import clustering, decontamination, infilling, lines, minhash, mixing, pseudonyms, quality, simhash, substrings, toxicity, urls
 
 PSEUDONYM_KEY_SETTING = "spark.starwell.pseudonymKey"
 
@@ -65,3 +66,25 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality.judge(_table(spark, tables_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                          "character_distance", "word_distance")
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle example, and of the text restored from it."""
+    made = infilling.fill_in_middle(_table(spark, tables_dir, "documents"), unit="line", seed=7)
+    digest = lambda text: F.sha2(text, 256)
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, with the inertia and a digest of the centroid."""
+    assigned, centroids = clustering.cluster_vectors(_table(spark, tables_dir, "embeddings"), k=40, dimensions=64, rounds=5, seed=2)
+    texts = [(i, ",".join(map(str, c))) for i, c in enumerate(centroids)]
+    digests = spark.createDataFrame(texts, "cluster int, components string").select("cluster", F.sha2("components", 256).alias("centroid_sha256"))
+    return clustering.with_inertia(assigned).join(F.broadcast(digests), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by its pairs of words."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)

@@ -25,7 +25,6 @@ LOOK_ALIKES = dict(zip("асеіјорѕухһԁԛԝαεικνορτυχ", "acei
 SUBSTITUTES = dict(zip("013457@$", "oieastas", strict=True))
 MIN_PREFIX, MAX_PREFIX = 3, 10
 MAX_FIT_ROWS = 20_000
-MAX_CANDIDATES = 20_000
 MIN_TOXIC_DOCS = 5
 MIN_LOG_ODDS = 2.5
 
@@ -119,7 +118,6 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
         .where(F.col("n_toxic") >= MIN_TOXIC_DOCS)
         .withColumn("odds", F.log((F.col("n_toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("n_clean") + 0.5) / (n_clean + 1)))
         .where(F.col("odds") >= MIN_LOG_ODDS)
-        .orderBy(F.desc("n_toxic"), "entry").limit(MAX_CANDIDATES)
     )
     weights = _choose({r["entry"]: r["odds"] for r in counts.collect()})
     return _calibrated(sample, Lexicon(weights, exceptions=exceptions))
