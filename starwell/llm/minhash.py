@@ -6,12 +6,11 @@ as many rounds as there are places, a round fills one given place, so that every
 Two sketches agree in a place with the probability that is the similarity of the sets, and the number of places that agree
 keeps as close to its mean as with independent hash functions, at a fraction of their cost.
 
-Places are joined to bands. Sets with an equal band are candidates, and every link is confirmed on the full sets. Equal
-sets enter the search once. The others are not compared in all pairs:
-
-- each candidate is first compared with the smallest member of its band, which joins most of a group;
-- only bands that still hold several groups are looked at again, and only for pairs across groups. What is known of
-  their distances to the smallest member rules out most of these, by the triangle inequality.
+Some places are joined to bands. Sets with an equal band are candidates, and every link is confirmed on the full sets.
+Candidates whose sketches agree in too few places are left out first: one bit of every place is enough to tell,
+and comparing those takes a few machine instructions. Equal sets enter the search once. The others are not listed in
+all pairs: each candidate is first compared with the smallest member of its band, which joins most of a group, and only
+bands that still hold several groups are looked at again, for pairs across groups.
 """
 
 from __future__ import annotations
@@ -27,10 +26,11 @@ from starwell.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# At a similarity of 0.8 two sets share none of 40 bands of 5 places with a probability of 1e-7.
-BANDS = 40
-BAND_PLACES = 5
-_PLACES = BANDS * BAND_PLACES
+# At a similarity of 0.8 two sets share none of 48 bands of 6 places with a probability below 1e-6.
+BANDS = 48
+BAND_PLACES = 6
+_PLACES = 1024
+_EMPTY = np.iinfo(np.uint64).max
 _STEP = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,10 +71,10 @@ def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndar
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """The ``_PLACES`` values that stand for a non-empty set."""
-    places = np.full(_PLACES, np.iinfo(np.uint64).max)
+    places = np.full(_PLACES, _EMPTY, np.uint64)
     # So many rounds at once fill most sketches.
-    at_once, begun = max(1, -(-6 * _PLACES // len(shingles))), 0
-    while begun < 2 * _PLACES and (places == np.iinfo(np.uint64).max).any():
+    at_once, begun = max(1, -(-4 * _PLACES // len(shingles))), 0
+    while begun < 2 * _PLACES and places.max() == _EMPTY:
         rounds = np.arange(begun, min(begun + at_once, 2 * _PLACES))
         hashes = _mixed(shingles[None] ^ _ROUND_KEYS[rounds, None])
         at = ((hashes >> np.uint64(32)) * np.uint64(_PLACES) >> np.uint64(32)).astype(np.int64)
@@ -89,24 +89,32 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 def bands(places: np.ndarray) -> np.ndarray:
     """One key for each run of ``BAND_PLACES`` values, different for every band."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in places.reshape(BANDS, BAND_PLACES).T:
+    for column in places[:BANDS * BAND_PLACES].reshape(BANDS, BAND_PLACES).T:
         keys = _mixed(keys * _ODD + column)
     return keys
 
 
+def low_bits(places: np.ndarray) -> np.ndarray:
+    """The lowest bit of every place, 64 to a number."""
+    return np.packbits((places & np.uint64(1)).astype(bool)).view(np.uint64)
+
+
 def _sketched(text: Column, shingle_words: int) -> Column:
-    """The set's size, 128 bits that name the set, and its bands; NULL bands for a text without words."""
-    @F.arrow_udf("n_shingles long, set_a long, set_b long, bands array<long>")
+    """The set's size, 128 bits that name the set, its bands and low bits; these are NULL for a text without words."""
+    @F.arrow_udf("n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
     def run(texts: pa.Array) -> pa.Array:
-        sizes, names, keys = [], [], []
+        sizes, names, keys, bits = [], [], [], []
         for text in text_values(texts):
             found = shingle_set(text, shingle_words)
             sizes.append(len(found))
             names.append(np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), np.int64))
-            keys.append(bands(sketch(found)).view(np.int64) if len(found) else None)
+            places = sketch(found) if len(found) else None
+            keys.append(None if places is None else bands(places).view(np.int64))
+            bits.append(None if places is None else low_bits(places).view(np.int64))
         a, b = np.array(names, np.int64).reshape(-1, 2).T
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(a), pa.array(b), pa.array(keys, pa.list_(pa.int64()))],
-                                          ["n_shingles", "set_a", "set_b", "bands"])
+        longs = pa.list_(pa.int64())
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(a), pa.array(b), pa.array(keys, longs), pa.array(bits, longs)],
+                                          ["n_shingles", "set_a", "set_b", "bands", "bits"])
     return run(text)
 
 
@@ -122,46 +130,49 @@ def _row_keys() -> list[Column]:
     return [F.xxhash64("doc_id", "text").alias("row_a"), F.xxhash64("text", "doc_id", F.lit(1)).alias("row_b")]
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the number of shingles in both sets (common) and in at least one (united)."""
-    one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
-    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    return (pairs.join(one, "a").join(other, "b").select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-            .select("a", "b", "common", (F.col("sizes") - F.col("common")).alias("united")))
+def _promising(one: str, other: str, min_percent: int) -> Column:
+    """Whether two sets can be similar enough, judging by their sizes and sketches.
 
+    Bits of places that agree are equal, and half of the others are too. Six standard deviations are allowed
+    for, so that one in 1e8 similar pairs would be missed.
+    """
+    expected = _PLACES * (100 - min_percent) / 200
+    size, other_size = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
+    differing = sum((F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(_PLACES // 64)), F.lit(0))
+    return (100 * F.least(size, other_size) >= min_percent * F.greatest(size, other_size)) & (differing <= int(expected + 6 * expected**0.5) + 1)
 
-def _fit(a: str, b: str, min_percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough at all."""
-    return 100 * F.least(a, b) >= min_percent * F.greatest(a, b)
+
+def _similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) with at least ``min_percent`` percent of their shingles in common."""
+    one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
+    sized = pairs.join(one, "a").join(other, "b").select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
+    return sized.where(100 * F.col("common") >= min_percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
 def _links(classes: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """``(node, root)`` for the classes of equal sets that have a similar one."""
-    banded = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min(F.struct("node", "n_shingles")).alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = banded.join(shared.select("band", F.col("least.node").alias("pivot"), F.col("least.n_shingles").alias("pivot_size")), "band")
-    members = members.checkpoint()
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = banded.join(shared, "band").checkpoint()
+    one, other = (classes.select(F.col("node").alias(c), F.struct("n_shingles", "bits").alias(f"of_{c}")) for c in "ab")
 
+    to_pivots = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    to_pivots = to_pivots.join(one, "a").join(other, "b").where(_promising("of_a", "of_b", min_percent)).select("a", "b")
     wanted = members.select("node").distinct().join(classes.select("node", "row_a", "row_b"), "node")
     texts = docs.select(*_row_keys(), "text").join(wanted, ["row_a", "row_b"]).dropDuplicates(["row_a", "row_b"])
     sets = texts.select("node", _shingles(F.col("text"), shingle_words).alias("shingles")).checkpoint()
+    groups = connected_components(_similar(to_pivots, sets, min_percent))
 
-    to_pivots = members.where(F.col("node") != F.col("pivot")).where(_fit("n_shingles", "pivot_size", min_percent))
-    first = _compared(to_pivots.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets).checkpoint()
-    similar = 100 * F.col("common") >= min_percent * F.col("united")
-    groups = connected_components(first.where(similar).select("a", "b"))
-
-    # The distance to the pivot is known unless the sizes alone keep the two apart.
-    known = first.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("common") / F.col("united")).alias("far"))
-    placed = (members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-              .join(known, ["node", "pivot"], "left").withColumn("far", F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("far"))))
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    placed = placed.join(split, "band").where("node <> pivot").select("band", "node", "root", "n_shingles", "far").checkpoint()
-    left, right = (placed.select("band", *[F.col(c).alias(f"{side}_{c}") for c in placed.columns[1:]]) for side in "ab")
-    near = F.coalesce(F.abs(F.col("a_far") - F.col("b_far")) <= 1 - min_percent / 100 + 1e-9, F.lit(True))
-    across = left.join(right, "band").where("a_root < b_root").where(_fit("a_n_shingles", "b_n_shingles", min_percent)).where(near)
-    second = _compared(across.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), sets).where(similar)
-    return connected_components(groups.select("node", "root").union(second.select("a", "b")))
+    # Pairs with the smallest member have been looked at.
+    rooted = members.where("node <> pivot").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    left = rooted.join(split, "band").select("band", F.col("node").alias("a"), F.col("root").alias("root_a")).join(one, "a")
+    left = left.checkpoint()
+    right = left.select("band", F.col("a").alias("b"), F.col("root_a").alias("root_b"), F.col("of_a").alias("of_b"))
+    across = left.join(right, (left["band"] == right["band"]) & (F.col("root_a") < F.col("root_b")) & _promising("of_a", "of_b", min_percent))
+    found = _similar(across.select("a", "b").distinct(), sets, min_percent)
+    return connected_components(groups.select("node", "root").union(found))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -176,7 +187,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     found = found.select("doc_id", "row_a", "row_b", "s.*").checkpoint()
     classes = found.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("row_a", "row_b")).alias("row"), F.first("n_shingles").alias("n_shingles"),
-        F.first("bands").alias("bands"))
+        F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     classes = classes.select("*", "row.*", F.monotonically_increasing_id().alias("node")).drop("row").checkpoint()
     roots = _links(classes, docs, shingle_words, min_percent)
     rooted = classes.select("set_a", "set_b", "node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
