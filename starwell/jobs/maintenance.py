@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwell.jobs.common import LATEST_VERSION, fresh_warehouse, replayed
 from starwell.jobs.sqltext import with_replay
@@ -53,6 +54,23 @@ SELECT table_name, row_count, revenue, cost, profit, amount, row_count AS stored
 """)
 
 
+def undo_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undo the replay's last two loads and load the same versions again; each table's totals after both."""
+    wh, _ = replayed(spark, tables_dir, "undo")
+    for _ in range(2):
+        wh.undo_last_load()
+    undone = loads.summary_frame(spark, loads.table_totals(wh)).select(F.lit("undone").alias("stage"), "*")
+    for version in (V - 1, V):
+        results = loads.incremental_load(wh, snapshots.workbook_version(spark, tables_dir, version), snapshots.calendar_days(spark, tables_dir))
+    return undone.unionByName(loads.summary_frame(spark, results).select(F.lit("reloaded").alias("stage"), "*"))
+
+
+UNDO_LOAD_SQL = with_replay("""
+SELECT CASE version WHEN 4 THEN 'undone' ELSE 'reloaded' END AS stage, table_name, row_count, revenue, cost, profit, amount
+FROM replay_steps WHERE version IN (4, 6)
+""")
+
+
 def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write which attributes customers and products had in which versions; returns the customers' history."""
     wh = fresh_warehouse(spark, "history")

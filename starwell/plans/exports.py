@@ -58,7 +58,7 @@ def star(fact: DataFrame, calendar: DataFrame, products: DataFrame, product_rows
 
 def dimension_rows(wh: Warehouse, table: str) -> int:
     """The row count of a dimension: as recorded by the load that wrote it, else counted."""
-    ids = wh.load_ids(table)
+    ids = wh.visible_loads(table)
     if ids:
         recorded = wh.done(ids[-1]).get(table)
         if recorded and "row_count" in recorded:

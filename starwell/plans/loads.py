@@ -164,10 +164,11 @@ def run_together(tasks: dict[str, Callable[[], object]], in_turn: bool = False)
 # -- checks and marks -------------------------------------------------------------------------
 
 def load_checks(bundle: SourceBundle, calendar: DataFrame, full: bool) -> list[KeyCheck]:
-    """Keys a load needs unique: all product rows (cost lookup), the calendar dates and, for a
+    """Keys a load needs unique: all product rows (cost lookup), the calendar's dates and keys and, for a
     full load, the clean customers (the dimension key)."""
     checks = [KeyCheck("products", bundle.products, "product_id"),
-              KeyCheck("calendar", calendar, "calendar_date")]
+              KeyCheck("calendar", calendar, "calendar_date"),
+              KeyCheck("calendar keys", calendar, "date_key")]
     if full:
         checks.append(KeyCheck("clean customers", not_null_all(bundle.customers), "customer_id"))
     return checks
@@ -193,11 +194,6 @@ def fact_marks(wh: Warehouse, calendar: DataFrame, before_load: int | None = Non
     return {r["label"]: r["mark"] for r in rows}
 
 
-def next_load_id(wh: Warehouse) -> int:
-    """One more than the highest load number that the warehouse's marks name."""
-    return max([*wh.progress_loads(), *wh.full_loads("begun")], default=0) + 1
-
-
 def table_totals(wh: Warehouse, before_load: int | None = None) -> dict[str, TableResult]:
     """Row counts and exact sums of the four tables, scanned in one job."""
     parts = []
@@ -272,9 +268,8 @@ def full_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, load_id:
 def write_full(wh: Warehouse, t: Transformed, calendar: DataFrame, calendar_rows: int, load_id: int | None = None,
                normalize: bool = True, on_write: WriteHook | None = None) -> dict[str, TableResult]:
     """The writing half of a full load: replace all four tables by checked and transformed sources."""
-    load_id = next_load_id(wh) if load_id is None else load_id
     generation = uuid.uuid4().hex
-    wh.begin_full(load_id)
+    load_id = wh.begin_load(load_id, full=True)
     sale_day = "sale_day" if normalize else "sale_date"
     exp_day = "expense_day" if normalize else "expense_date"
     results = run_together({
@@ -287,7 +282,7 @@ def write_full(wh: Warehouse, t: Transformed, calendar: DataFrame, calendar_rows
         FACT_EXPENSES: lambda: load_facts(wh, FACT_EXPENSES, t.expenses, calendar, calendar_rows, exp_day,
                                           load_id, generation, on_write),
     }, in_turn=on_write is not None))
-    wh.finish_full(load_id)
+    wh.finish_load(load_id)
     return {t_: results[t_] for t_ in WAREHOUSE_TABLES}
 
 
@@ -317,7 +312,8 @@ def _latest_rows(clean: DataFrame, key: str, columns: Sequence[str], order_by: s
 
 def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, load_id: int | None = None,
                      previous: dict[str, TableResult] | None = None, order_by: str | None = "row_num",
-                     on_write: WriteHook | None = None, generation: str = "") -> dict[str, TableResult]:
+                     on_write: WriteHook | None = None, generation: str = "",
+                     extract: int | None = None) -> dict[str, TableResult]:
     """Bring the warehouse up to a newer workbook: Type 1 upsert of both dimensions, then an append
     to each fact of the clean rows dated strictly after that fact's mark (all rows when it has none).
 
@@ -326,15 +322,17 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
     clean source rows the row with the largest ``order_by`` wins; without an order a repeat fails.
     Returns each table's result. The prior load's results (``previous``, or else those recorded in
     the warehouse) give the marks and totals to start from, so the facts are not rescanned; only a
-    warehouse without recorded results is scanned. A load repeated after a stop skips its finished
-    writes.
+    warehouse without recorded results is scanned.
+
+    Readers see the load once all four tables are complete. One that stopped can be started again by the same call:
+    with its ``load_id`` it skips its finished writes, and without a number it is loaded anew while what the stopped one
+    left stays hidden. ``extract`` names the extract that the load applies (see ``Warehouse.applied_extracts``).
     """
-    if load_id is None:
-        load_id = next_load_id(wh)
-    done = {k: TableResult.from_json(v) for k, v in wh.done(load_id).items()}
+    done = {} if load_id is None else {k: TableResult.from_json(v) for k, v in wh.done(load_id).items()}
     if generation:
         done = {k: v for k, v in done.items() if v.generation == generation}
     if all(t in done for t in WAREHOUSE_TABLES):
+        wh.finish_load(load_id)
         return {t: done[t] for t in WAREHOUSE_TABLES}
 
     if previous is None:
@@ -349,6 +347,7 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
                                        extra=mark_frames(wh, calendar, before_load=load_id))
         previous = table_totals(wh, before_load=load_id)
     t = transform_sources(bundle, counts["products"], check=False)
+    load_id = wh.begin_load(load_id, extract=extract)
     results: dict[str, TableResult] = {k: v for k, v in done.items() if k in WAREHOUSE_TABLES}
 
     def dimension_task(name, clean, spec):
@@ -413,6 +412,7 @@ def incremental_load(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame, l
     results.update(run_together({
         name: write_fact(name, first[f"probe:{name}"]) for name in facts
     }, in_turn=on_write is not None))
+    wh.finish_load(load_id)
     return {t_: results[t_] for t_ in WAREHOUSE_TABLES}
 
 
@@ -433,10 +433,11 @@ def upsert_dimension(wh: Warehouse, name: str, clean: DataFrame, columns: Sequen
                        changes=changes, generation=generation)
 
 
-def previous_results(wh: Warehouse, load_id: int, generation: str = "") -> dict[str, TableResult] | None:
-    """The recorded results of the latest finished load before ``load_id``, if any (no scan)."""
-    for earlier in range(load_id - 1, 0, -1):
-        if wh.is_open(earlier):
+def previous_results(wh: Warehouse, load_id: int | None = None, generation: str = "") -> dict[str, TableResult] | None:
+    """The recorded results of the latest finished load, before ``load_id`` if given (no scan)."""
+    hidden = wh.hidden_loads()
+    for earlier in sorted(wh.progress_loads(), reverse=True):
+        if earlier in hidden or load_id is not None and earlier >= load_id:
             continue
         done = {k: TableResult.from_json(v) for k, v in wh.done(earlier).items()}
         if all(t in done for t in WAREHOUSE_TABLES):
@@ -462,7 +463,7 @@ def replay(spark: SparkSession, wh: Warehouse, tables_dir: str, versions: Sequen
     done = {k: TableResult.from_json(v) for k, v in wh.done(first).items()}
     gens = {v.generation for v in done.values()}
     if all(t in done for t in WAREHOUSE_TABLES) and len(gens) == 1:
-        wh.finish_full(first)
+        wh.finish_load(first)
         out[first] = {t: done[t] for t in WAREHOUSE_TABLES}
     else:
         out[first] = full_load(wh, snapshots.workbook_version(spark, tables_dir, first), calendar,

@@ -60,13 +60,12 @@ def repair_facts(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame) -> Da
     """Make both facts hold each fact of the workbook as often as the workbook does.
 
     The repaired facts are written beside the old ones, with an unchanged copy of both dimensions, and
-    readers switch to them at once when all are complete. Returns the changes per fact and date key.
+    readers switch to them at once when all are complete. Without anything to change, nothing is rewritten. Returns the changes per fact and date key.
     """
     counts = require_unique(loads.load_checks(bundle, calendar, full=False))
     t = transform_sources(bundle, counts["products"], check=False)
     source = {FACT_SALES: sales_facts(t.sales, calendar, counts["calendar"]),
               FACT_EXPENSES: expense_facts(t.expenses, calendar, counts["calendar"])}
-    load_id = loads.next_load_id(wh)
     plans = {}
     for name in FACTS:
         path, _ = wh.stage(f"{name}_repair", compare(wh.read(name), source[name], ALIKE[name]))
@@ -81,8 +80,11 @@ def repair_facts(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame) -> Da
         part = part.select(F.lit(loads.FACT_NAMES[name]).alias("fact"), "*")
         changes = part if changes is None else changes.unionByName(part)
     wh.replace(CHANGES, changes)
+    if wh.read(CHANGES).isEmpty():
+        wh.remove_staged()
+        return wh.read(CHANGES)
 
-    wh.begin_full(load_id)
+    load_id = wh.begin_load(full=True)
     for name in DIMENSIONS:
         rows = wh.append(name, wh.read(name), load_id, metrics={"rows": F.count(F.lit(1))})["rows"]
         wh.mark_done(load_id, name, loads.TableResult(name, rows).to_json())
@@ -93,7 +95,8 @@ def repair_facts(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame) -> Da
         written = wh.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{wh.path(name)}/{LOAD_ID}={load_id}") if m["rows"] else None
         mark = high_water_mark(written, calendar).first()["mark"] if m["rows"] else None
         wh.mark_done(load_id, name, loads.TableResult(
-            name, m["rows"], m.get("revenue"), m.get("cost"), m.get("profit"), m.get("amount"), mark_after=mark).to_json())
-    wh.finish_full(load_id)
+            name, m["rows"], m.get("revenue"), m.get("cost"), m.get("profit"), m.get("amount"),
+            added_rows=m["rows"], mark_after=mark).to_json())
+    wh.finish_load(load_id)
     wh.remove_staged()
     return wh.read(CHANGES)

@@ -1,5 +1,5 @@
-"""Business reports over the star: results per month, revenue per segment and category, and
-revenue per customer region and month.
+"""Business reports over the star: results per month, revenue per segment and category, revenue per
+customer region and month, and expenses shared out to products.
 
 Facts are aggregated before any join (per day, per customer and product, or per customer and
 day), so only one row per group meets a dimension and a customer or product holding a large share of the sales is reduced
@@ -8,11 +8,12 @@ map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwell.operators.labels import unify
 from starwell.operators.lookups import lookup
+from starwell.plans.exports import fact_with_dates
 from starwell.schemas import TOTAL
 
 
@@ -106,3 +107,28 @@ def unified_labels(sales: DataFrame, expenses: DataFrame) -> DataFrame:
     found = spellings(sales, "sales", "status", "gross_revenue").unionByName(
         spellings(expenses, "expenses", "expense_type", "amount"))
     return unify(found, "fact").select("fact", "spelling", "label", "row_count", "total")
+
+
+def expense_allocation(sales: DataFrame, expenses: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each month's expenses shared out to the products sold in it, in proportion to their revenue.
+
+    Shares are whole units of 0.0001. Each is rounded down, and the units left over go one each to the products
+    that lost most, the smallest product_id first on a tie, so that a month's shares add up to its expenses exactly. Products
+    without revenue above 0 get none; without any such product the expenses stand alone, under a NULL product. Undated facts are left out.
+    """
+    month = F.trunc("calendar_date", "month").alias("month")
+    sold = fact_with_dates(sales, calendar).groupBy(month, "product_id").agg(
+        F.sum("gross_revenue").cast(TOTAL).alias("revenue"), F.sum("profit").cast(TOTAL).alias("profit")).where("revenue > 0")
+    spent = fact_with_dates(expenses, calendar).groupBy(month).agg(F.sum("amount").cast(TOTAL).alias("total"))
+    units = lambda c: (F.col(c) * 10_000).cast("decimal(19,0)")
+    both = spent.join(sold, "month", "left").withColumns({"due": F.abs(units("total")), "weight": units("revenue")})
+    in_month = Window.partitionBy("month")
+    both = both.withColumn("weights", F.sum("weight").over(in_month).cast("decimal(19,0)"))
+    both = both.withColumns({"share": F.expr("due * weight div weights"), "lost": F.expr("due * weight % weights")})
+    rank = F.row_number().over(in_month.orderBy(F.desc("lost"), "product_id"))
+    both = both.withColumns({"rank": rank, "left_over": F.col("due") - F.sum("share").over(in_month)})
+    share = F.col("share") + F.when(F.col("rank") <= F.col("left_over"), 1).otherwise(0)
+    signed = F.when(F.col("total") < 0, -share).otherwise(share).cast("decimal(23,0)") * F.lit("0.0001").cast("decimal(5,4)")
+    given = F.when(F.col("product_id").isNull(), F.col("total")).otherwise(signed).cast(TOTAL)
+    return both.withColumn("expenses", given).select(
+        "month", "product_id", "revenue", "expenses", (F.coalesce("profit", F.lit(0).cast(TOTAL)) - F.col("expenses")).cast(TOTAL).alias("net_result"))

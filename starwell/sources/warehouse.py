@@ -9,13 +9,13 @@ Layout below the warehouse root::
                                          facts: one partition per load that appended rows
     _staging/<table>/<token>/            staged rewrites of other tables, removed once copied
     _progress/load=<n>/<table>.json      one mark per finished table write of load n
-    _full/<n>.begun, _full/<n>.done      marks of full loads
+    _loads/<n>.<mark>                    what is known of load n: begun, full, done, undone, extract-<k>
 
 Load n writes exactly partition ``load_id=n`` (dynamic partition overwrite) and reads only older
 partitions, so repeating a load's write after a stop neither adds its rows twice nor reads its own
-output. A full load writes its tables beside the old ones. Once all are complete it is marked done, and
-from then on readers see only its rows and those of later loads; until then they see none of it.
-``remove_replaced`` frees the space of what readers no longer see. A rewrite of any other table whose input reads the
+output. Every load claims its number first and is marked done once all its tables are complete. Until then readers
+see none of it, so a load that stops half-way can be started again as if it had never begun. Once a full load is done,
+readers see only its rows and those of later loads. ``remove_replaced`` frees the space of what readers no longer see. A rewrite of any other table whose input reads the
 table itself is staged first, because Spark removes the old files before it reads them.
 """
 
@@ -34,6 +34,10 @@ from pyspark.sql.utils import AnalysisException
 from starwell.schemas import DIMENSIONS, FACTS, TABLE_COLUMNS, TABLE_SCHEMAS
 
 LOAD_ID = "load_id"
+BEGUN, FULL, DONE, UNDONE, EXTRACT = "begun", "full", "done", "undone", "extract-"
+
+# The partitions that this process has written, through whichever object. Only these are ever removed.
+_WRITTEN: set[str] = set()
 
 
 def _same_form(uri: str) -> str:
@@ -102,53 +106,121 @@ class Warehouse:
                 out.append(int(n.split("=", 1)[1]))
         return sorted(out)
 
-    def full_loads(self, state: str) -> set[int]:
-        """The full loads marked ``begun`` or ``done``."""
-        if not self.exists(f"{self.root}/_full"):
-            return set()
-        fs, p = self._fs_path(f"{self.root}/_full")
-        names = [status.getPath().getName() for status in fs.listStatus(p)]
-        return {int(n.split(".")[0]) for n in names if n.endswith(f".{state}")}
+    def load_marks(self) -> dict[int, set[str]]:
+        """The marks of every load that has claimed a number."""
+        folder, out = f"{self.root}/_loads", {}
+        if not self.exists(folder):
+            return out
+        fs, p = self._fs_path(folder)
+        for name in [status.getPath().getName() for status in fs.listStatus(p)]:
+            number, _, mark = name.partition(".")
+            if number.isdigit():
+                out.setdefault(int(number), set()).add(mark)
+        return out
+
+    def begin_load(self, load_id: int | None = None, full: bool = False, extract: int | None = None) -> int:
+        """Hide load ``load_id``, or one with a number that nothing has used yet, until ``finish_load``; returns its number.
+
+        ``full`` loads take the place of all earlier ones. ``extract`` is recorded with the load, and counts as applied
+        from the moment that the load is done.
+        """
+        if load_id is None:
+            load_id = max([*self.progress_loads(), *self.load_marks()], default=0) + 1
+            while not self._claim(f"{self.root}/_loads/{load_id}.{BEGUN}"):  # another load was faster
+                load_id += 1
+        else:
+            self._write_file(f"{self.root}/_loads/{load_id}.{BEGUN}", "")
+        for mark in [FULL] * full + [f"{EXTRACT}{extract}"] * (extract is not None):
+            self._write_file(f"{self.root}/_loads/{load_id}.{mark}", "")
+        return load_id
+
+    def _claim(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        try:
+            fs.create(p, False).close()
+        except Exception:
+            if not fs.exists(p):
+                raise
+            return False
+        return True
+
+    def finish_load(self, load_id: int) -> None:
+        """Show load ``load_id`` to readers."""
+        self._write_file(f"{self.root}/_loads/{load_id}.{DONE}", "")
 
-    def begin_full(self, load_id: int) -> None:
-        """Hide load ``load_id`` from readers until ``finish_full``."""
-        self._write_file(f"{self.root}/_full/{load_id}.begun", "")
+    def undo_last_load(self) -> int:
+        """Take the latest load that readers see away from them, and bring back what it replaced; returns its number.
 
-    def finish_full(self, load_id: int) -> None:
-        """Let load ``load_id`` take the place of all earlier loads."""
-        self._write_file(f"{self.root}/_full/{load_id}.done", "")
+        Nothing is removed or rewritten. Fails without any change if rows that would have to come back are gone.
+        """
+        marks = self.load_marks()
+        shown = [i for i, m in marks.items() if DONE in m and UNDONE not in m]
+        if not shown:
+            raise ValueError("there is no load to undo")
+        last = max(shown)
+        marks[last] = marks[last] | {UNDONE}
+        back = [i for i in shown if i != last and i >= self._first_shown(marks)]
+        for name in (*DIMENSIONS, *FACTS):
+            stored, needed = set(self.load_ids(name)), back if name in FACTS else sorted(back)[-1:]
+            for i in needed:
+                recorded = self.done(i).get(name, {})
+                if recorded.get("added_rows" if name in FACTS else "row_count", 0) and i not in stored:
+                    raise ValueError(f"load {last} can't be undone: the {name} rows of load {i} have been removed")
+        self._write_file(f"{self.root}/_loads/{last}.{UNDONE}", "")
+        return last
+
+    def applied_extracts(self) -> set[int]:
+        """The extracts whose loads are done."""
+        return {int(m.removeprefix(EXTRACT)) for marks in self.load_marks().values() if DONE in marks and UNDONE not in marks
+                for m in marks if m.startswith(EXTRACT)}
+
+    def hidden_loads(self) -> set[int]:
+        """The loads that are not done, or undone."""
+        return {i for i, m in self.load_marks().items() if DONE not in m or UNDONE in m}
 
-    def is_open(self, load_id: int) -> bool:
-        """Whether ``load_id`` is a full load that has begun and not finished."""
-        return load_id in self.full_loads("begun") - self.full_loads("done")
+    @staticmethod
+    def _first_shown(marks: Mapping[int, Collection[str]]) -> int:
+        """The last full load that is done, which has replaced all before it."""
+        return max((i for i, m in marks.items() if FULL in m and DONE in m and UNDONE not in m), default=0)
 
     def visible_loads(self, name: str) -> list[int]:
         """The loads of a warehouse table that readers see."""
-        begun, done = self.full_loads("begun"), self.full_loads("done")
-        return [i for i in self.load_ids(name) if i >= max(done, default=i) and i not in begun - done]
+        marks = self.load_marks()
+        first = self._first_shown(marks)
+        return [i for i in self.load_ids(name) if i >= first and (i not in marks or DONE in marks[i] and UNDONE not in marks[i])]
 
-    def remove_replaced(self, load_ids_in_use: Collection[int] = ()) -> list[str]:
-        """Remove the partitions that no reader sees any more; returns their paths.
+    def replaced(self, load_ids_in_use: Collection[int] = ()) -> list[str]:
+        """The partitions that no reader sees any more and no load still needs.
 
-        These are dimension snapshots and facts that a later load has replaced. Snapshots stay while an
-        unfinished load may read them: one of ``load_ids_in_use``, or any with some but not all tables
-        marked as written. Only partitions that this object has written are removed.
+        These are dimension snapshots and facts that a later load has replaced, and what loads have left that stopped or
+        were undone before the latest one. The latest snapshots stay, as do all partitions from the oldest of
+        ``load_ids_in_use`` on, with the snapshots that it reads.
         """
-        waiting = [i for i in self.progress_loads() if not {*DIMENSIONS, *FACTS} <= self.done(i).keys()]
-        oldest = min([*waiting, *load_ids_in_use], default=None)
-        removed = []
+        marks = self.load_marks()
+        newest = max((i for i, m in marks.items() if DONE in m and UNDONE not in m), default=0)
+        oldest = min([*load_ids_in_use, *[i for i in marks if i > newest]], default=None)
+        found = []
         for name in (*DIMENSIONS, *FACTS):
             seen = self.visible_loads(name)
             keep = set(seen[-1:] if name in DIMENSIONS else seen)
             if oldest is not None:
                 keep |= {i for i in self.load_ids(name) if i >= oldest}
                 keep |= set([i for i in seen if i < oldest][-1:])
-            for i in set(self.load_ids(name)) - keep:
-                path = f"{self.path(name)}/{LOAD_ID}={i}"
-                if path in self._made:
-                    self._remove_own(path)
-                    removed.append(path)
-        return sorted(removed)
+            found += [f"{self.path(name)}/{LOAD_ID}={i}" for i in set(self.load_ids(name)) - keep]
+        return sorted(found)
+
+    def remove_replaced(self, load_ids_in_use: Collection[int] = ()) -> list[str]:
+        """Remove the partitions that ``replaced`` lists; returns their paths.
+
+        Only what this process has written is removed, through whichever ``Warehouse`` object. Partitions of earlier
+        processes stay; ``replaced`` names them for whatever manages the storage.
+        """
+        removed = [p for p in self.replaced(load_ids_in_use) if self.qualified(p) in _WRITTEN]
+        for path in removed:
+            fs, p = self._fs_path(path)
+            fs.delete(p, True)
+            _WRITTEN.discard(self.qualified(path))
+        return removed
 
     def progress_loads(self) -> list[int]:
         """The loads with a mark of at least one finished table write."""
@@ -272,7 +344,7 @@ class Warehouse:
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_ID).parquet(self.path(name))
         )
-        self._made.append(f"{self.path(name)}/{LOAD_ID}={load_id}")
+        _WRITTEN.add(self.qualified(f"{self.path(name)}/{LOAD_ID}={load_id}"))
         return obs.get if obs else {}
 
     def append_rows(self, name: str, df: DataFrame) -> None:

@@ -12,6 +12,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape, quoteattr
 
@@ -29,6 +30,11 @@ _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _TO_ESCAPE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
 
 
+# What broken packages raise.
+_FAULTS = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError, ValueError, TypeError, AttributeError, IndexError,
+           NotImplementedError, RuntimeError)
+
+
 # -- the per-file decoder (runs on executors) --------------------------------------------------
 
 def _column_index(ref: str) -> int:
@@ -109,8 +115,7 @@ def decode_workbook(path: str, content: bytes, sheets) -> Iterator[tuple]:
     pad = [None] * MAX_COLUMNS
     try:
         yield from _workbook_rows(path, content, sheets, pad)
-    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError, ValueError, TypeError, AttributeError,
-            IndexError, NotImplementedError, RuntimeError):
+    except _FAULTS:
         yield (path, None, None, UNREADABLE, *pad, *pad)
 
 
@@ -156,6 +161,43 @@ def decode_batches(batches: Iterator[pd.DataFrame], sheets) -> Iterator[pd.DataF
         yield pd.DataFrame(rows, columns=columns)
 
 
+def other_columns(path: str, content: bytes, sheets) -> Iterator[tuple]:
+    """What the sheets that lack required headers hold instead: (path, sheet, position, header, text, kind) rows.
+
+    Each missing header has a row without a position, and each cell below a header that isn't required has one of
+    its own. Absent sheets have no rows. An unreadable workbook ends in a row with no sheet.
+    """
+    try:
+        z = zipfile.ZipFile(io.BytesIO(content))
+        targets, shared = _sheet_targets(z), _shared_strings(z)
+        for sheet, required in sheets:
+            if sheet not in targets or targets[sheet] not in z.namelist():
+                continue
+            found, others = set(), {}
+            for number, cells in _sheet_rows(z.open(targets[sheet]), shared):
+                if number == 1:
+                    found = {text for text, _ in cells.values()} & set(required)
+                    others = {col: text for col, (text, _) in cells.items() if text not in required}
+                if len(found) == len(required):
+                    break
+                if number > 1:
+                    yield from ((path, sheet, col, header, *cells[col]) for col, header in others.items() if col in cells)
+            yield from ((path, sheet, None, header, None, None) for header in required if header not in found)
+    except _FAULTS:
+        yield path, None, None, None, None, None
+
+
+def other_column_batches(batches: Iterator[pd.DataFrame], sheets) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: ``other_columns`` of each workbook, in frames of at most ``CHUNK_ROWS`` rows."""
+    columns = ["path", "sheet", "position", "header", "text", "kind"]
+    frame = lambda rows: pd.DataFrame(rows, columns=columns).astype({"position": "Int32"})
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            found = other_columns(path, bytes(content), sheets)
+            while rows := list(islice(found, CHUNK_ROWS)):
+                yield frame(rows)
+
+
 # -- writing (runs on executors) ---------------------------------------------------------------
 
 class _Writer:

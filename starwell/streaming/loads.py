@@ -6,8 +6,8 @@ to a third folder, which is what the stream reads. Announced extracts are applie
 numbers, each as an incremental load of that workbook version: all rows up to the extract, and the
 customer and product snapshots of the same version. So an extract is never applied in pieces.
 
-The extract's number is the load's number, and the load's progress marks make a batch that is repeated
-after a restart skip the writes it had already finished.
+The warehouse records with each load which extract it applied. A batch that is repeated after a restart skips the extracts
+whose loads are done, and full loads and repairs may take place between extracts.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from starwell.sources.warehouse import Warehouse
 EXTRACT = "extract_no"
 
 
-def _arrived(spark: SparkSession, folder: str, spec, upto: int) -> DataFrame:
+def arrived(spark: SparkSession, folder: str, spec, upto: int) -> DataFrame:
     """The rows of a folder that belong to extracts up to ``upto``; none if the folder does not exist yet."""
     schema = T.StructType([T.StructField(c.name, c.dtype) for c in spec.columns] + [T.StructField(EXTRACT, T.IntegerType())])
     try:
@@ -49,15 +49,15 @@ def start_incremental_stream(spark: SparkSession, wh: Warehouse, sales_in: str,
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per extract, not per sale, so the list is short.
         for k in sorted(r[0] for r in batch.select(EXTRACT).distinct().collect()):
-            if any(later > k for later in wh.progress_loads()):
+            if any(applied >= k for applied in wh.applied_extracts()):
                 continue
             bundle = SourceBundle(
-                sales=_arrived(spark, sales_in, SALES, k),
+                sales=arrived(spark, sales_in, SALES, k),
                 customers=conform(customers, CUSTOMERS).where(F.col("snapshot_no") == k),
                 products=conform(products, PRODUCTS).where(F.col("snapshot_no") == k),
-                expenses=_arrived(spark, expenses_in, EXPENSES, k),
+                expenses=arrived(spark, expenses_in, EXPENSES, k),
             )
-            plan.incremental_load(wh, bundle, calendar, load_id=k)
+            plan.incremental_load(wh, bundle, calendar, extract=k)
 
     arriving = spark.readStream.schema(f"{EXTRACT} int").option("recursiveFileLookup", "true").parquet(announced)
     writer = arriving.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
