@@ -3,6 +3,9 @@
 Questions and documents are turned into templates: every number, name and unit becomes a placeholder of
 its type. Windows of template words are joined by hash. Where they line up, the changed values must be
 consistent: one value of the question becomes one value of the document throughout, with few exceptions.
+
+At least half of a question's windows must be found, since stock phrases are in many texts. So of any selection of more
+than half of them one is found, and the rarest of them lead to the documents. Only there are all windows looked at.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from starwell.llm.common import row_key, words
 
 WINDOW_WORDS = 8
 MIN_LITERAL_WORDS = 5
+MIN_PERCENT = 50  # of an item's windows
 MAX_BROADCAST_WINDOWS = 1_000_000
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 # Units of length, weight, volume, time, speed, temperature, energy and money.
@@ -79,14 +83,14 @@ def template_windows(rows: DataFrame, key: str, size: int, lengths: list[int] |
 
 
 def _matching_runs(matches: DataFrame, size: int) -> DataFrame:
-    """Runs of touching windows, ``first`` to ``last``, from rows (doc, item, reading, item_place, shift) of matching ones."""
+    """Runs of touching windows, ``first`` to ``last``, from rows (doc, item, reading, asked_windows, item_place, shift) of matching ones."""
     aligned = Window.partitionBy("doc", "item", "reading", "shift")
     ordered = aligned.orderBy("item_place")
     begins = F.coalesce(F.col("item_place") - F.lag("item_place").over(ordered) > size, F.lit(True))
     return (
         matches.distinct().withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(ordered))
-        .withColumn("n_windows", F.count("*").over(aligned))
-        .groupBy("doc", "item", "reading", "shift", "run", "n_windows").agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))
+        .groupBy("doc", "item", "reading", "asked_windows", "shift", "run")
+        .agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"), F.collect_set("item_place").alias("places"))
     )
 
 
@@ -114,12 +118,40 @@ def _few(rows: DataFrame, weight: Column) -> DataFrame:
     return F.broadcast(rows) if (rows.agg(F.sum(weight)).first()[0] or 0) <= MAX_BROADCAST_WINDOWS else rows
 
 
+def _matches(hits: DataFrame, asked: DataFrame) -> DataFrame:
+    """The places where documents and items agree, for items of which enough windows may be in a document.
+
+    ``hits`` are the documents' windows (doc, place, window) that any item has, and ``asked`` are the items' (item,
+    reading, item_place, window). A window that many documents and items share is only looked up where a rarer one
+    of the same item was found, so it doesn't multiply rows.
+    """
+    often = hits.groupBy("window").agg(F.count("*").alias("n"))
+    of_item = Window.partitionBy("item", "reading")
+    ranked = asked.join(often, "window", "left").withColumns({
+        "rank": F.row_number().over(of_item.orderBy(F.coalesce("n", F.lit(0)), "item_place")), "asked_windows": F.count("*").over(of_item)})
+    enough = F.ceil(F.col("asked_windows") * MIN_PERCENT / F.lit(100))
+    rare = ranked.where(F.col("rank") <= F.col("asked_windows") - enough + 1).select("item", "reading", "window")
+    candidates = hits.select("doc", "window").join(rare, "window").select("doc", "item", "reading").distinct()
+    return candidates.join(ranked.select("item", "reading", "asked_windows", "item_place", "window"), ["item", "reading"]).join(
+        hits, ["doc", "window"]).select("doc", "item", "reading", "asked_windows", "item_place", (F.col("place") - F.col("item_place")).alias("shift"))
+
+
+def _lone_words(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc, item_id, n_windows)`` for items of one word, which count where that word is a whole sentence."""
+    single = items.where(F.size("slots") == 1).select("item_id", _plain(F.col("slots")[0]).alias("word"))
+    if single.isEmpty():
+        return single.select(F.lit(0).cast("long").alias("doc"), "item_id", F.lit(1).cast("long").alias("n_windows"))
+    sentences = F.transform(F.split("text", r"[.!?\n]+"), lambda s: F.lower(F.regexp_replace(s, r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+", "")))
+    alone = docs.select(row_key().alias("doc"), F.explode(F.array_distinct(F.transform(sentences, lambda s: F.btrim(s, F.lit(" \t\f\v\r"))))).alias("word"))
+    return alone.join(single, "word").select("doc", "item_id", F.lit(1).cast("long").alias("n_windows"))
+
+
 def contaminations(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``(doc, item_id, n_windows)``: per row key of ``docs``, the benchmark items that it contains.
 
-    Windows with fewer than MIN_LITERAL_WORDS ordinary words say too little and are left out. Items
-    without any other window, such as short ones, are found where all their words stand unchanged, so an
-    item of one word is in every document with that word.
+    Windows with fewer than MIN_LITERAL_WORDS ordinary words say too little and are left out. At least MIN_PERCENT percent
+    of the others must be found. Items without any other window, such as short ones, are found where all their words stand
+    unchanged, and an item of one word only where it is a whole sentence.
     """
     items = benchmark.select("item_id", slots(F.col("text")).alias("slots")).where(F.size("slots") > 0).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "slots"))
@@ -131,24 +163,26 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WOR
     )
     # Whole items are looked up by their first words, a window at most, and then compared to their end.
     start = F.slice("slots", 1, size)
-    whole = items.join(asked, "item", "left_anti").select(
+    whole = items.where(F.size("slots") > 1).join(asked, "item", "left_anti").select(
         "item", F.lit(WRITTEN).alias("reading"), F.lit(0).alias("item_place"),
         F.xxhash64(F.lit(WRITTEN), F.transform(start, lambda w: F.xxhash64(_plain(w)))).alias("window"), F.size(start).alias("length")).checkpoint()
     lengths = sorted(r["length"] for r in whole.select("length").distinct().collect())
-    asked = _few(asked.unionByName(whole.drop("length")), F.lit(1))
+    asked = asked.unionByName(whole.drop("length"))
     texts = docs.select(row_key().alias("doc"), slots(F.col("text")).alias("slots"))
-    matches = template_windows(texts, "doc", size, lengths).drop("reading").join(asked, "window").select(
-        "doc", "item", "reading", "item_place", (F.col("place") - F.col("item_place")).alias("shift"))
-    runs = _matching_runs(matches, size).join(items.select("item", "item_id", F.col("slots").alias("asked")), "item")
+    hits = template_windows(texts, "doc", size, lengths).drop("reading").join(_few(asked.select("window").distinct(), F.lit(1)), "window").checkpoint()
+    runs = _matching_runs(_matches(hits, asked), size).join(items.select("item", "item_id", F.col("slots").alias("asked")), "item")
     length = F.when(F.col("reading") == WRITTEN, F.size("asked")).otherwise(F.col("last") - F.col("first") + size)
-    runs = _few(runs.select("doc", "item_id", "reading", "n_windows", (F.col("first") + F.col("shift")).alias("place"),
+    runs = _few(runs.select("doc", "item", "item_id", "reading", "asked_windows", "places", (F.col("first") + F.col("shift")).alias("place"),
                             F.slice("asked", F.col("first") + 1, length).alias("asked")), F.size("asked"))
     said = F.slice("slots", F.col("place") + 1, F.size("asked"))
     pairs = F.zip_with("asked", said, lambda a, d: F.struct(a.alias("a"), d.alias("d")))
-    copies = texts.join(runs, "doc").select("doc", "item_id", "reading", "n_windows", pairs.alias("pairs"))
+    copies = texts.join(runs, "doc").select("doc", "item", "item_id", "reading", "asked_windows", "places", pairs.alias("pairs"))
     unchanged = F.forall("pairs", lambda p: _plain(p["a"]).eqNullSafe(_plain(p["d"])))
     copies = copies.where(F.when(F.col("reading") == WRITTEN, unchanged).otherwise(_is_copy(F.col("pairs"), size)))
-    return copies.groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"))
+    found = copies.select("doc", "item", "item_id", "reading", "asked_windows", F.explode("places").alias("place")).groupBy(
+        "doc", "item", "item_id", "reading", "asked_windows").agg(F.count_distinct("place").alias("n_windows"))
+    found = found.where(F.col("n_windows") * 100 >= F.col("asked_windows") * MIN_PERCENT).select("doc", "item_id", "n_windows")
+    return found.unionByName(_lone_words(docs, items)).groupBy("doc", "item_id").agg(F.max("n_windows").alias("n_windows"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

@@ -45,13 +45,8 @@ def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SIT
     return spread.where(clear).select("line", "keeper").unionByName(exact.select("line", "keeper"))
 
 
-def drop_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs`` with boilerplate lines cut out of ``text``; every row and all other columns stay.
-
-    One document keeps each such line, the one with the smallest doc_id, so that a text published on
-    many sites is not lost altogether. NULL texts stay NULL, and a text can become empty. Repeated rows
-    are cut alike. An empty table gives no rows.
-    """
+def _cut(docs: DataFrame, site: str, min_sites: int) -> tuple[DataFrame, Column, Column]:
+    """``docs`` joined with the lines to cut from each row, the text without them, and how many lines that cuts."""
     spread = spread_lines(docs, site, min_sites)
     found = docs.select(row_key().alias("doc"), "doc_id", F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
     cuts = (
@@ -59,16 +54,29 @@ def drop_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
         .groupBy("doc").agg(F.collect_set("line").alias("cut_lines"))
         .select(F.col("doc").alias("cut_doc"), "cut_lines")
     )
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(cuts["cut_lines"], _line_hash(line)))
-    text = F.when(cuts["cut_lines"].isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    rows = docs.join(cuts, row_key() == cuts["cut_doc"], "left")
+    lines = F.split(docs["text"], "\n")
+    kept = F.filter(lines, lambda line: ~F.array_contains(cuts["cut_lines"], _line_hash(line)))
+    untouched = cuts["cut_lines"].isNull()
+    text = F.when(untouched, docs["text"]).otherwise(F.array_join(kept, "\n"))
+    return docs.join(cuts, row_key() == cuts["cut_doc"], "left"), text, F.when(untouched, 0).otherwise(F.size(lines) - F.size(kept))
+
+
+def drop_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+    """``docs`` with boilerplate lines cut out of ``text``; every row and all other columns stay.
+
+    One document keeps each such line, the one with the smallest doc_id, so that a text published on
+    many sites is not lost altogether. NULL texts stay NULL, and a text can become empty. Repeated rows
+    are cut alike. An empty table gives no rows.
+    """
+    rows, text, _ = _cut(docs, site, min_sites)
     return rows.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def line_report(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_lines before, n_removed, and the text that is left."""
-    count = lambda text: F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(text, "\n")))
-    before = docs.select("doc_id", "text", F.col(site).alias("site"), count("text").alias("n_lines"))
-    cut = drop_spread_lines(before, "site", min_sites)
-    left = F.when((F.col("text") == "") & (F.col("n_lines") > 0), 0).otherwise(count("text"))
-    return cut.select("doc_id", "n_lines", (F.col("n_lines") - left).alias("n_removed"), "text")
+    """Per row of ``docs``: doc_id, n_lines before, n_removed, and the text that is left.
+
+    A NULL text has no lines, and an empty one has one, which is never removed.
+    """
+    rows, text, removed = _cut(docs, site, min_sites)
+    n_lines = F.when(docs["text"].isNull(), 0).otherwise(F.size(F.split(docs["text"], "\n")))
+    return rows.select(docs["doc_id"], n_lines.alias("n_lines"), removed.alias("n_removed"), text.alias("text"))
