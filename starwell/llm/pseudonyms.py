@@ -1,21 +1,23 @@
 """Pseudonyms for personal data that keep its format and stay linked across documents.
 
-Card numbers, telephone numbers, IP addresses, dates and the names in e-mail addresses are validated and
+Card numbers, telephone numbers, IBANs, IP addresses, dates and the names in e-mail addresses are validated and
 then permuted within their format by a keyed Feistel network: a card number becomes another valid card
-number, a date another date. Equal values get equal pseudonyms everywhere, and different values different
+number, a date another date of the same length, and a letter another one of its script. Equal values get equal pseudonyms everywhere, and different values different
 ones. Without the key the originals cannot be told. Telephone numbers are linked with and without their
 country code. Dates with slashes are read day first, or month first where only that is a date, and stay so.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 # The name in an address has 64 characters at most. Groups repeat possessively, since Java's regular
 # expressions would otherwise go one call deeper for each part of a long host.
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
+EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 # Country codes by the number of digits that follow them: ten, nine, or several lengths.
 TEN, NINE = "1|7|44|52|91", "27|3[134]|4[18]|61|351"
 OTHER = (
@@ -37,11 +39,20 @@ NUMBER = (
     r"(?:[ -]?\d){12,18}"  # card numbers
     r")(?![\p{L}\p{N}]|[.-]\d)"
 )
-PATTERN = f"{PHONE}|{NUMBER}|{EMAIL}"
-# The Gregorian calendar repeats after 400 years, which are 189 * 773 days.
-CYCLE_START, CYCLE = "1800-01-01", (189, 773)
-KINDS = ("card", "phone", "ip", "date", "email")
-_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+IBAN = r"[A-Z](?<![\p{L}\p{N}].)[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
+PATTERN = f"{PHONE}|{NUMBER}|{IBAN}|{EMAIL}"
+FIRST_YEAR, LAST_YEAR = 1800, 2199
+# Dates change places with dates whose day lies in the same range, so that lengths stay and a day above 12 stays one.
+DAY_RANGES = ((1, 9), (10, 12), (13, 28), (29, 30), (31, 31))
+KINDS = ("card", "phone", "iban", "ip", "date", "email")
+# Runs of letters that change places with each other, by their first and last: Latin, Greek, Cyrillic, Armenian, Hebrew,
+# Arabic, Devanagari, Thai, Georgian, Hiragana, Katakana, Chinese and Korean. Capitals follow their small letters.
+ALPHABETS = ("az", "àö", "øþ", "āķ", "ĺň", "ŋž", "αρ", "σώ", "ая", "ѐџ", "աֆ", "את", "بغ", "في", "अह", "กฮ", "აჰ", "ぁゖ", "ァヺ", "一鿿", "가힣")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def feistel(values: Column, sizes: Column, key: str, kind: Column) -> Column:
@@ -97,13 +108,114 @@ def _month_first(value: Column) -> Column:
     return value.contains("/") & (F.split(value, "/")[1].cast("int") > 12)
 
 
+def _places(date: Column) -> Column:
+    """The years, months and days that can take the place of those of a date (year, month, day)."""
+    year, month, day = date["year"], date["month"], date["day"]
+    numbers = lambda first, last: F.sequence(F.lit(first), F.lit(last))
+    leap_day = (month == 2) & (day == 29)
+    leap = lambda y: (y % 4 == 0) & ((y % 100 != 0) | (y % 400 == 0))
+    days = F.when(leap_day, F.array(F.lit(29)))
+    for first, last in DAY_RANGES:
+        days = days.when(day.between(first, last), numbers(first, last))
+    # Months with as many digits that have all these days.
+    lasts = lambda m: (day < 29) | (m != 2) & ((day < 31) | ~m.isin(4, 6, 9, 11))
+    return F.struct(
+        year.alias("year"), month.alias("month"), day.alias("day"),
+        F.when(leap_day, F.filter(numbers(FIRST_YEAR, LAST_YEAR), leap)).otherwise(numbers(FIRST_YEAR, LAST_YEAR)).alias("years"),
+        F.when(leap_day, F.array(F.lit(2))).otherwise(F.filter(numbers(1, 12), lambda m: ((m > 9) == (month > 9)) & lasts(m))).alias("months"),
+        days.alias("days"))
+
+
+def _new_date(value: Column, key: str) -> Column:
+    """The pseudonym of a valid date, written like ``value``."""
+    units = ("year", "month", "day")
+
+    def move(of: Column) -> Column:
+        at = F.array(*[F.array_position(of[f"{u}s"], of[u]) - 1 for u in units])
+        moved = feistel(at, F.array(*[F.size(of[f"{u}s"]).cast("long") for u in units]), key, F.lit("date"))
+        return _let(moved, lambda m: F.array(*[F.get(of[f"{u}s"], F.get(m, F.lit(i)).cast("int")).cast("string") for i, u in enumerate(units)]))
+
+    def write(new: Column) -> Column:
+        parts, sign = F.split(value, r"[./-]"), F.when(value.contains("/"), "/").otherwise(".")
+        padded = lambda number, at: F.lpad(new[number], F.length(parts[at]), F.lit("0"))
+        return (F.when(value.rlike(r"^\d{4}-"), F.concat_ws("-", new[0], padded(1, 1), padded(2, 2)))
+                .when(_month_first(value), F.concat(padded(1, 0), sign, padded(2, 1), sign, new[0]))
+                .otherwise(F.concat(padded(2, 0), sign, padded(1, 1), sign, new[0])))
+
+    whole = lambda d: F.struct(F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"))
+    return _let(_date(value), lambda d: _let(whole(d), lambda w: _let(_places(w), lambda of: _let(move(of), write))))
+
+
+def _new_name(name: Column, key: str) -> Column:
+    """A name with every letter and digit moved within its alphabet; other signs stay."""
+    chars = F.filter(F.split(name, ""), lambda c: c != "")
+    code = lambda c: F.ascii(F.lower(c)).cast("long")
+
+    def of_alphabet(c: Column, pick) -> Column:
+        found = F.when(c.between("0", "9"), pick(ord("0"), 10))
+        for first, last in ALPHABETS:
+            found = found.when(code(c).between(ord(first), ord(last)), pick(ord(first), ord(last) - ord(first) + 1))
+        return found
+
+    known = F.transform(chars, lambda c: F.struct(
+        c.alias("c"), code(c).alias("code"), F.coalesce(of_alphabet(c, lambda first, _: F.lit(first)).cast("long"), code(c)).alias("first"),
+        F.coalesce(of_alphabet(c, lambda _, size: F.lit(size)), F.lit(1)).cast("long").alias("size")))
+    sign = lambda number: F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")
+
+    def written(k: Column, v: Column) -> Column:
+        new = sign(k["first"] + v)
+        return F.when(k["size"] == 1, k["c"]).when(k["c"] != F.lower(k["c"]), F.upper(new)).otherwise(new)
+
+    def move(letters: Column) -> Column:
+        moved = feistel(F.transform(letters, lambda k: k["code"] - k["first"]), F.transform(letters, lambda k: k["size"]), key, F.lit("email"))
+        return F.array_join(F.zip_with(letters, moved, written), "")
+
+    return _let(known, move)
+
+
+def _iban_rest(chars: Column) -> Column:
+    """The remainder modulo 97 of an IBAN's characters, the country and check digits moved to the end."""
+    turned = F.concat(F.slice(chars, F.lit(5), F.size(chars)), F.slice(chars, 1, 4))
+    step = lambda rest, c: F.when(c.between("0", "9"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97)
+    return F.aggregate(turned, F.lit(0), step)
+
+
+def _characters(value: Column) -> Column:
+    return F.filter(F.split(value, ""), lambda c: (c != "") & (c != " "))
+
+
+def _new_iban(value: Column, key: str) -> Column:
+    """Another valid IBAN of the same country and form."""
+    is_digit = lambda c: c.between("0", "9")
+    zero = lambda c: F.when(is_digit(c), 48).otherwise(65)
+
+    def move(chars: Column) -> Column:
+        body = F.slice(chars, F.lit(5), F.size(chars))
+        mixed = feistel(F.transform(body, lambda c: (F.ascii(c) - zero(c)).cast("long")),
+                        F.transform(body, lambda c: F.when(is_digit(c), 10).otherwise(26).cast("long")), key, F.lit("iban"))
+        return F.concat(F.slice(chars, 1, 2), F.array(F.lit("0"), F.lit("0")), F.zip_with(body, mixed, lambda c, v: F.char((v + zero(c)).cast("long"))))
+
+    def check(chars: Column) -> Column:
+        digits = F.lpad((98 - _iban_rest(chars)).cast("string"), 2, "0")
+        return F.concat(F.array_join(F.slice(chars, 1, 2), ""), digits, F.array_join(F.slice(chars, F.lit(5), F.size(chars)), ""))
+
+    def write(whole: Column) -> Column:
+        # Each character of the value gives way to the next of the new one; spaces stay.
+        state = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        put = lambda s, c: F.when(c == " ", F.struct(F.concat(s["text"], c).alias("text"), s["next"].alias("next"))).otherwise(
+            F.struct(F.concat(s["text"], F.substring(whole, s["next"], F.lit(1))).alias("text"), (s["next"] + 1).alias("next")))
+        return F.aggregate(F.filter(F.split(value, ""), lambda c: c != ""), state, put, lambda s: s["text"])
+
+    return _let(_characters(value), lambda chars: _let(move(chars), lambda new: _let(check(new), write)))
+
+
 def kind_of(value: Column) -> Column:
     """Which of KINDS a found value is, or NULL if it fails validation: check digit, octets, calendar."""
     octets = F.split(value, r"\.").cast("array<int>")
     is_date = value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})$")
-    in_cycle = F.year(_date(value)).between(1800, 2199)
+    in_cycle = F.year(_date(value)).between(FIRST_YEAR, LAST_YEAR)
     return (
-        F.when(value.contains("@"), "email").when(value.startswith("+") | value.rlike(f"^{NATIONAL}$"), "phone")
+        F.when(value.contains("@"), "email").when(value.rlike("^[A-Z]"), F.when(_iban_rest(_characters(value)) == 1, "iban")).when(value.startswith("+") | value.rlike(f"^{NATIONAL}$"), "phone")
         .when(is_date, F.when(in_cycle, "date"))
         .when(value.rlike(r"^\d+(\.\d+){3}$"), F.when(F.forall(octets, lambda o: o < 256), "ip"))
         .when(_luhn_sum(_digits(value), 1) % 10 == 0, "card")
@@ -119,28 +231,12 @@ def pseudonym(value: Column, key: str) -> Column:
     country = F.size(_digits(F.regexp_extract(value, COUNTRY, 0)))
     national = F.slice(digits, country + 1, F.size(digits) - country)
     octets = F.split(value, r"\.").cast("array<long>")
-    days = F.datediff(_date(value), F.lit(CYCLE_START).cast("date")).cast("long")
-    mixed = feistel(F.array(F.floor(days / CYCLE[1]), days % CYCLE[1]), F.array(*[F.lit(c) for c in CYCLE]), key, F.lit("date"))
-    moved = F.date_add(F.lit(CYCLE_START).cast("date"), (F.get(mixed, F.lit(0)) * CYCLE[1] + F.get(mixed, F.lit(1))).cast("int"))
-    iso = value.rlike(r"^\d{4}-")
-    shape = F.when(iso, F.date_format(moved, "yyyyMMdd")).when(_month_first(value), F.date_format(moved, "MMddyyyy")).otherwise(F.date_format(moved, "ddMMyyyy"))
-    sign = F.when(value.contains("/"), "/").otherwise(".")
-    written = F.when(iso, F.date_format(moved, "yyyy-MM-dd")).otherwise(
-        F.concat(F.substring(shape, 1, 2), sign, F.substring(shape, 3, 2), sign, F.substring(shape, 5, 4)))
-    name = F.filter(F.split(F.substring_index(value, "@", 1), ""), lambda c: c != "")
-    place = lambda c: F.when(c.between("0", "9"), F.ascii(c) - 48).when(F.lower(c).between("a", "z"), F.ascii(F.lower(c)) - 97).otherwise(0)
-    size = lambda c: F.when(c.between("0", "9"), 10).when(F.lower(c).between("a", "z"), 26).otherwise(1)
-    letters = feistel(F.transform(name, place), F.transform(name, size), key, F.lit("email"))
-    letter = lambda c, v: (
-        F.when(c.between("0", "9"), v.cast("string"))
-        .when(c.between("a", "z"), F.substring(F.lit(_LETTERS), (v + 1).cast("int"), F.lit(1)))
-        .when(c.between("A", "Z"), F.substring(F.lit(_LETTERS.upper()), (v + 1).cast("int"), F.lit(1))).otherwise(c))
     return (
         F.when(kind == "card", _fill(value, F.concat(body, F.array(check))))
         .when(kind == "phone", _fill(value, F.concat(F.slice(digits, F.lit(1), country), feistel(national, tens(national), key, F.lit("phone")))))
         .when(kind == "ip", F.array_join(feistel(octets, F.transform(octets, lambda _: F.lit(256)), key, F.lit("ip")).cast("array<string>"), "."))
-        .when(kind == "date", written)
-        .when(kind == "email", F.concat(F.array_join(F.zip_with(name, letters, letter), ""), F.lit("@"), F.substring_index(value, "@", -1)))
+        .when(kind == "iban", _new_iban(value, key)).when(kind == "date", _new_date(value, key))
+        .when(kind == "email", F.concat(_new_name(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
         .otherwise(value)
     )
 
