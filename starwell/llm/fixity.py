@@ -25,14 +25,18 @@ class MerkleTree:
     levels: int
 
 
-def merkle_tree(records: DataFrame, levels: int, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT) -> MerkleTree:
-    """The hash tree of each archive in ``records``, which has the columns archive, offset, record_id and record.
+def record_digests(records: DataFrame) -> DataFrame:
+    """``(archive, node, record_id, digest)`` of ``records``, which are read once and never shuffled."""
+    placed = records.where("archive is not null and offset is not null")
+    return placed.select("archive", F.col("offset").alias("node"), "record_id",
+                         F.coalesce(F.sha2("record", 256), F.lit("")).alias("digest")).checkpoint()
 
-    The records themselves are read once and never shuffled. A range holds at most the records that start
-    within ``range_bytes`` bytes.
+
+def merkle_tree(leaves: DataFrame, levels: int, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT) -> MerkleTree:
+    """The hash tree of each archive in ``leaves``, the digests of its records.
+
+    A range holds at most the records that start within ``range_bytes`` bytes.
     """
-    leaves = records.select("archive", F.col("offset").alias("node"), "record_id",
-                            F.coalesce(F.sha2("record", 256), F.lit("")).alias("digest")).checkpoint()
     below, ranges, width = leaves.select("archive", "node", "digest"), None, range_bytes
     for level in range(1, levels + 1):
         below = (
@@ -45,9 +49,9 @@ def merkle_tree(records: DataFrame, levels: int, range_bytes: int = RANGE_BYTES,
     return MerkleTree(leaves, ranges, levels)
 
 
-def levels_needed(*replicas: DataFrame, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT) -> int:
+def levels_needed(*leaves: DataFrame, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT) -> int:
     """How many levels of ranges lead from the longest archive to a single root."""
-    ranges = 1 + max((r.agg(F.max("offset")).first()[0] or 0) for r in replicas) // range_bytes
+    ranges = 1 + max((x.agg(F.max("node")).first()[0] or 0) for x in leaves) // range_bytes
     levels = 1
     while ranges > 1:
         ranges, levels = -(-ranges // fan_out), levels + 1
@@ -58,14 +62,14 @@ def audit(replica: DataFrame, other: DataFrame, range_bytes: int = RANGE_BYTES,
     """``(archive, offset, record_id, problem)``: records in which two replicas differ.
 
     ``problem`` is ``changed`` (other bytes at the same offset), ``missing`` (only in ``replica``) or ``extra``
-    (only in ``other``). Both have the columns archive, offset, record_id and record. A NULL record counts as
+    (only in ``other``). Both have the columns archive, offset, record_id and record, as ``warc.read_archives`` gives them. A NULL record counts as
     empty bytes of its own kind. If an offset holds several records, those whose bytes the other replica lacks
     there are missing or extra. Rows with a NULL archive or offset belong to no archive and are left out.
     Equal or empty replicas give no rows.
     """
-    replica, other = (r.where("archive is not null and offset is not null") for r in (replica, other))
-    levels = levels_needed(replica, other, range_bytes=range_bytes, fan_out=fan_out)
-    mine, theirs = (merkle_tree(r, levels, range_bytes, fan_out) for r in (replica, other))
+    leaves = [record_digests(r) for r in (replica, other)]
+    levels = levels_needed(*leaves, range_bytes=range_bytes, fan_out=fan_out)
+    mine, theirs = (merkle_tree(x, levels, range_bytes, fan_out) for x in leaves)
     differing = None
     for level in range(levels, 0, -1):
         a, b = (t.ranges.where(F.col("level") == level).select("archive", "node", "digest") for t in (mine, theirs))

@@ -148,7 +148,9 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     Not every close pair is listed, but every one is connected through listed links, each of which is
     itself a close pair.
     """
-    balls = ball_variants(fingerprints)
+    # Fingerprints are small and lie in few tasks, but each makes 196 rows: deal them out first.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    balls = ball_variants(fingerprints.repartition(tasks, "fp"))
     met = balls.repartition("block", "variant").sortWithinPartitions("block", "variant")
     return met.mapInArrow(_link_runs, "a long, b long")
 

@@ -73,7 +73,8 @@ def weigh(text: str | None, automaton: ahocorasick.Automaton | None) -> tuple[fl
     free_from, hits = 0, []
     for end, (length, weight) in automaton.iter(folded) if automaton else ():
         if weight is None:
-            hits = [h for h in hits if h[0] < end - length]
+            while hits and hits[-1][0] >= end - length:
+                hits.pop()
             free_from = end
         elif end - length >= free_from:
             hits.append((end - length, weight))
@@ -90,6 +91,32 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(found, pa.string()), pa.array([toxic] * len(found), pa.int64())], ["entry", "toxic"])
 
 
+def _log_odds(n_toxic: int, n_clean: int) -> Column:
+    """How much likelier toxic documents are to have an entry than others, given how many of each kind there are."""
+    return F.log((F.col("n_toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("n_clean") + 0.5) / (n_clean + 1))
+
+
+def phrases_around(text: str | None, weights: dict[str, float]) -> set[str]:
+    """The pairs of neighbouring words of a folded text in which a word begins with a lexicon entry."""
+    parts = fold(text).split()
+    hit = [any(w[:n] in weights for n in range(MIN_PREFIX, MAX_PREFIX + 1)) for w in parts]
+    return {f"{parts[i]} {parts[i + 1]}" for i in range(len(parts) - 1) if hit[i] or hit[i + 1]}
+
+
+def _harmless_phrases(sample: DataFrame, weights: dict[str, float], n_toxic: int, n_clean: int) -> tuple[str, ...]:
+    """Phrases with a lexicon entry that clean documents are likelier to have than toxic ones."""
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, text in zip(batch["toxic"].to_pylist(), text_values(batch["text"]), strict=True):
+                found = phrases_around(text, weights)
+                yield pa.record_batch([pa.array(found, pa.string()), pa.array([toxic] * len(found), pa.int64())], ["phrase", "toxic"])
+
+    counts = sample.mapInArrow(phrases, "phrase string, toxic long").groupBy("phrase").agg(
+        F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
+    return tuple(sorted(r["phrase"] for r in counts.where(_log_odds(n_toxic, n_clean) < 0).collect()))
+
+
 def _choose(odds: dict[str, float]) -> dict[str, float]:
     """The strongest entries, and of equally strong ones the longest, none being the beginning of another."""
     chosen, begun = {}, set()
@@ -104,7 +131,8 @@ def _choose(odds: dict[str, float]) -> dict[str, float]:
 def learn(labelled: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
     """A lexicon from the columns text and toxic (0 or 1) of labelled rows.
 
-    An entry's weight is its log-odds: how much likelier toxic documents are to have it than others.
+    An entry's weight is its log-odds: how much likelier toxic documents are to have it than others. Pairs of words
+    that hold an entry, but are likelier in clean documents, become exceptions beside the given ones.
     Rows without a label are left out. Without toxic rows, or without others, the lexicon is empty. The
     weights and lengths of all rows are collected to set the density, so pass a bounded number of rows.
     """
@@ -116,11 +144,12 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
         sample.mapInArrow(_beginnings, "entry string, toxic long").groupBy("entry")
         .agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
         .where(F.col("n_toxic") >= MIN_TOXIC_DOCS)
-        .withColumn("odds", F.log((F.col("n_toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("n_clean") + 0.5) / (n_clean + 1)))
+        .withColumn("odds", _log_odds(n_toxic, n_clean))
         .where(F.col("odds") >= MIN_LOG_ODDS)
     )
     weights = _choose({r["entry"]: r["odds"] for r in counts.collect()})
-    return _calibrated(sample, Lexicon(weights, exceptions=exceptions))
+    learned = _harmless_phrases(sample, weights, n_toxic, n_clean)
+    return _calibrated(sample, Lexicon(weights, exceptions=tuple(dict.fromkeys((*exceptions, *learned)))))
 
 
 def _calibrated(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
