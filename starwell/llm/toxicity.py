@@ -96,20 +96,27 @@ def _log_odds(n_toxic: int, n_clean: int) -> Column:
     return F.log((F.col("n_toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("n_clean") + 0.5) / (n_clean + 1))
 
 
-def phrases_around(text: str | None, weights: dict[str, float]) -> set[str]:
+def phrases_around(text: str | None, automaton: ahocorasick.Automaton) -> set[str]:
     """The pairs of neighbouring words of a folded text in which a word begins with a lexicon entry."""
-    parts = fold(text).split()
-    hit = [any(w[:n] in weights for n in range(MIN_PREFIX, MAX_PREFIX + 1)) for w in parts]
-    return {f"{parts[i]} {parts[i + 1]}" for i in range(len(parts) - 1) if hit[i] or hit[i + 1]}
+    folded, found = fold(text), set()
+    for end, (length, _) in automaton.iter(folded):
+        start, stop = end - length, folded.find(" ", end)
+        found.add(folded[folded.rfind(" ", 0, start) + 1:stop])
+        found.add(folded[start + 1:folded.find(" ", stop + 1)])
+    return {p for p in found if 0 < p.find(" ") < len(p) - 1}
 
 
 def _harmless_phrases(sample: DataFrame, weights: dict[str, float], n_toxic: int, n_clean: int) -> tuple[str, ...]:
     """Phrases with a lexicon entry that clean documents are likelier to have than toxic ones."""
 
+    if not weights:
+        return ()
+
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = Lexicon(weights).automaton()
         for batch in batches:
             for toxic, text in zip(batch["toxic"].to_pylist(), text_values(batch["text"]), strict=True):
-                found = phrases_around(text, weights)
+                found = phrases_around(text, automaton)
                 yield pa.record_batch([pa.array(found, pa.string()), pa.array([toxic] * len(found), pa.int64())], ["phrase", "toxic"])
 
     counts = sample.mapInArrow(phrases, "phrase string, toxic long").groupBy("phrase").agg(
