@@ -18,7 +18,7 @@ from starwell.operators.asof import as_of_lookup
 from starwell.operators.baskets import frequent_pairs
 from starwell.operators.breaks import daily_breaks, level_breaks
 from starwell.operators.dependencies import breaking_rows, find_rules
-from starwell.operators.matching import matching_entries
+from starwell.operators.matching import matching_entries, similar_names
 from starwell.operators.quantiles import quantiles, summarise
 from starwell.plans.headers import best_matching, suggest_headers
 from starwell.plans.reports import expense_allocation
@@ -52,6 +52,19 @@ def test_no_similar_names_are_missed(spark):
     assert len(found) == len(expected) and {(r.id_a, r.id_b): r.similarity for r in found} == expected
 
 
+def test_names_that_meet_are_sifted_by_their_sketches_first(spark):
+    draw = random.Random(8)
+    names = {"".join(draw.choice("abcdefgh") for _ in range(draw.choice([2, 9, 700]))) for _ in range(60)}
+    names |= {n[:k] + "x" + n[k + 1:] for n in names for k in (0, len(n) // 2)}
+    cut = {n: {n[k:k + 3] for k in range(max(1, len(n) - 2))} for n in names}
+    expected = {frozenset(p) for p in combinations(names, 2) if 10 * len(cut[p[0]] & cut[p[1]]) >= 6 * len(cut[p[0]] | cut[p[1]])}
+    found = similar_names(spark.createDataFrame([(n,) for n in names], "name string"))
+    rows = found.collect()
+    assert len(rows) == len(expected) and {frozenset((r.name_a, r.name_b)) for r in rows} == expected
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert any("bit_count" in line and "(piece#" in line for line in joins)
+
+
 def test_the_value_last_known_is_found(spark):
     known = spark.createDataFrame([(1, 1, "a"), (1, 3, "b"), (2, 2, "c"), (None, 1, "d")], "k int, since int, v string")
     rows = spark.createDataFrame([(1, 0), (1, 1), (1, 2), (1, 3), (1, 9), (1, 9), (2, 1), (2, 2), (3, 5), (None, 5), (1, None)], "k int, at int")
