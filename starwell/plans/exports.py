@@ -23,6 +23,7 @@ from starwell.sources.warehouse import Warehouse
 from starwell.sources.workbooks import MAX_COLUMNS
 
 MAX_SHEET_ROWS = 1_048_576  # what a sheet can hold, its header included
+CSV_ROWS_PER_FILE = 500_000  # a text field may hold line breaks, so one task reads a CSV file whole
 
 
 class ExportDestinationError(ValueError):
@@ -137,6 +138,7 @@ def write_bundle(wh: Warehouse, datasets: dict[str, DataFrame], destination: str
             if fmt == "csv":
                 (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
                  .option("ignoreTrailingWhiteSpace", False).option("nullValue", "").options(**CSV_TEXT)
+                 .option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
             else:
                 w.parquet(path)

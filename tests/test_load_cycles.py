@@ -96,3 +96,11 @@ def test_csv_keeps_every_text(spark):
     exports.write_bundle(Warehouse(spark, folder), written, folder, fmt="csv")
     read = src.read_sources(spark, {n: f"{folder}/{n}" for n in written}, fmt="csv").customers
     assert {r.customer_id: r.name for r in read.collect()} == dict(enumerate(texts))
+
+
+def test_large_csv_exports_are_cut_into_several_files(spark):
+    folder = new_run_folder(spark, "csv-files")
+    rows = exports.CSV_ROWS_PER_FILE * 2 + 1
+    exports.write_bundle(Warehouse(spark, folder), {"sales": spark.range(rows, numPartitions=1)}, folder, fmt="csv")
+    written = spark.read.option("header", True).csv(f"{folder}/sales")
+    assert written.count() == rows and len(written.inputFiles()) == 3
