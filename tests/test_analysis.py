@@ -17,6 +17,7 @@ from test_workbooks import HEADERS, make_workbook
 from starwell.operators.asof import as_of_lookup
 from starwell.operators.baskets import frequent_pairs
 from starwell.operators.breaks import daily_breaks, level_breaks
+from starwell.operators import dependencies
 from starwell.operators.dependencies import breaking_rows, find_rules
 from starwell.operators.matching import matching_entries, similar_names
 from starwell.operators.quantiles import quantiles, summarise
@@ -159,6 +160,21 @@ def test_rules_equal_trying_all_columns(spark):
     assert broken.columns == ["determinant", "dependent", *names] and breaking_rows(frame, []).count() == 0
 
 
+def test_rules_that_fail_by_far_are_not_counted_over_all_rows(spark, monkeypatch):
+    values, tried = dependencies._values, []
+
+    def noted(rows, rules, keep):
+        tried.append(list(rules))
+        return values(rows, rules, keep)
+
+    monkeypatch.setattr(dependencies, "_values", noted)
+    frame = spark.range(3_000).selectExpr("id", "id % 7 AS few", "id * id % 501 AS many")
+    found = find_rules(frame, ["id", "few", "many"])
+    assert {(r.determinant, r.dependent, r.checked_rows, r.breaking_rows) for r in found} == {(("id",), "few", 3_000, 0), (("id",), "many", 3_000, 0)}
+    single = [rules for rules in tried if len(rules[0][0]) == 1]
+    assert len(single[0]) == 6 and single[-1] == [(("id",), "few"), (("id",), "many")]
+
+
 def test_expenses_are_shared_out_to_the_last_unit(spark):
     cal = spark.createDataFrame([(1, dt.date(2024, 1, 5)), (2, dt.date(2024, 2, 5)), (3, dt.date(2024, 3, 5))], "date_key int, calendar_date date")
     sales = spark.createDataFrame([(1, p, D(1), D("0.5")) for p in (7, 8, 9)] + [(1, 4, D(-1), D(1)), (2, 7, D(2), D(0)), (None, 7, D(5), D(0))],
