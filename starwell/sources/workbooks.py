@@ -52,8 +52,10 @@ def decode(files: DataFrame) -> DataFrame:
     def run(batches):
         return xlsx.decode_batches(batches, sheets)
 
-    # A listing can be one partition; workbooks are dealt out so that they are decoded in parallel.
-    return files.select("path", "content").repartition("path").mapInPandas(run, DECODED_SCHEMA)
+    # A listing can be one partition; workbooks are dealt out so that they are decoded in parallel. Their number of
+    # bytes is small for the work, so the partitions are counted out: adaptive execution would merge them into one.
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "content").repartition(partitions, "path").mapInPandas(run, DECODED_SCHEMA)
 
 
 def _is_missing(v, k, tokens):

@@ -13,6 +13,8 @@ import zipfile
 from decimal import Decimal
 from xml.sax.saxutils import escape
 
+from pyspark.sql import functions as F
+
 from starwell.schemas import CUSTOMERS, EXPENSES, PRODUCTS, SALES
 from starwell.sources import workbooks as wb
 
@@ -193,3 +195,10 @@ def test_odd_workbooks_do_not_stop_the_others(spark):
     assert sum(r.path == "good.xlsx" for r in sales) == 4 and sum(r.path == "unplaced.xlsx" for r in sales) >= 4
     big = next(r for r in sales if r.path == "large.xlsx")
     assert (big.quantity, big.unit_price) == (None, D("2.0000"))
+
+
+def test_small_workbooks_are_decoded_in_several_tasks(spark):
+    book = make_workbook(good_sheets())
+    files = spark.createDataFrame([(f"{i}.xlsx", book) for i in range(24)], "path string, content binary")
+    tasks = {r[0] for r in wb.decode(files).select(F.spark_partition_id()).collect()}
+    assert len(tasks) > 1
