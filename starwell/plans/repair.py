@@ -8,12 +8,15 @@ difference. Stored facts that the workbook doesn't hold stay.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwell.operators.incremental import high_water_mark
 from starwell.operators.keys import require_unique
+from starwell.operators.lookups import fits_broadcast
 from starwell.plans import loads
 from starwell.plans.transform import expense_facts, sales_facts, transform_sources
 from starwell.schemas import DIMENSIONS, FACT_EXPENSES, FACT_SALES, FACTS, TABLE_COLUMNS, TABLE_SCHEMAS, TOTAL
@@ -56,6 +59,35 @@ def repeated(rows: DataFrame, copies: str) -> DataFrame:
     return steps.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop("_from", "_copy", copies)
 
 
+def differences(stored: DataFrame, source: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """Each distinct fact that ``source`` holds ``wanted`` times while another number, ``held``, is stored.
+
+    Facts that only ``stored`` has are left out. The other columns are those of the source, where alike facts have one cost.
+    """
+    costs = [c for c in stored.columns if c not in alike]
+    counted = (stored.select(*alike, *[F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in costs], F.lit(1).alias("_stored"), F.lit(0).alias("_source"))
+               .unionByName(source.select(*alike, *costs, F.lit(0).alias("_stored"), F.lit(1).alias("_source")))
+               .groupBy(*alike).agg(*[F.max(c).alias(c) for c in costs], F.sum("_stored").alias("held"), F.sum("_source").alias("wanted")))
+    return counted.where("wanted > 0 and wanted <> held").select(*stored.columns, "held", "wanted")
+
+
+def repaired(stored: DataFrame, found: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """The ``stored`` facts after adding and removing copies as ``found`` by ``differences``.
+
+    Only facts with copies to remove are looked up; all others are passed on as they are.
+    """
+    missing = repeated(found.withColumn("copies", F.col("wanted") - F.col("held")).drop("held", "wanted"), "copies")
+    surplus = found.where("held > wanted").drop("held")
+    n = surplus.count()
+    if not n:
+        return stored.unionByName(missing)
+    keys = surplus.select(*[F.col(c).alias(f"_{c}") for c in alike])
+    keys = F.broadcast(keys) if fits_broadcast(keys, n) else keys
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in alike])
+    left = compare(stored.join(keys, same, "left_semi"), repeated(surplus, "wanted"), alike)
+    return stored.join(keys, same, "left_anti").unionByName(repeated(left.drop("added", "removed"), "kept")).unionByName(missing)
+
+
 def repair_facts(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame) -> DataFrame:
     """Make both facts hold each fact of the workbook as often as the workbook does.
 
@@ -66,17 +98,19 @@ def repair_facts(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame) -> Da
     t = transform_sources(bundle, counts["products"], check=False)
     source = {FACT_SALES: sales_facts(t.sales, calendar, counts["calendar"]),
               FACT_EXPENSES: expense_facts(t.expenses, calendar, counts["calendar"])}
-    plans = {}
+    stored, found = {name: wh.read(name) for name in FACTS}, {}
     for name in FACTS:
-        path, _ = wh.stage(f"{name}_repair", compare(wh.read(name), source[name], ALIKE[name]))
-        plans[name] = wh.spark.read.parquet(path)
+        path, _ = wh.stage(f"{name}_repair", differences(stored[name], source[name], ALIKE[name]))
+        found[name] = wh.spark.read.parquet(path)
 
     changes = None
-    for name, plan in plans.items():
+    more = F.col("wanted") - F.col("held")
+    for name, rows in found.items():
         # 9 digits of copies times a value of 28 digits keep its 4 decimals within 38 digits.
-        net = (F.col("added") - F.col("removed")).cast("decimal(9,0)") * F.col(VALUE[name]).cast("decimal(28,4)")
-        part = plan.where("added > 0 or removed > 0").groupBy("date_key").agg(
-            F.sum("added").alias("added_rows"), F.sum("removed").alias("removed_rows"), F.sum(net).cast(TOTAL).alias("net_change"))
+        net = more.cast("decimal(9,0)") * F.col(VALUE[name]).cast("decimal(28,4)")
+        part = rows.groupBy("date_key").agg(
+            F.sum(F.greatest(more, F.lit(0))).alias("added_rows"), F.sum(F.greatest(-more, F.lit(0))).alias("removed_rows"),
+            F.sum(net).cast(TOTAL).alias("net_change"))
         part = part.select(F.lit(loads.FACT_NAMES[name]).alias("fact"), "*")
         changes = part if changes is None else changes.unionByName(part)
     wh.replace(CHANGES, changes)
@@ -88,8 +122,8 @@ def repair_facts(wh: Warehouse, bundle: SourceBundle, calendar: DataFrame) -> Da
     for name in DIMENSIONS:
         rows = wh.append(name, wh.read(name), load_id, metrics={"rows": F.count(F.lit(1))})["rows"]
         wh.mark_done(load_id, name, loads.TableResult(name, rows).to_json())
-    for name, plan in plans.items():
-        facts = repeated(plan.withColumn("copies", F.col("kept") + F.col("added")).drop("kept", "added", "removed"), "copies")
+    for name in FACTS:
+        facts = repaired(stored[name], found[name], ALIKE[name])
         metrics = loads.fact_metrics(name)
         m = wh.append(name, facts.select(*TABLE_COLUMNS[name]), load_id, metrics=metrics)
         written = wh.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{wh.path(name)}/{LOAD_ID}={load_id}") if m["rows"] else None

@@ -12,7 +12,7 @@ from test_workbooks import HEADERS, make_workbook
 from starwell.operators.dimensions import history
 from starwell.operators.labels import unify
 from starwell.plans import branches, exports, loads
-from starwell.plans.repair import compare, repair_facts, repeated
+from starwell.plans.repair import compare, differences, repaired, repair_facts, repeated
 from starwell.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES, WAREHOUSE_TABLES
 from starwell.session import new_run_folder
 from starwell.sources import workbooks
@@ -59,6 +59,16 @@ def test_copies_are_kept_added_and_removed(spark):
     assert {r.k: r["count"] for r in repeated(many, "n").groupBy("k").count().collect()} == {"x": 250_001, "y": 1}
 
 
+def test_only_facts_that_differ_are_looked_at(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "k string, cost int")
+    stored = frame([("a", 1)] * 3 + [("a", 2)] * 2 + [("b", 1), ("gone", 1), (None, 1), (None, 1), ("same", 1)])
+    source = frame([("a", 2)] * 4 + [("b", 2)] * 3 + [(None, 3), ("same", 2), ("new", 5)])
+    found = differences(stored, source, ["k"])
+    assert {(r.k, r.cost, r.held, r.wanted) for r in found.collect()} == {("a", 2, 5, 4), ("b", 2, 1, 3), (None, 3, 2, 1), ("new", 5, 0, 1)}
+    assert Counter(map(tuple, repaired(stored, found, ["k"]).collect())) == Counter({
+        ("a", 1): 3, ("a", 2): 1, ("b", 1): 1, ("b", 2): 2, ("gone", 1): 1, (None, 1): 1, ("same", 1): 1, ("new", 5): 1})
+
+
 def test_spellings_share_the_most_frequent_label(spark):
     rows = [("s", "Café", 2), ("s", "café", 2), ("s", " CAFE\t", 1), ("s", "ca fe", 9), ("e", "CAFE", 1),
             ("s", "Straße", 1), ("s", "STRASSE", 3), ("s", "", 1), ("s", " ", 2)]
