@@ -10,7 +10,9 @@ Some places are joined to bands. Sets with an equal band are candidates, and eve
 Candidates whose sketches agree in too few places are left out first: one bit of every place is enough to tell,
 and comparing those takes a few machine instructions. Equal sets enter the search once. The others are not listed in
 all pairs: each candidate is first compared with the smallest member of its band, which joins most of a group, and only
-bands that still hold several groups are looked at again, for pairs across groups.
+bands that still hold several groups are looked at again, for pairs across groups. Those are compared where they meet, by short
+hashes of all their shingles, so that only pairs that are similar become rows. The comparisons of such a band still grow
+with the square of its members; the rows and the space they take don't.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ MIN_PERCENT = 80
 BANDS = 48
 BAND_PLACES = 6
 _PLACES = 1024
+# Larger sets are compared only after they have met, since each band would carry all their hashes.
+_CARRIED = 1024
 _EMPTY = np.iinfo(np.uint64).max
 _STEP = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -142,6 +146,22 @@ def _promising(one: str, other: str, min_percent: int) -> Column:
     return (100 * F.least(size, other_size) >= min_percent * F.greatest(size, other_size)) & (differing <= int(expected + 6 * expected**0.5) + 1)
 
 
+def _short_hashes(shingles: Column) -> Column:
+    """Half of each shingle's hash; NULL for sets that are too large to be sent along with their bands."""
+    return F.when(F.size(shingles) <= _CARRIED, F.transform(shingles, lambda x: F.shiftright(x, 32).cast("int")))
+
+
+def _overlapping(one: str, other: str, min_percent: int) -> Column:
+    """Whether two sets can be similar enough, judging by their short hashes, if both have them.
+
+    Two shingles of a set may share a short hash and then count once, so one more is allowed for. Two such cases in a pair that
+    is just similar enough are rarer than one in 1e7.
+    """
+    a, b = F.col(f"{one}.hashes"), F.col(f"{other}.hashes")
+    common = F.size(F.array_intersect(a, b)).cast("long") + 1
+    return a.isNull() | b.isNull() | (100 * common >= min_percent * (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles") - common))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The ``pairs`` (a, b) with at least ``min_percent`` percent of their shingles in common."""
     one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
@@ -167,11 +187,15 @@ def _links(classes: DataFrame, docs: DataFrame, shingle_words: int, min_percent:
     # Pairs with the smallest member have been looked at.
     rooted = members.where("node <> pivot").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    left = rooted.join(split, "band").select("band", F.col("node").alias("a"), F.col("root").alias("root_a")).join(one, "a")
-    left = left.checkpoint()
-    right = left.select("band", F.col("a").alias("b"), F.col("root_a").alias("root_b"), F.col("of_a").alias("of_b"))
-    across = left.join(right, (left["band"] == right["band"]) & (F.col("root_a") < F.col("root_b")) & _promising("of_a", "of_b", min_percent))
-    found = _similar(across.select("a", "b").distinct(), sets, min_percent)
+    left = rooted.join(split, "band").select("band", "node", "root").checkpoint()
+    carried = classes.select("node", "n_shingles", "bits", "bands").join(sets.select("node", _short_hashes(F.col("shingles")).alias("hashes")), "node")
+    left = left.join(carried, "node")
+    # A pair is taken from the first band that it shares. Were that one left out above, the pair would be in one group or looked at.
+    first = F.col("a.band") == F.array_intersect("a.bands", "b.bands")[0]
+    across = left.alias("a").join(left.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.root") < F.col("b.root"))
+                                  & _promising("a", "b", min_percent) & first & _overlapping("a", "b", min_percent))
+    across = across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    found = _similar(across, sets, min_percent)
     return connected_components(groups.select("node", "root").union(found))
 
 

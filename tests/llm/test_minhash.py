@@ -85,3 +85,20 @@ def test_repeated_ids_nulls_and_no_documents(spark):
     assert sorted(map(repr, (tuple(r) for r in found))) == sorted(map(repr, [
         (None, 3, 3, False), (3, 3, 3, True), (3, 2, 3, True), (3, 2, 3, True), (5, 0, 5, True), (None, 0, None, True)]))
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_similar_sets_of_a_band_are_paired(spark, monkeypatch):
+    similar, asked = minhash._similar, []
+
+    def noted(pairs, *args):
+        asked.append(pairs.count())
+        return similar(pairs, *args)
+
+    monkeypatch.setattr(minhash, "_similar", noted)
+    # Each text replaces 11 words of 300 by its own, which leaves any two 0.74 similar. The last two are 0.98 similar.
+    texts = [" ".join(f"own{i}x{j}" if j % 27 == 2 * i and j < 297 else f"w{j}" for j in range(300)) for i in range(13)]
+    texts.append(texts[-1] + " more words here")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs, 2, 80).collect()}
+    assert found == {i: min(i, 12) for i in range(14)}
+    assert asked[1] <= 1
